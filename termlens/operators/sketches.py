@@ -18,11 +18,19 @@ from __future__ import annotations
 
 import math
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The per-task summaries run in Python workers. Pickling this module's functions by
+# value lets executors run them with only pandas and numpy installed, whether or not
+# the package itself was shipped to them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SUMMARY_SCHEMA = "grp long, word string, cnt long, mass long"
 
 

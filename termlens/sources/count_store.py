@@ -1,0 +1,107 @@
+"""A stored count table that batches of new counts are merged into, exactly once.
+
+Plain files cannot be updated in place, so the table is kept as numbered snapshots
+next to a *ledger*: one row per merged batch with the snapshot it produced. Merging a
+batch sums its counts into the current snapshot on the key columns (NULLs match NULLs),
+writes the result as a new snapshot and appends the ledger row. A batch whose id is
+already in the ledger is skipped, so rerunning a job, or replaying a streaming
+micro-batch after a failure, never counts anything twice. A crash between the two
+writes leaves an unreferenced snapshot folder that readers never see.
+
+Each merge rewrites the whole table; the store suits count tables that fit a rewrite
+per batch (vocabulary x categories rows), not per-row updates at high frequency. Old
+snapshots are kept; their retention is left to the storage.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LEDGER_SCHEMA = "batch_id STRING, version BIGINT, snapshot STRING, merged_at TIMESTAMP, extra STRING"
+
+
+class CountStore:
+    """Count table at ``path`` keyed by ``keys``, summing ``value``."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], value: str, schema: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.value = value
+        self.schema = schema
+
+    @property
+    def ledger_path(self) -> str:
+        return f"{self.path}/_ledger"
+
+    def ledger(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+
+    def _head(self):
+        return self.ledger().orderBy(F.col("version").desc()).select("version", "snapshot", "extra").first()
+
+    def current_extra(self) -> str | None:
+        """The ``extra`` text recorded with the current snapshot."""
+        head = self._head()
+        return None if head is None else head["extra"]
+
+    def extras(self) -> DataFrame:
+        """``version, extra`` of every merged batch."""
+        return self.ledger().select("version", "extra")
+
+    def has_batch(self, batch_id: str) -> bool:
+        return self.ledger().where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def read(self) -> DataFrame:
+        """The current table (empty before the first merge)."""
+        head = self._head()
+        if head is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(head["snapshot"])
+
+    def merge(self, delta: DataFrame, batch_id: str,
+              after: Callable[[DataFrame, int], str | None] | None = None) -> bool:
+        """Sum ``delta`` into the table unless ``batch_id`` was merged before.
+
+        ``after(new_table, version)`` runs once the new snapshot is written and before the
+        batch is recorded; the text it returns (for example the folders of outputs derived
+        from the new table) is kept in the ledger row. Returns True when merged now.
+        """
+        if self.has_batch(batch_id):
+            return False
+        head = self._head()
+        version = 0 if head is None else head["version"] + 1
+        base = self.read()
+        merged = (base.unionByName(delta.select(*self.keys, self.value))
+                  .groupBy(*self.keys).agg(F.sum(self.value).cast("bigint").alias(self.value)))
+        snapshot = f"{self.path}/snapshot-{version:08d}-{uuid.uuid4().hex[:8]}"
+        merged.write.mode("errorifexists").parquet(snapshot)
+        extra = after(self.spark.read.schema(self.schema).parquet(snapshot), version) if after else None
+        entry = self.spark.createDataFrame(
+            [(batch_id, version, snapshot, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), extra)],
+            LEDGER_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.ledger_path)
+        return True
+
+
+COUNT_TABLE_SCHEMA = "kind STRING, category STRING, term STRING, docs BIGINT"
+WORD_COUNT_SCHEMA = "word STRING, occurrences BIGINT"
+
+
+def count_table_store(spark: SparkSession, path: str) -> CountStore:
+    """A store for the tagged review count table."""
+    return CountStore(spark, path, ["kind", "category", "term"], "docs", COUNT_TABLE_SCHEMA)
+
+
+def word_count_store(spark: SparkSession, path: str) -> CountStore:
+    """A store for raw word counts."""
+    return CountStore(spark, path, ["word"], "occurrences", WORD_COUNT_SCHEMA)

@@ -5,7 +5,7 @@ report) so that a later step, or a later run, can start from them and so that a
 long lineage is cut. Stages live under a *work root*, a folder that every executor
 can reach: the session's checkpoint folder (``spark.checkpoint.dir``), unless the
 caller passes one explicitly. A machine-local temporary folder would not survive the
-loss of an executor on a cluster, so none is ever chosen here.
+loss of an executor on a cluster, so one is only chosen for a local session.
 
 Each run of a job gets a fresh folder ``<root>/termlens/<job>/run-<time>-<id>``.
 Nothing is ever deleted: a new run supersedes the previous one by being newer, and
@@ -15,18 +15,27 @@ retention of old runs is left to the storage's own policy.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession, root: str | None = None) -> str:
-    """The shared folder for stages: ``root`` if given, else the checkpoint folder."""
+    """The shared folder for stages: ``root`` if given, else the checkpoint folder.
+
+    A cluster session without a checkpoint folder is an error; a local session gets a
+    fresh temporary one.
+    """
     if root:
         return root.rstrip("/")
-    configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and sc.master.startswith("local"):
+        # A local session runs on one machine, so a private temporary folder is shared
+        # by all of its tasks; it is only ever chosen when nothing is configured.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="termlens-"))
+        configured = sc.getCheckpointDir()
     if not configured:
         raise RuntimeError(
             "No shared folder for job stages: set spark.checkpoint.dir (or call "
