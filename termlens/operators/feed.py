@@ -44,7 +44,8 @@ _INTEGER_ARRAY_TYPES = r"^ARRAY<(TINYINT|SMALLINT|INT|BIGINT|VOID)>$"
 
 
 def _json_type(v: Column, field: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
+    """The VARIANT type name of a field; ``MISSING`` when the object has no such field."""
+    return F.coalesce(F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant")), F.lit("MISSING"))
 
 
 def typed_field(v: Column, field: str, dtype: str) -> Column:

@@ -1,8 +1,13 @@
 """Joins of counts with totals, contingency tables and chi-squared scores.
 
-Plan shape from a marker pair table (see ``counts.pair_table``):
+Plan shape of ``pair_statistics``:
 
-    pairs --shuffle(term)--> window sum of A = Nt --join(category)--> Nc, N --> score
+    documents -> distinct terms -> partial count -> shuffle(category, term) -> A
+      --shuffle(term)--> window sum of A = Nt --join(category)--> Nc, N --> score
+    documents.category -> count per category (Nc) -> window sum (N)
+
+Nc and N come from the category column alone, never from the exploded terms, so
+documents without terms still count and the text is tokenized once.
 
 The term window holds at most one row per category for each term, so a hot term costs
 no more than the number of categories. The per-category totals table has one row per
@@ -16,7 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens.functions.stats import chi_squared_expr, contingency_exprs, positive_association
-from termlens.operators.counts import KIND_PAIR, KIND_TERM, category_totals
+from termlens.operators.counts import (
+    KIND_PAIR,
+    KIND_TERM,
+    category_counts,
+    category_term_counts,
+    category_totals,
+)
+from termlens.operators.terms import Stopwords, document_terms
 
 
 def join_term_totals(pairs: DataFrame, term_totals: DataFrame | None = None) -> DataFrame:
@@ -40,18 +52,28 @@ def join_category_totals(pairs: DataFrame, totals: DataFrame) -> DataFrame:
     return pairs.join(totals.select("category", "category_docs", "n_docs"), "category")
 
 
-def pair_statistics_from_pairs(pairs: DataFrame) -> DataFrame:
-    """``category, term, pair_docs, term_docs, category_docs, n_docs`` from marker pairs.
+def category_totals_of(docs: DataFrame, category_col: str = "category") -> DataFrame:
+    """``category, category_docs, n_docs`` per non-NULL category of a document table.
+
+    N is a window sum over the per-category rows, a table bounded by the number of
+    categories (plus the NULL category, which counts in N and is then dropped).
+    """
+    nc = category_counts(docs.select(category_col), category_col)
+    with_n = nc.withColumn("n_docs", F.sum("category_docs").over(Window.partitionBy()))
+    return with_n.where(F.col("category").isNotNull())
+
+
+def pair_statistics(docs: DataFrame, stopwords: Stopwords = None, text_col: str = "text",
+                    category_col: str = "category", min_length: int = 2) -> DataFrame:
+    """``category, term, pair_docs, term_docs, category_docs, n_docs`` of every pair.
 
-    Only rows with a non-NULL category and term remain (every such pair has A >= 1).
+    Only rows with a non-NULL category remain (every such pair has A >= 1); the NULL
+    category still counts in N and in Nt.
     """
-    term_rows = pairs.where(F.col("term").isNotNull()).withColumnRenamed("docs", "pair_docs")
-    markers = pairs.where(F.col("term").isNull())
-    totals = (markers.withColumn("n_docs", F.sum("docs").over(Window.partitionBy()))
-              .where(F.col("category").isNotNull())
-              .select("category", F.col("docs").alias("category_docs"), "n_docs"))
-    with_nt = join_term_totals(term_rows)
-    return join_category_totals(with_nt.where(F.col("category").isNotNull()), totals)
+    terms = document_terms(docs, stopwords, text_col, keep=[category_col], min_length=min_length)
+    pairs = category_term_counts(terms.withColumnRenamed(category_col, "category"))
+    with_nt = join_term_totals(pairs).where(F.col("category").isNotNull())
+    return join_category_totals(with_nt, category_totals_of(docs, category_col))
 
 
 def pair_statistics_from_counts(counts: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from termlens.operators.ranking import (
     report_lines,
     top_terms,
 )
-from termlens.operators.scoring import chi_squared, contingency_table, pair_statistics_from_pairs
+from termlens.operators.scoring import chi_squared, contingency_table, pair_statistics
 from termlens.operators.terms import document_terms, split_words, term_sets
 from termlens.plans.common import spread, table
 from termlens.plans.term_selection import select_terms, select_terms_staged, store_totals
@@ -108,7 +108,7 @@ def review_corpus_totals(spark: SparkSession, tables_dir: str, work_dir: str | N
 def _pair_statistics(spark: SparkSession, tables_dir: str, category_col: str = "category",
                      text_col: str = "reviewText") -> DataFrame:
     docs = corpus(spark, tables_dir, category_col, text_col)
-    return pair_statistics_from_pairs(C.pair_table(docs, stopwords_table(spark, tables_dir)))
+    return pair_statistics(docs, stopwords_table(spark, tables_dir))
 
 
 def review_contingency_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def review_term_selection(spark: SparkSession, tables_dir: str, reviews_path: st
 def _top(spark: SparkSession, tables_dir: str, category_col: str = "category",
          text_col: str = "reviewText", positive_only: bool = False) -> DataFrame:
     docs = corpus(spark, tables_dir, category_col, text_col)
-    stats = pair_statistics_from_pairs(C.pair_table(docs, stopwords_table(spark, tables_dir)))
+    stats = pair_statistics(docs, stopwords_table(spark, tables_dir))
     return top_terms(chi_squared(stats, positive_only))
 
 

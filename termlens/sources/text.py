@@ -14,7 +14,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Lines end at ``\\n``; a ``\\r`` before it stays in the line, where the tokenizer
     treats it as a delimiter like any other non-letter.
     """
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
 def stopword_set(lines: DataFrame, line_col: str = "line") -> DataFrame:
