@@ -2,8 +2,7 @@
 
 from termlens.functions.text import (
     DELIMITER_PATTERN,
-    lowered_pieces,
-    normalized_terms,
+    normalize_terms,
     raw_pieces,
     strip_whitespace,
 )
@@ -12,8 +11,7 @@ from termlens.functions.formatting import python_float_repr, score_text
 
 __all__ = [
     "DELIMITER_PATTERN",
-    "lowered_pieces",
-    "normalized_terms",
+    "normalize_terms",
     "raw_pieces",
     "strip_whitespace",
     "chi_squared_expr",

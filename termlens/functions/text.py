@@ -53,22 +53,23 @@ def raw_pieces(text: Column | str) -> Column:
     return F.split(_col(text), DELIMITER_PATTERN, -1)
 
 
-def lowered_pieces(text: Column | str) -> Column:
-    """ARRAY<STRING> of lowercased pieces, before the length filter.
-
-    Every delimiter run is first replaced by one space; what is left is ASCII, so
-    ``lower`` is plain ASCII lowercasing and acts only after the split. The array can
-    hold empty pieces (at the ends) and one-letter pieces; callers filter them, either
-    with ``normalized_terms`` or, cheaper, after exploding. NULL text counts as empty.
-    """
-    cleaned = F.lower(F.regexp_replace(F.coalesce(_col(text), F.lit("")), DELIMITER_PATTERN, " "))
-    return F.split(cleaned, " ", -1)
+# Non-ASCII characters that Spark's ``lower`` turns into ASCII letters: U+0130 (capital I
+# with dot above) and U+212A (Kelvin sign). An exhaustive check over all code points finds
+# no others. Both are delimiters, so they become spaces before the text is lowercased.
+_LOWERS_TO_ASCII = "\u0130\u212a"
 
 
-def normalized_terms(text: Column | str, min_length: int = 2) -> Column:
+def normalize_terms(text: Column | str, min_length: int = 2) -> Column:
     """ARRAY<STRING> of lowercased tokens with at least ``min_length`` characters.
 
-    Repeats are kept; use ``array_distinct`` for document terms. NULL text gives an
-    empty array.
+    Equivalent to splitting at delimiter runs, lowercasing each piece and dropping short
+    pieces: once the two characters above are turned into delimiters, lowercasing the
+    whole text maps ASCII letters one to one and every other character to a non-letter,
+    so token boundaries do not move. Extracting ``[a-z<>^|]{min_length,}`` runs then
+    yields exactly the kept pieces, in one regex pass. Repeats are kept; use
+    ``array_distinct`` for document terms. NULL text gives an empty array.
     """
-    return F.filter(lowered_pieces(text), lambda t: F.length(t) >= min_length)
+    if min_length < 1:
+        raise ValueError("min_length must be at least 1")
+    lowered = F.lower(F.translate(F.coalesce(_col(text), F.lit("")), _LOWERS_TO_ASCII, "  "))
+    return F.regexp_extract_all(lowered, F.lit(f"[a-z<>^|]{{{min_length},}}"), 0)

@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlens.functions.text import lowered_pieces
-from termlens.operators.terms import Stopwords, _keep_term, document_terms, prepare_stopwords
+from termlens.functions.text import normalize_terms
+from termlens.operators.terms import Stopwords, _keep_term, document_terms, prepare_stopwords, split_words
 
 KIND_TOTAL = "_n_"
 KIND_CATEGORY = "_cat_"
@@ -26,6 +26,15 @@ KIND_TERM = "_w_"
 KIND_PAIR = "_A_"
 
 
+def word_count(lines: DataFrame, text_col: str = "line") -> DataFrame:
+    """``word, occurrences`` of every raw piece, the empty piece included.
+
+    Case-sensitive, with no stopwords and no length filter. Partial counts per task
+    before the shuffle keep hot words (the empty piece, ``the``) from loading one reducer.
+    """
+    return split_words(lines, text_col).groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
 def document_count(docs: DataFrame) -> DataFrame:
     """One row: ``n_docs``, the number of document rows."""
     return docs.agg(F.count(F.lit(1)).alias("n_docs"))
@@ -62,8 +71,8 @@ def pair_table(docs: DataFrame, stopwords: Stopwords = None, text_col: str = "te
     else:
         exploded = docs.select(
             F.col(category_col),
-            F.explode(F.concat(F.array_distinct(lowered_pieces(text_col)), marker)).alias("term"))
-        rows = exploded.where(F.col("term").isNull() | _keep_term(F.col("term"), min_length, stop))
+            F.explode(F.concat(F.array_distinct(normalize_terms(text_col, min_length)), marker)).alias("term"))
+        rows = exploded.where(F.col("term").isNull() | _keep_term(F.col("term"), stop))
     return (rows.groupBy(F.col(category_col).alias("category"), "term")
             .agg(F.count(F.lit(1)).alias("docs")))
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlens.functions.text import lowered_pieces, raw_pieces
+from termlens.functions.text import normalize_terms, raw_pieces
 
 # Stopword lists up to this many distinct entries are inlined into the plan as a
 # hash-set predicate (Catalyst's InSet), which filters tokens inside whole-stage
@@ -36,11 +36,22 @@ def prepare_stopwords(stopwords: Stopwords, term_col: str = "term") -> list[str]
     return sorted({w for w in stopwords if w is not None})
 
 
-def _keep_term(term: Column, min_length: int, stop: list[str] | DataFrame) -> Column:
-    cond = F.length(term) >= min_length
+def _keep_term(term: Column, stop: list[str] | DataFrame) -> Column:
     if isinstance(stop, list) and stop:
-        cond = cond & ~term.isin(stop)
-    return cond
+        return ~term.isin(stop)
+    return F.lit(True)
+
+
+def remove_stopwords(terms: DataFrame, stopwords: Stopwords, term_col: str = "term") -> DataFrame:
+    """Drop rows whose ``term_col`` equals a stopword exactly (case-sensitive).
+
+    A list (or a DataFrame within the inline bound) becomes a hash-set predicate; a
+    longer DataFrame is removed with an anti-join.
+    """
+    stop = prepare_stopwords(stopwords)
+    if isinstance(stop, DataFrame):
+        return terms.join(stop.withColumnRenamed("term", term_col), term_col, "left_anti")
+    return terms.where(_keep_term(F.col(term_col), stop))
 
 
 def document_terms(docs: DataFrame, stopwords: Stopwords = None, text_col: str = "text",
@@ -49,16 +60,14 @@ def document_terms(docs: DataFrame, stopwords: Stopwords = None, text_col: str =
 
     A term counts once per document (document frequency); duplicate documents count
     separately. The distinct step happens inside each row (``array_distinct``) before
-    exploding, so no shuffle is needed, and the length and stopword filters run on the
-    exploded rows inside whole-stage codegen.
+    exploding, so no shuffle is needed, and the stopword filter runs on the exploded
+    rows inside whole-stage codegen.
     """
     stop = prepare_stopwords(stopwords)
     keep = list(keep)
-    exploded = docs.select(*keep, F.explode(F.array_distinct(lowered_pieces(text_col))).alias("term"))
-    terms = exploded.where(_keep_term(F.col("term"), min_length, stop))
-    if isinstance(stop, DataFrame):
-        terms = terms.join(stop, "term", "left_anti")
-    return terms.select(*keep, "term")
+    exploded = docs.select(*keep, F.explode(F.array_distinct(normalize_terms(text_col, min_length)))
+                           .alias("term"))
+    return remove_stopwords(exploded, stop).select(*keep, "term")
 
 
 def term_sets(docs: DataFrame, stopwords: Stopwords = None, text_col: str = "text",
@@ -72,8 +81,9 @@ def term_sets(docs: DataFrame, stopwords: Stopwords = None, text_col: str = "tex
     stop = prepare_stopwords(stopwords)
     if isinstance(stop, DataFrame):
         raise ValueError(f"term_sets needs at most {MAX_INLINE_STOPWORDS} stopwords")
-    kept = F.filter(F.array_distinct(lowered_pieces(text_col)),
-                    lambda t: _keep_term(t, min_length, stop))
+    kept = F.array_distinct(normalize_terms(text_col, min_length))
+    if stop:
+        kept = F.filter(kept, lambda t: _keep_term(t, stop))
     return docs.select(*keep, F.array_sort(kept).alias("terms"))
 
 

@@ -1,14 +1,8 @@
-"""Helpers shared by the jobs: table access, input spreading, checked broadcasts."""
+"""Helpers shared by the jobs: table access and input spreading."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A lookup is broadcast only when it has at most this many rows (checked by counting a
-# stored, already small table); beyond it the join shuffles both sides instead.
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder of tables."""
@@ -26,9 +20,3 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
-
-
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``lookup`` with a broadcast hint if it has at most ``max_rows`` rows."""
-    n = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup

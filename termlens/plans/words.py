@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.operators.sketches import count_min_frequencies, distinct_count, frequent_words
+from termlens.operators.counts import word_count
 from termlens.operators.terms import document_terms, split_words
 from termlens.plans.common import spread, table
 from termlens.plans.reviews import corpus, stopwords_table
@@ -20,15 +21,6 @@ def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(table(spark, tables_dir, "text_lines"))
 
 
-def word_count(lines: DataFrame, text_col: str = "line") -> DataFrame:
-    """``word, occurrences`` of every raw piece, the empty piece included.
-
-    Partial counts per task before the shuffle keep hot words (the empty piece, ``the``)
-    from loading one reducer.
-    """
-    return split_words(lines, text_col).groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
-
-
 def line_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw word count of text files: case-sensitive, no stopwords, no length filter."""
     return word_count(text_lines(spark, tables_dir).select("line"))

@@ -25,13 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termlens.operators.counts import count_table
+from termlens.operators.counts import count_table, word_count
 from termlens.operators.feed import classify_lines, review_columns
 from termlens.operators.ranking import DEFAULT_K, top_terms
 from termlens.operators.terms import Stopwords, prepare_stopwords
 from termlens.operators.scoring import chi_squared, pair_statistics_from_counts
 from termlens.sources.count_store import count_table_store, word_count_store
-from termlens.plans.words import word_count
 
 REVIEW_LINES_SCHEMA = "line_id BIGINT, file_name STRING, line_no INT, landed_at TIMESTAMP, line STRING"
 TEXT_LINES_SCHEMA = "line_id BIGINT, file_name STRING, line_no INT, line STRING"

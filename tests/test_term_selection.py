@@ -12,7 +12,7 @@ from termlens.operators import counts as C
 from termlens.operators.ranking import merged_dictionary, ranked_term_lists, report_lines
 from termlens.operators.scoring import chi_squared, contingency_table, pair_statistics
 from termlens.plans.term_selection import select_terms, select_terms_staged
-from termlens.plans.words import word_count
+from termlens.operators.counts import word_count
 from termlens.sources.storage import new_run_dir
 
 
@@ -128,3 +128,23 @@ def test_stopwords_as_dataframe_give_same_terms(spark, f1):
     as_list = sorted(map(tuple, select_terms(f1, F1_STOPWORDS).collect()))
     stop_df = spark.createDataFrame([(w,) for w in F1_STOPWORDS], "term string")
     assert sorted(map(tuple, select_terms(f1, stop_df).collect())) == as_list
+
+
+def test_long_stopword_lists_take_the_join_path(spark, f1, monkeypatch):
+    import termlens.operators.terms as T
+
+    expected = sorted(map(tuple, select_terms(f1, F1_STOPWORDS).collect()))
+    monkeypatch.setattr(T, "MAX_INLINE_STOPWORDS", 1)
+    stop_df = spark.createDataFrame([(w,) for w in F1_STOPWORDS], "term string")
+    assert isinstance(T.prepare_stopwords(stop_df), type(stop_df))
+    assert sorted(map(tuple, select_terms(f1, stop_df).collect())) == expected
+    staged_counts = sorted(map(tuple, C.count_table(f1, stop_df).collect()), key=str)
+    assert staged_counts == sorted(map(tuple, C.count_table(f1, F1_STOPWORDS).collect()), key=str)
+
+
+def test_select_terms_with_stage_dir(spark, f1):
+    run = new_run_dir(spark, "test_stage_dir")
+    staged = sorted(map(tuple, select_terms(f1, F1_STOPWORDS, stage_dir=run).collect()))
+    assert staged == sorted(map(tuple, select_terms(f1, F1_STOPWORDS).collect()))
+    from termlens.sources.reports import read_report
+    assert sorted(map(tuple, read_report(spark, f"{run}/report").collect())) == staged
