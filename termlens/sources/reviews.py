@@ -16,7 +16,7 @@ def read_reviews(spark: SparkSession, path: str, category_field: str = "category
     a string; a malformed line or a line without text fails the job. A missing category
     reads as NULL (such reviews count in the totals but are never scored).
     """
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
     parsed = strict_reviews(lines, [category_field, text_field], text_field=text_field)
     return parsed.select(F.col(category_field).alias("category"), F.col(text_field).alias("text"))
 
