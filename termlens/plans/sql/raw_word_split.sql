@@ -1,4 +1,2 @@
-SELECT line_id, CAST(pos - 1 AS INTEGER) AS pos, word
-FROM (SELECT line_id, unnest(regexp_split_to_array(line, '[^a-zA-Z<>^|]+')) AS word,
-             unnest(range(1, len(regexp_split_to_array(line, '[^a-zA-Z<>^|]+')) + 1)) AS pos
-      FROM text_lines)
+SELECT line_id, CAST(generate_subscripts(pieces, 1) - 1 AS INTEGER) AS pos, unnest(pieces) AS word
+FROM (SELECT line_id, regexp_split_to_array(line, '[^a-zA-Z<>^|]+') AS pieces FROM text_lines) t

@@ -1 +1,3 @@
-SELECT category, CAST(count(*) AS BIGINT) AS category_docs FROM reviews GROUP BY category
+SELECT category, CAST(count(*) AS BIGINT) AS category_docs
+FROM reviews
+GROUP BY category

@@ -1 +1,3 @@
-SELECT DISTINCT run_id, unnest(string_split(line, ' ')) AS term FROM report_lines WHERE NOT contains(line, ':')
+SELECT DISTINCT run_id, unnest(string_split(line, ' ')) AS term
+FROM report_lines
+WHERE NOT contains(line, ':')

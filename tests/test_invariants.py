@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termlens.operators.ranking import report_lines
-from termlens.operators.scoring import chi_squared, contingency_table, pair_statistics
+from termlens.operators.scoring import chi_squared, pair_statistics
 from termlens.plans import reviews
 from termlens.plans.term_selection import select_terms
 from termlens.sources.reports import parse_report
