@@ -105,10 +105,13 @@ def load_reviews(lines: DataFrame, fields: list[str], line_key: list[str],
     """Valid lines, one per ``line_key`` (the first by ``order``), with typed review fields.
 
     A redelivered file repeats its lines under the same key, so keeping the first per
-    key loads each line once. The dedup is a ``row_number() = 1`` window: Spark keeps
-    only the first row per key inside each task before the shuffle.
+    key loads each line once. The fields are typed before the dedup, so only they (not
+    the raw line and its parsed form) cross the shuffle. The dedup is a
+    ``row_number() = 1`` window: Spark keeps only the first row per key inside each task
+    before the shuffle.
     """
     c = classify_lines(lines, line_col).where(~F.col("blank") & F.col("reason").isNull())
+    typed = c.select(*keep, *review_columns(fields))
     first = Window.partitionBy(*line_key).orderBy(*order)
-    kept = c.withColumn("_nth", F.row_number().over(first)).where(F.col("_nth") == 1)
-    return kept.select(*keep, *review_columns(fields))
+    kept = typed.withColumn("_nth", F.row_number().over(first)).where(F.col("_nth") == 1)
+    return kept.select(*keep, *fields)

@@ -17,7 +17,7 @@ threshold (adaptive execution measures it at run time) and joins by shuffle othe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens.functions.stats import chi_squared_expr, contingency_exprs, positive_association
@@ -94,13 +94,30 @@ def contingency_table(stats: DataFrame) -> DataFrame:
     return stats.select("category", "term", *contingency_exprs())
 
 
-def chi_squared(stats: DataFrame, positive_only: bool = False) -> DataFrame:
+def chi_squared(stats: DataFrame, positive_only: bool = False, extra: list[Column] = ()) -> DataFrame:
     """``category, term, chi2`` for every pair with a non-zero denominator.
 
     With ``positive_only`` only pairs where the term is more frequent in the category
-    than expected (A*N > Nt*Nc) are scored.
+    than expected (A*N > Nt*Nc) are scored. ``extra`` columns are computed alongside.
     """
     if positive_only:
         stats = stats.where(positive_association())
-    scored = stats.select("category", "term", chi_squared_expr().alias("chi2"))
+    scored = stats.select("category", "term", chi_squared_expr().alias("chi2"), *extra)
     return scored.where(F.col("chi2").isNotNull())
+
+
+def term_shares(stats: DataFrame) -> DataFrame:
+    """Per pair: the share of the category's documents holding the term, the share of
+    the other documents holding it, and their ratio (``lift``; NULL when no other
+    document holds the term). Explains a score: a lift above 1 is over-representation,
+    below 1 the under-representation that chi-squared also rewards.
+    """
+    return stats.select("category", "term", *share_exprs())
+
+
+def share_exprs() -> list[Column]:
+    """``category_share``, ``rest_share`` and ``lift`` columns over pair statistics."""
+    inside = F.col("pair_docs") / F.col("category_docs")
+    outside = F.try_divide(F.col("term_docs") - F.col("pair_docs"), F.col("n_docs") - F.col("category_docs"))
+    return [inside.alias("category_share"), outside.alias("rest_share"),
+            F.try_divide(inside, F.when(outside > 0, outside)).alias("lift")]

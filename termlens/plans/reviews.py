@@ -21,7 +21,7 @@ from termlens.operators.ranking import (
     report_lines,
     top_terms,
 )
-from termlens.operators.scoring import chi_squared, contingency_table, pair_statistics
+from termlens.operators.scoring import chi_squared, contingency_table, pair_statistics, share_exprs
 from termlens.operators.terms import document_terms, split_words, term_sets
 from termlens.plans.common import spread, table
 from termlens.plans.term_selection import select_terms, select_terms_staged, store_totals
@@ -194,3 +194,15 @@ def reference_order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores within 1e-9.
     """
     return arrival_order_report(_top(spark, tables_dir), python_float_repr)
+
+
+def category_term_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top 75 terms per category with the shares behind their scores.
+
+    For each selected term: ``category_share`` (reviews of the category holding it),
+    ``rest_share`` (other reviews holding it) and ``lift`` = their ratio, so a reader can
+    see whether a term ranks high for being frequent in the category or for being rare
+    there.
+    """
+    scores = chi_squared(_pair_statistics(spark, tables_dir), extra=share_exprs())
+    return top_terms(scores, extra_cols=["category_share", "rest_share", "lift"])

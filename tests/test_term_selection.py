@@ -148,3 +148,13 @@ def test_select_terms_with_stage_dir(spark, f1):
     assert staged == sorted(map(tuple, select_terms(f1, F1_STOPWORDS).collect()))
     from termlens.sources.reports import read_report
     assert sorted(map(tuple, read_report(spark, f"{run}/report").collect())) == staged
+
+
+def test_term_shares(spark, f1):
+    from termlens.operators.scoring import term_shares
+
+    rows = {(r["category"], r["term"]): r for r in term_shares(pair_statistics(f1, F1_STOPWORDS)).collect()}
+    bass = rows[("Audio", "bass")]
+    assert (bass["category_share"], bass["rest_share"], bass["lift"]) == (1.0, 0.0, None)
+    great = rows[("Toys", "great")]
+    assert (great["category_share"], great["rest_share"], great["lift"]) == (0.5, 0.5, 1.0)
