@@ -4,7 +4,7 @@ N (``n_docs``), Nc (``category_docs``), Nt (``term_docs``) and A (``pair_docs``)
 all document counts: a term counts once per document, every document (empty, term-less
 or without a category) counts in N and in its category's Nc.
 
-``pair_table`` is the single-scan counter behind everything else: each document
+``pair_table`` is the single-scan counter behind the count table: each document
 contributes one row per distinct term plus one *marker* row whose term is NULL. After
 one aggregation on (category, term), marker rows hold Nc, the sum of the markers is N,
 and the term rows hold A; Nt is the sum of A over categories. Partial aggregation
@@ -14,7 +14,7 @@ of the corpus costs no more than its distinct terms per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens.functions.text import normalize_terms
@@ -132,8 +132,6 @@ def category_totals(counts: DataFrame) -> DataFrame:
     N is attached with a window over the totals rows only (one per category plus one),
     a table bounded by the number of categories, not by the corpus.
     """
-    from pyspark.sql import Window
-
     rows = counts.where(F.col("kind").isin(KIND_TOTAL, KIND_CATEGORY))
     with_n = rows.withColumn(
         "n_docs", F.max(F.when(F.col("kind") == KIND_TOTAL, F.col("docs"))).over(Window.partitionBy()))
