@@ -1,16 +1,19 @@
 """A stored count table that batches of new counts are merged into, exactly once.
 
-Plain files cannot be updated in place, so the table is kept as numbered snapshots
-next to a *ledger*: one row per merged batch with the snapshot it produced. Merging a
-batch sums its counts into the current snapshot on the key columns (NULLs match NULLs),
-writes the result as a new snapshot and appends the ledger row. A batch whose id is
-already in the ledger is skipped, so rerunning a job, or replaying a streaming
-micro-batch after a failure, never counts anything twice. A crash between the two
-writes leaves an unreferenced snapshot folder that readers never see.
-
-Each merge rewrites the whole table; the store suits count tables that fit a rewrite
-per batch (vocabulary x categories rows), not per-row updates at high frequency. Old
-snapshots are kept; their retention is left to the storage.
+Plain files cannot be updated in place, so the table is kept as a log:
+
+* a *ledger* (one small Parquet file per entry) records every merged batch id with the
+  folder of its counts, and every compaction;
+* a merged batch writes only its own summed counts (a *delta*), so a merge costs the
+  size of the batch, not of the table;
+* every ``compact_every`` batches the current table is written whole as a *snapshot*;
+  readers take the newest snapshot plus the deltas recorded after it and sum them on
+  the key columns (NULLs match NULLs).
+
+A batch whose id is already in the ledger is skipped, so rerunning a job, or replaying
+a streaming micro-batch after a failure, never counts anything twice. A crash between
+writing a folder and its ledger entry leaves a folder that readers never see. Nothing
+is ever deleted; retention of superseded folders is left to the storage.
 """
 
 from __future__ import annotations
@@ -23,18 +26,22 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LEDGER_SCHEMA = "batch_id STRING, version BIGINT, snapshot STRING, merged_at TIMESTAMP, extra STRING"
+LEDGER_SCHEMA = ("batch_id STRING, version BIGINT, kind STRING, path STRING, merged_at TIMESTAMP, "
+                 "extra STRING")
+DELTA, SNAPSHOT = "delta", "snapshot"
 
 
 class CountStore:
     """Count table at ``path`` keyed by ``keys``, summing ``value``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], value: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], value: str, schema: str,
+                 compact_every: int = 8):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.value = value
         self.schema = schema
+        self.compact_every = compact_every
 
     @property
     def ledger_path(self) -> str:
@@ -46,62 +53,91 @@ class CountStore:
         except AnalysisException:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
-    def _head(self):
-        return self.ledger().orderBy(F.col("version").desc()).select("version", "snapshot", "extra").first()
-
-    def current_extra(self) -> str | None:
-        """The ``extra`` text recorded with the current snapshot."""
-        head = self._head()
-        return None if head is None else head["extra"]
-
-    def extras(self) -> DataFrame:
-        """``version, extra`` of every merged batch."""
-        return self.ledger().select("version", "extra")
+    def _record(self, batch_id: str | None, version: int, kind: str, path: str,
+                extra: str | None = None) -> None:
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        row = self.spark.createDataFrame([(batch_id, version, kind, path, now, extra)], LEDGER_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self.ledger_path)
+
+    def _entries(self) -> list:
+        """Ledger entries from the newest snapshot on (bounded by ``compact_every``)."""
+        ledger = self.ledger()
+        last = ledger.where(F.col("kind") == SNAPSHOT).agg(F.max("version")).first()[0]
+        live = ledger if last is None else ledger.where(
+            ((F.col("kind") == SNAPSHOT) & (F.col("version") == last))
+            | ((F.col("kind") == DELTA) & (F.col("version") > last)))
+        return live.orderBy("version", F.col("kind").desc()).collect()
 
     def has_batch(self, batch_id: str) -> bool:
         return self.ledger().where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def read(self) -> DataFrame:
-        """The current table (empty before the first merge)."""
-        head = self._head()
-        if head is None:
+    def version(self) -> int | None:
+        """The version of the newest merged batch (None before the first merge)."""
+        return self.ledger().agg(F.max("version")).first()[0]
+
+    def _read_entries(self, entries: list) -> DataFrame:
+        if not entries:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(head["snapshot"])
+        parts = self.spark.read.schema(self.schema).parquet(*[e["path"] for e in entries])
+        if len(entries) == 1 and entries[0]["kind"] == SNAPSHOT:
+            return parts
+        return parts.groupBy(*self.keys).agg(F.sum(self.value).cast("bigint").alias(self.value))
+
+    def read(self) -> DataFrame:
+        """The current table: the newest snapshot plus later deltas, summed."""
+        return self._read_entries(self._entries())
+
+    def current_extra(self) -> str | None:
+        """The ``extra`` text recorded with the newest merged batch."""
+        row = self.ledger().where(F.col("kind") == DELTA).orderBy(F.col("version").desc()).first()
+        return None if row is None else row["extra"]
+
+    def extras(self) -> DataFrame:
+        """``version, extra`` of every merged batch."""
+        return self.ledger().where(F.col("kind") == DELTA).select("version", "extra")
 
     def merge(self, delta: DataFrame, batch_id: str,
               after: Callable[[DataFrame, int], str | None] | None = None) -> bool:
-        """Sum ``delta`` into the table unless ``batch_id`` was merged before.
+        """Add the counts of ``delta`` unless ``batch_id`` was merged before.
 
-        ``after(new_table, version)`` runs once the new snapshot is written and before the
-        batch is recorded; the text it returns (for example the folders of outputs derived
-        from the new table) is kept in the ledger row. Returns True when merged now.
+        ``after(new_table, version)`` runs once the batch's counts are written and before
+        the batch is recorded; the text it returns (for example the folders of outputs
+        derived from the new table) is kept in the ledger. Returns True when merged now.
         """
         if self.has_batch(batch_id):
             return False
-        head = self._head()
-        version = 0 if head is None else head["version"] + 1
-        base = self.read()
-        merged = (base.unionByName(delta.select(*self.keys, self.value))
-                  .groupBy(*self.keys).agg(F.sum(self.value).cast("bigint").alias(self.value)))
-        snapshot = f"{self.path}/snapshot-{version:08d}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(snapshot)
-        extra = after(self.spark.read.schema(self.schema).parquet(snapshot), version) if after else None
-        entry = self.spark.createDataFrame(
-            [(batch_id, version, snapshot, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), extra)],
-            LEDGER_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.ledger_path)
+        entries = self._entries()
+        version = 0 if not entries else max(e["version"] for e in entries) + 1
+        summed = delta.groupBy(*self.keys).agg(F.sum(self.value).cast("bigint").alias(self.value))
+        delta_path = f"{self.path}/delta-{version:08d}-{uuid.uuid4().hex[:8]}"
+        summed.write.mode("errorifexists").parquet(delta_path)
+        live = entries + [{"version": version, "kind": DELTA, "path": delta_path}]
+        extra = after(self._read_entries(live), version) if after else None
+        self._record(batch_id, version, DELTA, delta_path, extra)
+        if sum(e["kind"] == DELTA for e in live) >= self.compact_every:
+            self.compact()
         return True
 
+    def compact(self) -> None:
+        """Write the current table whole as a snapshot, so reads need no deltas."""
+        entries = self._entries()
+        if not entries or (len(entries) == 1 and entries[0]["kind"] == SNAPSHOT):
+            return
+        version = max(e["version"] for e in entries)
+        snapshot = f"{self.path}/snapshot-{version:08d}-{uuid.uuid4().hex[:8]}"
+        self._read_entries(entries).write.mode("errorifexists").parquet(snapshot)
+        self._record(None, version, SNAPSHOT, snapshot)
+
 
 COUNT_TABLE_SCHEMA = "kind STRING, category STRING, term STRING, docs BIGINT"
 WORD_COUNT_SCHEMA = "word STRING, occurrences BIGINT"
 
 
-def count_table_store(spark: SparkSession, path: str) -> CountStore:
+def count_table_store(spark: SparkSession, path: str, compact_every: int = 8) -> CountStore:
     """A store for the tagged review count table."""
-    return CountStore(spark, path, ["kind", "category", "term"], "docs", COUNT_TABLE_SCHEMA)
+    return CountStore(spark, path, ["kind", "category", "term"], "docs", COUNT_TABLE_SCHEMA, compact_every)
 
 
-def word_count_store(spark: SparkSession, path: str) -> CountStore:
+def word_count_store(spark: SparkSession, path: str, compact_every: int = 8) -> CountStore:
     """A store for raw word counts."""
-    return CountStore(spark, path, ["word"], "occurrences", WORD_COUNT_SCHEMA)
+    return CountStore(spark, path, ["word"], "occurrences", WORD_COUNT_SCHEMA, compact_every)

@@ -3,9 +3,10 @@
 Each job reads a folder of landed files as a Structured Streaming file source and
 handles every micro-batch with ``foreachBatch``:
 
-* the count table lives in a ``CountStore`` (snapshots plus a ledger of merged
-  batches). A micro-batch is merged under the id ``<query>:<batch>``, so a batch that
-  Spark replays after a failure or a restart is recognised and skipped;
+* the count table lives in a ``CountStore`` (per-batch deltas, periodic snapshots and
+  a ledger of merged batches), so a micro-batch writes only its own counts. It is merged
+  under the id ``<query>:<batch>``, so a batch that Spark replays after a failure or a
+  restart is recognised and skipped;
 * progress (file offsets) and the dedup state of redelivered lines are kept in the
   query's checkpoint folder, which must be on shared storage.
 

@@ -1,0 +1,27 @@
+"""The count store sums batches exactly once, across deltas and compactions."""
+
+from __future__ import annotations
+
+import uuid
+from collections import Counter
+
+from termlens.sources.count_store import word_count_store
+
+
+def test_batches_merge_once_and_compact(spark):
+    path = f"{spark.sparkContext.getCheckpointDir()}/store-{uuid.uuid4().hex[:8]}"
+    store = word_count_store(spark, path, compact_every=3)
+    expected = Counter()
+    batches = [[("a", 1), ("b", 2)], [("a", 5), (None, 1)], [("c", 1)], [("b", 1), ("a", 1)], [("d", 4)]]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "word string, occurrences bigint")
+        assert store.merge(df, f"batch-{i}")
+        assert not store.merge(df, f"batch-{i}")
+        for w, n in rows:
+            expected[w] += n
+        assert dict((r["word"], r["occurrences"]) for r in store.read().collect()) == dict(expected)
+    kinds = Counter(r["kind"] for r in store.ledger().collect())
+    assert kinds["delta"] == len(batches) and kinds["snapshot"] >= 1
+    assert store.version() == len(batches) - 1
+    reopened = word_count_store(spark, path, compact_every=3)
+    assert dict((r["word"], r["occurrences"]) for r in reopened.read().collect()) == dict(expected)
