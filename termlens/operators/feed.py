@@ -6,8 +6,8 @@ one JSON object whose ``reviewText`` is a JSON string. Invalid lines get a reaso
 ``malformed`` (not one JSON object) or ``no_text`` (an object whose ``reviewText`` is
 missing, null or not a string).
 
-Lines are parsed once into Spark's VARIANT type, so every field's JSON type can be
-checked: a declared field that is missing, null or of another JSON type (a string
+Lines are parsed once into Spark's VARIANT type (an object repeating a key counts as
+malformed), so every field's JSON type can be checked: a declared field that is missing, null or of another JSON type (a string
 where a number is expected, a fraction where an integer is expected) reads as NULL
 instead of being coerced, and the line still loads when its text is a string.
 """
@@ -67,7 +67,13 @@ def typed_field(v: Column, field: str, dtype: str) -> Column:
 def classify_lines(lines: DataFrame, line_col: str = "line", text_field: str = "reviewText") -> DataFrame:
     """Add ``_json`` (VARIANT or NULL), ``blank`` and ``reason`` (NULL when valid)."""
     body = strip_whitespace(F.col(line_col))
-    parsed = F.when(body.startswith("{") & body.endswith("}"), F.try_parse_json(body))
+    # The parser stops after the first complete value, so the body is parsed inside
+    # brackets: text after the object (another object, a stray brace) then breaks the
+    # array or shows up as a second element.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    single = F.variant_get(wrapped, "$[1]", "variant").isNull()
+    parsed = F.when(body.startswith("{") & body.endswith("}") & single,
+                    F.variant_get(wrapped, "$[0]", "variant"))
     with_json = lines.withColumn("_json", parsed).withColumn("blank", body == F.lit(""))
     reason = (F.when(F.col("blank"), F.lit(None).cast("string"))
               .when(F.col("_json").isNull(), F.lit(MALFORMED))

@@ -46,7 +46,8 @@ def test_read_reviews_skips_blank_lines_and_keeps_missing_category(spark):
 
 
 @pytest.mark.parametrize("bad", ["{oops", '{"category": "Garden"}', '{"reviewText": null}', '[1, 2]',
-                                 '{"reviewText": "x"} trailing'])
+                                 '{"reviewText": "x"} trailing', '{"reviewText": "x"}}',
+                                 '{"reviewText": "x"} {"reviewText": "y"}', '{"reviewText": 12}'])
 def test_read_reviews_fails_on_bad_lines(spark, bad):
     path = write_text(os.path.join(scratch(), "r.json"), f"{GOOD}\n{bad}\n")
     with pytest.raises(Exception):
