@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termlens.functions.formatting import score_text
+from termlens.functions.formatting import fixed_decimals, score_text
 
 DEFAULT_K = 75
 
@@ -50,14 +50,19 @@ def _category_line(entries: Column, formatter: Callable[[Column], Column]) -> Co
     return F.array_join(items, " ")
 
 
-def report_lines(top: DataFrame, formatter: Callable[[Column], Column] = score_text) -> DataFrame:
+def report_lines(top: DataFrame, formatter: Callable[[Column], Column] = score_text,
+                 decimals: int | None = None) -> DataFrame:
     """``line_no INT, line STRING``: one line per category, then the dictionary line.
 
     Category lines come in code-point order of the category: the category, then for
-    each rank a space and ``term:score``. The last line lists every selected term once,
+    each rank a space and ``term:score``. Scores print at full precision, or with
+    ``decimals`` fixed decimals (halves rounded up) for display. The last line lists every selected term once,
     in code-point order, separated by spaces. The report has one line per category plus
     one, so numbering it in a single partition is bounded by the number of categories.
     """
+    if decimals is not None:
+        def formatter(c: Column) -> Column:
+            return fixed_decimals(c, decimals)
     lists = ranked_term_lists(top)
     cat_lines = lists.select(F.lit(0).alias("_part"), F.col("category").alias("_key"),
                              F.concat_ws(" ", F.col("category"), _category_line(F.col("terms"), formatter))
