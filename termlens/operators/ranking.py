@@ -76,7 +76,7 @@ def report_lines(top: DataFrame, formatter: Callable[[Column], Column] = score_t
     return numbered.select(F.col("line_no").cast("int").alias("line_no"), "line")
 
 
-def _reference_list(entries: Column, formatter: Callable[[Column], Column]) -> Column:
+def _swap_pass_items(entries: Column, formatter: Callable[[Column], Column]) -> Column:
     """The item list after one pass of adjacent swaps among near-equal scores.
 
     Walking the ranked entries, an entry whose score is within 1e-9 of the previous
@@ -101,13 +101,14 @@ def _reference_list(entries: Column, formatter: Callable[[Column], Column]) -> C
 
 
 def arrival_order_report(top: DataFrame, formatter: Callable[[Column], Column]) -> DataFrame:
-    """Report lines built like the original formatting tool: its swap pass and its numbers.
+    """Report lines with a single swap pass over each category's entries and ``formatter``
+    numbers (for byte-compatibility with Python report tooling).
 
     ``top`` must already hold the cut made in arrival order (rank = arrival among ties).
     """
     lists = ranked_term_lists(top)
     cat_lines = lists.select(F.lit(0).alias("_part"), F.col("category").alias("_key"),
-                             F.concat_ws(" ", F.col("category"), _reference_list(F.col("terms"), formatter))
+                             F.concat_ws(" ", F.col("category"), _swap_pass_items(F.col("terms"), formatter))
                              .alias("line"))
     dictionary = top.agg(F.array_join(F.array_sort(F.collect_set("term")), " ").alias("line")).select(
         F.lit(1).alias("_part"), F.lit(None).cast("string").alias("_key"), "line")

@@ -186,12 +186,12 @@ def review_text_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reference_order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The report as the original formatting tool lays it out, byte for byte.
+    """The report laid out the way Python report tooling writes it, byte for byte.
 
     Scores print as Python's ``repr`` does; ties at the cut are decided by arrival
     order, taken here as the order of the scoring stage's sorted output (term
-    ascending); the category lines get the tool's single pass of adjacent swaps among
-    scores within 1e-9.
+    ascending); each category line gets a single pass of adjacent swaps among scores
+    within 1e-9 (which orders a pair of ties but not a longer run).
     """
     return arrival_order_report(_top(spark, tables_dir), python_float_repr)
 

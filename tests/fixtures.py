@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 # Six reviews in three categories; stopwords the, and, is.
-F1_DOCS = [
+SMALL_DOCS = [
     ("Audio", "The bass is GREAT, great bass!"),
     ("Audio", "Bass and treble 2x"),
     ("Garden", "Great hose; the hose is long"),
@@ -11,17 +11,17 @@ F1_DOCS = [
     ("Toys", "Great café set"),
     ("Toys", ""),
 ]
-F1_STOPWORDS = ["the", "and", "is"]
+SMALL_STOPWORDS = ["the", "and", "is"]
 
-F1_REPORT = [
+SMALL_REPORT = [
     "Audio bass:6.0 treble:2.4 great:0.0",
     "Garden hose:2.4 hose<br>nozzle:2.4 long:2.4 great:0.0",
     "Toys caf:2.4 set:2.4 great:0.0",
     "bass caf great hose hose<br>nozzle long set treble",
 ]
 
-# Category X: "alpha beta", "beta", "beta"; category Y: "alpha beta" three times.
-F3_DOCS = [("X", "alpha beta"), ("X", "beta"), ("X", "beta"),
+# Two classes: X has "alpha beta", "beta", "beta"; Y has "alpha beta" three times.
+TWO_CLASS_DOCS = [("X", "alpha beta"), ("X", "beta"), ("X", "beta"),
            ("Y", "alpha beta"), ("Y", "alpha beta"), ("Y", "alpha beta")]
 
 DOCS_SCHEMA = "category string, text string"

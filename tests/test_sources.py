@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from fixtures import F1_REPORT
+from fixtures import SMALL_REPORT
 from termlens.sources.reports import parse_dictionary, parse_report, read_report_file, write_report
 from termlens.sources.reviews import read_reviews
 from termlens.sources.stages import final_counts, parse_count_lines, parse_score_lines
@@ -77,16 +77,16 @@ def test_score_lines(spark):
 
 
 def test_report_round_trip(spark):
-    lines = spark.createDataFrame([(i + 1, t) for i, t in enumerate(F1_REPORT)], "line_no int, line string")
+    lines = spark.createDataFrame([(i + 1, t) for i, t in enumerate(SMALL_REPORT)], "line_no int, line string")
     ranking = sorted(map(tuple, parse_report(lines).collect()))
     assert ranking[0] == ("Audio", 1, "bass", 6.0)
     assert len(ranking) == 10
     terms = sorted(r["term"] for r in parse_dictionary(lines).collect())
-    assert terms == sorted(F1_REPORT[-1].split(" "))
+    assert terms == sorted(SMALL_REPORT[-1].split(" "))
     path = os.path.join(scratch(), "report")
     write_report(lines, path)
     back = [r["line"] for r in read_report_file(spark, path).orderBy("line_no").collect()]
-    assert back == F1_REPORT
+    assert back == SMALL_REPORT
 
 
 def test_report_scientific_scores(spark):

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import DOCS_SCHEMA, F1_DOCS, F1_REPORT, F1_STOPWORDS, F3_DOCS
+from fixtures import DOCS_SCHEMA, SMALL_DOCS, SMALL_REPORT, SMALL_STOPWORDS, TWO_CLASS_DOCS
 from termlens.operators import counts as C
 from termlens.operators.ranking import merged_dictionary, ranked_term_lists, report_lines
 from termlens.operators.scoring import chi_squared, contingency_table, pair_statistics
@@ -17,16 +17,16 @@ from termlens.sources.storage import new_run_dir
 
 
 @pytest.fixture
-def f1(spark):
-    return spark.createDataFrame(F1_DOCS, DOCS_SCHEMA)
+def small(spark):
+    return spark.createDataFrame(SMALL_DOCS, DOCS_SCHEMA)
 
 
 def scores_of(df):
     return {(r["category"], r["term"]): r["chi2"] for r in df.collect()}
 
 
-def test_f1_counts(spark, f1):
-    table = C.count_table(f1, F1_STOPWORDS)
+def test_small_counts(spark, small):
+    table = C.count_table(small, SMALL_STOPWORDS)
     rows = {(r["kind"], r["category"], r["term"]): r["docs"] for r in table.collect()}
     assert len(rows) == 22
     assert rows[("_n_", None, None)] == 6
@@ -35,8 +35,8 @@ def test_f1_counts(spark, f1):
     assert rows[("_A_", "Audio", "bass")] == 2
 
 
-def test_f1_scores(spark, f1):
-    scores = scores_of(chi_squared(pair_statistics(f1, F1_STOPWORDS)))
+def test_small_scores(spark, small):
+    scores = scores_of(chi_squared(pair_statistics(small, SMALL_STOPWORDS)))
     assert len(scores) == 10
     assert scores[("Audio", "bass")] == 6.0
     for pair in [("Audio", "treble"), ("Garden", "hose"), ("Garden", "hose<br>nozzle"),
@@ -46,36 +46,36 @@ def test_f1_scores(spark, f1):
         assert scores[(c, "great")] == 0.0
 
 
-def test_f1_contingency(spark, f1):
+def test_small_contingency(spark, small):
     rows = {(r["category"], r["term"]): (r["a"], r["b"], r["c"], r["d"])
-            for r in contingency_table(pair_statistics(f1, F1_STOPWORDS)).collect()}
+            for r in contingency_table(pair_statistics(small, SMALL_STOPWORDS)).collect()}
     assert rows[("Audio", "bass")] == (2, 0, 0, 4)
     assert rows[("Toys", "great")] == (1, 2, 1, 2)
     assert all(sum(v) == 6 for v in rows.values())
 
 
-def test_f1_report(spark, f1):
-    top = select_terms(f1, F1_STOPWORDS, k=75)
+def test_small_report(spark, small):
+    top = select_terms(small, SMALL_STOPWORDS, k=75)
     lines = [r["line"] for r in report_lines(top).orderBy("line_no").collect()]
-    assert lines == F1_REPORT
+    assert lines == SMALL_REPORT
 
 
-def test_f1_k2_tie_goes_to_smaller_term(spark, f1):
-    top = select_terms(f1, F1_STOPWORDS, k=2)
+def test_small_k2_tie_goes_to_smaller_term(spark, small):
+    top = select_terms(small, SMALL_STOPWORDS, k=2)
     garden = [r["term"] for r in top.where(F.col("category") == "Garden").orderBy("rank").collect()]
     assert garden == ["hose", "hose<br>nozzle"]
     words = sorted(r["term"] for r in merged_dictionary(top).collect())
     assert words == ["bass", "caf", "hose", "hose<br>nozzle", "set", "treble"]
 
 
-def test_f1_ranked_lists(spark, f1):
-    lists = {r["category"]: r["terms"] for r in ranked_term_lists(select_terms(f1, F1_STOPWORDS)).collect()}
+def test_small_ranked_lists(spark, small):
+    lists = {r["category"]: r["terms"] for r in ranked_term_lists(select_terms(small, SMALL_STOPWORDS)).collect()}
     assert [e["term"] for e in lists["Audio"]] == ["bass", "treble", "great"]
     assert [e["rank"] for e in lists["Garden"]] == [1, 2, 3, 4]
 
 
-def test_f1_word_count(spark, f1):
-    counts = {r["word"]: r["occurrences"] for r in word_count(f1, "text").collect()}
+def test_small_word_count(spark, small):
+    counts = {r["word"]: r["occurrences"] for r in word_count(small, "text").collect()}
     for w in ["", "Great", "bass", "hose", "is"]:
         assert counts[w] == 2
     for w in ["Bass", "GREAT", "The", "and", "caf", "great", "hose<br>nozzle", "long", "set", "the",
@@ -83,13 +83,13 @@ def test_f1_word_count(spark, f1):
         assert counts[w] == 1
 
 
-def test_f3_negative_association(spark):
-    scores = scores_of(chi_squared(pair_statistics(spark.createDataFrame(F3_DOCS, DOCS_SCHEMA))))
+def test_two_class_negative_association(spark):
+    scores = scores_of(chi_squared(pair_statistics(spark.createDataFrame(TWO_CLASS_DOCS, DOCS_SCHEMA))))
     assert scores == {("X", "alpha"): 3.0, ("Y", "alpha"): 3.0}
 
 
-def test_f3_null_category(spark):
-    docs = spark.createDataFrame(F3_DOCS + [(None, "alpha")], DOCS_SCHEMA)
+def test_two_class_null_category(spark):
+    docs = spark.createDataFrame(TWO_CLASS_DOCS + [(None, "alpha")], DOCS_SCHEMA)
     scores = scores_of(chi_squared(pair_statistics(docs)))
     assert math.isclose(scores[("X", "alpha")], 56 / 15, rel_tol=1e-15)
     assert math.isclose(scores[("Y", "alpha")], 2.1, rel_tol=1e-15)
@@ -97,63 +97,63 @@ def test_f3_null_category(spark):
     assert all(c is not None for c, _ in scores)
 
 
-def test_f3_single_category_has_no_scores(spark):
-    docs = spark.createDataFrame(F3_DOCS[:3], DOCS_SCHEMA)
+def test_two_class_single_category_has_no_scores(spark):
+    docs = spark.createDataFrame(TWO_CLASS_DOCS[:3], DOCS_SCHEMA)
     assert chi_squared(pair_statistics(docs)).count() == 0
 
 
 def test_positive_only_drops_negative_association(spark):
-    docs = spark.createDataFrame(F3_DOCS + [(None, "alpha")], DOCS_SCHEMA)
+    docs = spark.createDataFrame(TWO_CLASS_DOCS + [(None, "alpha")], DOCS_SCHEMA)
     scores = scores_of(chi_squared(pair_statistics(docs), positive_only=True))
     assert ("X", "alpha") not in scores and ("Y", "alpha") in scores
 
 
-def test_staged_run_matches_lazy_plan(spark, f1):
+def test_staged_run_matches_lazy_plan(spark, small):
     run = new_run_dir(spark, "test_staged")
-    staged = sorted(map(tuple, select_terms_staged(f1, F1_STOPWORDS, run).collect()))
-    lazy = sorted(map(tuple, select_terms(f1, F1_STOPWORDS).collect()))
+    staged = sorted(map(tuple, select_terms_staged(small, SMALL_STOPWORDS, run).collect()))
+    lazy = sorted(map(tuple, select_terms(small, SMALL_STOPWORDS).collect()))
     assert staged == lazy
     report = [r["value"] for r in spark.read.text(f"{run}/report").collect()]
-    assert report == F1_REPORT
+    assert report == SMALL_REPORT
 
 
 def test_empty_corpus(spark):
     empty = spark.createDataFrame([], DOCS_SCHEMA)
-    assert select_terms(empty, F1_STOPWORDS).count() == 0
+    assert select_terms(empty, SMALL_STOPWORDS).count() == 0
     with pytest.raises(Exception):
-        C.corpus_totals(C.count_table(empty, F1_STOPWORDS)).collect()
+        C.corpus_totals(C.count_table(empty, SMALL_STOPWORDS)).collect()
 
 
-def test_stopwords_as_dataframe_give_same_terms(spark, f1):
-    as_list = sorted(map(tuple, select_terms(f1, F1_STOPWORDS).collect()))
-    stop_df = spark.createDataFrame([(w,) for w in F1_STOPWORDS], "term string")
-    assert sorted(map(tuple, select_terms(f1, stop_df).collect())) == as_list
+def test_stopwords_as_dataframe_give_same_terms(spark, small):
+    as_list = sorted(map(tuple, select_terms(small, SMALL_STOPWORDS).collect()))
+    stop_df = spark.createDataFrame([(w,) for w in SMALL_STOPWORDS], "term string")
+    assert sorted(map(tuple, select_terms(small, stop_df).collect())) == as_list
 
 
-def test_long_stopword_lists_take_the_join_path(spark, f1, monkeypatch):
+def test_long_stopword_lists_take_the_join_path(spark, small, monkeypatch):
     import termlens.operators.terms as T
 
-    expected = sorted(map(tuple, select_terms(f1, F1_STOPWORDS).collect()))
+    expected = sorted(map(tuple, select_terms(small, SMALL_STOPWORDS).collect()))
     monkeypatch.setattr(T, "MAX_INLINE_STOPWORDS", 1)
-    stop_df = spark.createDataFrame([(w,) for w in F1_STOPWORDS], "term string")
+    stop_df = spark.createDataFrame([(w,) for w in SMALL_STOPWORDS], "term string")
     assert isinstance(T.prepare_stopwords(stop_df), type(stop_df))
-    assert sorted(map(tuple, select_terms(f1, stop_df).collect())) == expected
-    staged_counts = sorted(map(tuple, C.count_table(f1, stop_df).collect()), key=str)
-    assert staged_counts == sorted(map(tuple, C.count_table(f1, F1_STOPWORDS).collect()), key=str)
+    assert sorted(map(tuple, select_terms(small, stop_df).collect())) == expected
+    staged_counts = sorted(map(tuple, C.count_table(small, stop_df).collect()), key=str)
+    assert staged_counts == sorted(map(tuple, C.count_table(small, SMALL_STOPWORDS).collect()), key=str)
 
 
-def test_select_terms_with_stage_dir(spark, f1):
+def test_select_terms_with_stage_dir(spark, small):
     run = new_run_dir(spark, "test_stage_dir")
-    staged = sorted(map(tuple, select_terms(f1, F1_STOPWORDS, stage_dir=run).collect()))
-    assert staged == sorted(map(tuple, select_terms(f1, F1_STOPWORDS).collect()))
+    staged = sorted(map(tuple, select_terms(small, SMALL_STOPWORDS, stage_dir=run).collect()))
+    assert staged == sorted(map(tuple, select_terms(small, SMALL_STOPWORDS).collect()))
     from termlens.sources.reports import read_report
     assert sorted(map(tuple, read_report(spark, f"{run}/report").collect())) == staged
 
 
-def test_term_shares(spark, f1):
+def test_term_shares(spark, small):
     from termlens.operators.scoring import term_shares
 
-    rows = {(r["category"], r["term"]): r for r in term_shares(pair_statistics(f1, F1_STOPWORDS)).collect()}
+    rows = {(r["category"], r["term"]): r for r in term_shares(pair_statistics(small, SMALL_STOPWORDS)).collect()}
     bass = rows[("Audio", "bass")]
     assert (bass["category_share"], bass["rest_share"], bass["lift"]) == (1.0, 0.0, None)
     great = rows[("Toys", "great")]

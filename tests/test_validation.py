@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fixtures import DOCS_SCHEMA, F1_DOCS, F1_STOPWORDS
+from fixtures import DOCS_SCHEMA, SMALL_DOCS, SMALL_STOPWORDS
 from termlens.operators.validation import compare_rankings
 from termlens.plans.term_selection import select_terms
 
@@ -10,13 +10,13 @@ SCHEMA = "category string, rank int, term string, chi2 double"
 
 
 def statuses(spark, actual_rows):
-    expected = select_terms(spark.createDataFrame(F1_DOCS, DOCS_SCHEMA), F1_STOPWORDS)
+    expected = select_terms(spark.createDataFrame(SMALL_DOCS, DOCS_SCHEMA), SMALL_STOPWORDS)
     actual = spark.createDataFrame(actual_rows, SCHEMA)
     return {(r["category"], r["rank"]): r["status"] for r in compare_rankings(actual, expected).collect()}
 
 
 def base(spark):
-    top = select_terms(spark.createDataFrame(F1_DOCS, DOCS_SCHEMA), F1_STOPWORDS)
+    top = select_terms(spark.createDataFrame(SMALL_DOCS, DOCS_SCHEMA), SMALL_STOPWORDS)
     return [tuple(r) for r in top.orderBy("category", "rank").collect()]
 
 
