@@ -20,15 +20,17 @@ DEFAULT_K = 75
 
 
 def top_terms(scores: DataFrame, k: int = DEFAULT_K, group_col: str = "category",
-              score_col: str = "chi2", term_col: str = "term", extra_cols: list[str] = ()) -> DataFrame:
-    """``group, rank INT, term, score``: the k best terms of each group, or all if fewer.
+              score_col: str = "chi2", term_col: str = "term", extra_cols: list[str] = (),
+              by: list[str] = ()) -> DataFrame:
+    """``*by, group, rank INT, term, score``: the k best terms of each group, or all if fewer.
 
-    ``extra_cols`` of the scores are carried along after the score.
+    ``extra_cols`` of the scores are carried along after the score; ``by`` columns rank
+    each of their groups separately.
     """
-    order = Window.partitionBy(group_col).orderBy(F.col(score_col).desc(), F.col(term_col).asc())
+    order = Window.partitionBy(*by, group_col).orderBy(F.col(score_col).desc(), F.col(term_col).asc())
     ranked = scores.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select(
-        group_col, F.col("rank").cast("int").alias("rank"), term_col, score_col, *extra_cols)
+        *by, group_col, F.col("rank").cast("int").alias("rank"), term_col, score_col, *extra_cols)
 
 
 def ranked_term_lists(top: DataFrame) -> DataFrame:

@@ -17,63 +17,69 @@ threshold (adaptive execution measures it at run time) and joins by shuffle othe
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens.functions.stats import chi_squared_expr, contingency_exprs, positive_association
-from termlens.operators.counts import (
-    KIND_PAIR,
-    KIND_TERM,
-    category_counts,
-    category_term_counts,
-    category_totals,
-)
+from termlens.operators.counts import KIND_PAIR, KIND_TERM, category_totals
 from termlens.operators.terms import Stopwords, document_terms
 
 
-def join_term_totals(pairs: DataFrame, term_totals: DataFrame | None = None) -> DataFrame:
+def join_term_totals(pairs: DataFrame, term_totals: DataFrame | None = None,
+                     by: Sequence[str] = ()) -> DataFrame:
     """Attach ``term_docs`` (Nt) to ``category, term, pair_docs`` rows.
 
     With ``term_totals`` (``term, term_docs``) it is an inner join on the term, so a
     pair whose term has no total is dropped. Without, Nt is the sum of A over all
-    categories of the term (NULL category included), computed with a window.
+    categories of the term (NULL category included), computed with a window. ``by``
+    columns partition the corpus: every total is taken within each ``by`` group.
     """
+    by = list(by)
     if term_totals is not None:
-        return pairs.join(term_totals.select("term", "term_docs"), "term")
-    return pairs.withColumn("term_docs", F.sum("pair_docs").over(Window.partitionBy("term")))
+        return pairs.join(term_totals.select(*by, "term", "term_docs"), [*by, "term"])
+    return pairs.withColumn("term_docs", F.sum("pair_docs").over(Window.partitionBy(*by, "term")))
 
 
-def join_category_totals(pairs: DataFrame, totals: DataFrame) -> DataFrame:
+def join_category_totals(pairs: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Attach ``category_docs`` and ``n_docs`` by category; unknown categories are dropped.
 
     ``totals`` has one row per category (``category, category_docs, n_docs``). The NULL
     category never matches, so it is never scored, although it counts in N and Nt.
     """
-    return pairs.join(totals.select("category", "category_docs", "n_docs"), "category")
+    by = list(by)
+    return pairs.join(totals.select(*by, "category", "category_docs", "n_docs"), [*by, "category"])
 
 
-def category_totals_of(docs: DataFrame, category_col: str = "category") -> DataFrame:
+def category_totals_of(docs: DataFrame, category_col: str = "category", by: Sequence[str] = ()) -> DataFrame:
     """``category, category_docs, n_docs`` per non-NULL category of a document table.
 
     N is a window sum over the per-category rows, a table bounded by the number of
     categories (plus the NULL category, which counts in N and is then dropped).
     """
-    nc = category_counts(docs.select(category_col), category_col)
-    with_n = nc.withColumn("n_docs", F.sum("category_docs").over(Window.partitionBy()))
+    by = list(by)
+    nc = (docs.groupBy(*by, F.col(category_col).alias("category"))
+          .agg(F.count(F.lit(1)).alias("category_docs")))
+    with_n = nc.withColumn("n_docs", F.sum("category_docs").over(Window.partitionBy(*by)))
     return with_n.where(F.col("category").isNotNull())
 
 
 def pair_statistics(docs: DataFrame, stopwords: Stopwords = None, text_col: str = "text",
-                    category_col: str = "category", min_length: int = 2) -> DataFrame:
-    """``category, term, pair_docs, term_docs, category_docs, n_docs`` of every pair.
+                    category_col: str = "category", min_length: int = 2,
+                    by: Sequence[str] = ()) -> DataFrame:
+    """``*by, category, term, pair_docs, term_docs, category_docs, n_docs`` of every pair.
 
     Only rows with a non-NULL category remain (every such pair has A >= 1); the NULL
-    category still counts in N and in Nt.
+    category still counts in N and in Nt. With ``by`` columns every count is taken within
+    each group of them (for example per review year), as if each group were a corpus.
     """
-    terms = document_terms(docs, stopwords, text_col, keep=[category_col], min_length=min_length)
-    pairs = category_term_counts(terms.withColumnRenamed(category_col, "category"))
-    with_nt = join_term_totals(pairs).where(F.col("category").isNotNull())
-    return join_category_totals(with_nt, category_totals_of(docs, category_col))
+    by = list(by)
+    terms = document_terms(docs, stopwords, text_col, keep=[*by, category_col], min_length=min_length)
+    pairs = (terms.groupBy(*by, F.col(category_col).alias("category"), "term")
+             .agg(F.count(F.lit(1)).alias("pair_docs")))
+    with_nt = join_term_totals(pairs, by=by).where(F.col("category").isNotNull())
+    return join_category_totals(with_nt, category_totals_of(docs, category_col, by), by)
 
 
 def pair_statistics_from_counts(counts: DataFrame) -> DataFrame:
@@ -94,15 +100,16 @@ def contingency_table(stats: DataFrame) -> DataFrame:
     return stats.select("category", "term", *contingency_exprs())
 
 
-def chi_squared(stats: DataFrame, positive_only: bool = False, extra: list[Column] = ()) -> DataFrame:
-    """``category, term, chi2`` for every pair with a non-zero denominator.
+def chi_squared(stats: DataFrame, positive_only: bool = False, extra: list[Column] = (),
+                by: Sequence[str] = ()) -> DataFrame:
+    """``*by, category, term, chi2`` for every pair with a non-zero denominator.
 
     With ``positive_only`` only pairs where the term is more frequent in the category
     than expected (A*N > Nt*Nc) are scored. ``extra`` columns are computed alongside.
     """
     if positive_only:
         stats = stats.where(positive_association())
-    scored = stats.select("category", "term", chi_squared_expr().alias("chi2"), *extra)
+    scored = stats.select(*by, "category", "term", chi_squared_expr().alias("chi2"), *extra)
     return scored.where(F.col("chi2").isNotNull())
 
 

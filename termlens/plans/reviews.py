@@ -206,3 +206,22 @@ def category_term_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     scores = chi_squared(_pair_statistics(spark, tables_dir), extra=share_exprs())
     return top_terms(scores, extra_cols=["category_share", "rest_share", "lift"])
+
+
+def review_year(col: str = "unixReviewTime") -> F.Column:
+    """Calendar year (UTC) of an epoch-seconds column, independent of the session time zone."""
+    return F.year(F.date_from_unix_date(F.floor(F.col(col) / 86400).cast("int")))
+
+
+def term_selection_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 75 terms per category within each review year.
+
+    Each year is treated as its own corpus: N, Nc, Nt and A count that year's reviews,
+    so the ranking shows how the vocabulary that sets a category apart shifts over time.
+    Every count is partitioned by year as well, so no step holds more than one year's
+    rows for one key.
+    """
+    reviews = reviews_table(spark, tables_dir)
+    docs = spread(reviews.select(review_year().alias("year"), "category", F.col("reviewText").alias("text")))
+    stats = pair_statistics(docs, stopwords_table(spark, tables_dir), by=["year"])
+    return top_terms(chi_squared(stats, by=["year"]), by=["year"])
