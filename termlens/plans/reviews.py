@@ -84,7 +84,8 @@ def review_category_term_counts(spark: SparkSession, tables_dir: str) -> DataFra
 def review_count_table(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The counting stage: all four count kinds from one scan, stored for the next stage."""
     counts = C.count_table(corpus(spark, tables_dir), stopwords_table(spark, tables_dir))
-    return stage_table(counts, f"{new_run_dir(spark, 'review_count_table', work_dir)}/counts")
+    return stage_table(counts, f"{new_run_dir(spark, 'review_count_table', work_dir)}/counts",
+                       partition_by=["kind"])
 
 
 def review_corpus_totals(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

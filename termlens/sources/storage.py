@@ -51,14 +51,20 @@ def new_run_dir(spark: SparkSession, job: str, root: str | None = None) -> str:
     return f"{work_root(spark, root)}/termlens/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def stage_table(df: DataFrame, path: str) -> DataFrame:
+def stage_table(df: DataFrame, path: str, partition_by: list[str] = ()) -> DataFrame:
     """Store ``df`` as Parquet at a new ``path`` and return the stored table.
 
     Reading the stored copy back cuts the lineage: later steps, and task retries
     after an executor loss, start from the files instead of recomputing the input.
+    With ``partition_by`` (low-cardinality columns such as the count kind) readers that
+    filter on those columns only list and read the matching folders. The stored table
+    keeps the column order of ``df``.
     """
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_json_object(df: DataFrame, path: str) -> None:
