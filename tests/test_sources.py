@@ -99,3 +99,15 @@ def test_report_with_spaced_category_fails(spark):
     lines = spark.createDataFrame([(1, "Home Office desk:1.5")], "line_no int, line string")
     with pytest.raises(Exception):
         parse_report(lines).collect()
+
+
+def test_report_with_bad_score_fails_without_ansi(spark):
+    lines = spark.createDataFrame([(1, "A big:lots"), (2, "big")], "line_no int, line string")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            parse_report(lines).collect()
+        with pytest.raises(Exception):
+            parse_count_lines(spark.createDataFrame([('["_n_"]\t1.5',)], "line string")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
