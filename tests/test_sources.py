@@ -76,6 +76,14 @@ def test_score_lines(spark):
     assert rows == [("A", "x", 1e-06), ("A", "z", 0.0), ("B", "y", 811740.04)]
 
 
+@pytest.mark.parametrize("bad", ['["A"]\t{"chi2": 1.0}', '["A", "x"]\t{"score": 1.0}',
+                                 '["A", "x"]\t{"chi2": "high"}', '["A", "x"] {"chi2": 1.0}'])
+def test_score_lines_reject_bad_lines(spark, bad):
+    df = spark.createDataFrame([('["A", "y"]\t{"chi2": 2.0}',), (bad,)], "line string")
+    with pytest.raises(Exception):
+        parse_score_lines(df).collect()
+
+
 def test_report_round_trip(spark):
     lines = spark.createDataFrame([(i + 1, t) for i, t in enumerate(SMALL_REPORT)], "line_no int, line string")
     ranking = sorted(map(tuple, parse_report(lines).collect()))
