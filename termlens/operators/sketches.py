@@ -6,8 +6,8 @@
   (k+1)-th largest count. The summed decrements never exceed M/(k+1) for M words, so
   each estimate lies in [f - M/(k+1), f]. No task ever holds more than
   ``fan_in * k`` counters, however large the corpus or the vocabulary.
-* ``distinct_count`` - HyperLogLog++ (Spark's ``approx_count_distinct``) with partial
-  sketches merged across tasks; no shuffle of the terms themselves.
+* ``distinct_count`` - HyperLogLog sketches (Spark's ``hll_sketch_agg``), one per task,
+  merged; no shuffle of the terms themselves.
 * ``count_min_frequencies`` - a count-min sketch built as a Spark aggregate over
   (row, cell) pairs, so its size is fixed by the parameters, not by the vocabulary.
   Estimates never undercount; the overcount stays below eps*N with probability
@@ -102,9 +102,15 @@ def frequent_words(words: DataFrame, support: float = 0.001, error: float = 0.00
         "word", F.col("cnt").cast("bigint").alias("occurrences"))
 
 
-def distinct_count(values: DataFrame, col: str, rsd: float = 0.005) -> DataFrame:
-    """One row ``distinct_terms DOUBLE``: a HyperLogLog++ estimate of distinct ``col``."""
-    return values.agg(F.approx_count_distinct(col, rsd=rsd).cast("double").alias("distinct_terms"))
+def distinct_count(values: DataFrame, col: str, lg_config_k: int = 16) -> DataFrame:
+    """One row ``distinct_terms DOUBLE``: an HLL sketch estimate of distinct ``col``.
+
+    Each task builds one sketch of 2^``lg_config_k`` buckets and the sketches are
+    merged; the relative standard error is about 1.04 / sqrt(2^lg_config_k), 0.4% for
+    the default, and small cardinalities are counted exactly.
+    """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_config_k))
+    return values.agg(estimate.cast("double").alias("distinct_terms"))
 
 
 def count_min_frequencies(doc_terms: DataFrame, n_docs: int, eps: float = 0.001,

@@ -41,7 +41,7 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str, support: float =
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated number of distinct normalized terms (HyperLogLog++, 0.5% standard error)."""
+    """Estimated number of distinct normalized terms (HLL sketch, about 0.4% standard error)."""
     terms = document_terms(corpus(spark, tables_dir), stopwords_table(spark, tables_dir), keep=[])
     return distinct_count(terms, "term")
 
