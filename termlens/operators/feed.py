@@ -71,10 +71,18 @@ def classify_lines(lines: DataFrame, line_col: str = "line", text_field: str = "
     # brackets: text after the object (another object, a stray brace) then breaks the
     # array or shows up as a second element.
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    single = F.variant_get(wrapped, "$[1]", "variant").isNull()
-    parsed = F.when(body.startswith("{") & body.endswith("}") & single,
-                    F.variant_get(wrapped, "$[0]", "variant"))
-    with_json = lines.withColumn("_json", parsed).withColumn("blank", body == F.lit(""))
+    # Each line is parsed exactly once. A filter on a column of a plain projection is
+    # pushed below it with the column's expression inlined, which would parse the line
+    # again for every filter; a generator's output is computed once and filters on it
+    # stay above it.
+    parsed_once = F.inline(F.array(F.struct(
+        wrapped.alias("_wrapped"),
+        (body == F.lit("")).alias("blank"),
+        (body.startswith("{") & body.endswith("}")).alias("_braced"))))
+    once = lines.select("*", parsed_once)
+    single = F.variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
+    obj = F.when(F.col("_braced") & single, F.variant_get(F.col("_wrapped"), "$[0]", "variant"))
+    with_json = once.withColumn("_json", obj).drop("_wrapped", "_braced")
     reason = (F.when(F.col("blank"), F.lit(None).cast("string"))
               .when(F.col("_json").isNull(), F.lit(MALFORMED))
               .when(_json_type(F.col("_json"), text_field) != F.lit("STRING"), F.lit(NO_TEXT)))
