@@ -75,12 +75,20 @@ def term_sets(docs: DataFrame, stopwords: Stopwords = None, text_col: str = "tex
     """Each document row with ``terms``: its distinct terms in code-point order.
 
     Rows are kept one for one (duplicates too); NULL, empty or term-less text gives an
-    empty array. The stopword list must fit the inline bound: regrouping exploded terms
-    per document would need a row identity that the corpus does not have.
+    empty array. With a stopword list within the inline bound this is one projection;
+    a longer list is removed with an anti-join on exploded terms, which are then
+    regrouped per document under a generated row id (two shuffles).
     """
     stop = prepare_stopwords(stopwords)
+    keep = list(keep)
     if isinstance(stop, DataFrame):
-        raise ValueError(f"term_sets needs at most {MAX_INLINE_STOPWORDS} stopwords")
+        rows = docs.withColumn("_doc", F.monotonically_increasing_id())
+        terms = rows.select("_doc", F.explode(F.array_distinct(normalize_terms(text_col, min_length)))
+                            .alias("term"))
+        sets = (remove_stopwords(terms, stop).groupBy("_doc")
+                .agg(F.array_sort(F.collect_list("term")).alias("terms")))
+        joined = rows.select("_doc", *keep).join(sets, "_doc", "left")
+        return joined.select(*keep, F.coalesce("terms", F.array().cast("array<string>")).alias("terms"))
     kept = F.array_distinct(normalize_terms(text_col, min_length))
     if stop:
         kept = F.filter(kept, lambda t: _keep_term(t, stop))

@@ -158,3 +158,14 @@ def test_term_shares(spark, small):
     assert (bass["category_share"], bass["rest_share"], bass["lift"]) == (1.0, 0.0, None)
     great = rows[("Toys", "great")]
     assert (great["category_share"], great["rest_share"], great["lift"]) == (0.5, 0.5, 1.0)
+
+
+def test_term_sets_with_long_stopword_lists(spark, small, monkeypatch):
+    import termlens.operators.terms as T
+
+    inline = sorted(map(tuple, T.term_sets(small, SMALL_STOPWORDS).collect()), key=str)
+    monkeypatch.setattr(T, "MAX_INLINE_STOPWORDS", 1)
+    stop_df = spark.createDataFrame([(w,) for w in SMALL_STOPWORDS], "term string")
+    joined = sorted(map(tuple, T.term_sets(small, stop_df).collect()), key=str)
+    assert joined == inline
+    assert ("Toys", []) in [(c, list(t)) for c, t in joined]
