@@ -94,5 +94,5 @@ def merged_corpus_term_selection(spark: SparkSession, tables_dir: str, k: int =
     counts = count_table_upsert(spark, tables_dir, work_dir)
     run = new_run_dir(spark, "merged_corpus_term_selection", work_dir)
     totals = store_totals(counts, f"{run}/totals")
-    scores = stage_table(score_counts(counts, totals), f"{run}/scores")
+    scores = stage_table(score_counts(counts, totals, term_totals_from_pairs=True), f"{run}/scores")
     return rank_and_report(scores, run, k)
