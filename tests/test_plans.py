@@ -49,3 +49,14 @@ def test_word_count_is_partially_aggregated(spark, tables_dir):
     plan = plan_text(words.line_word_count(spark, tables_dir))
     assert "partial_count" in plan
     assert "ReadSchema: struct<line:string>" in plan
+
+
+def test_feed_lines_are_parsed_once(spark, data_root):
+    from termlens.operators.feed import quarantine
+    from termlens.plans import feed
+
+    tables = os.path.join(data_root, "sf0.01")
+    lines = feed.feed_lines(spark, tables)
+    for df in (feed.clean_reviews(lines), quarantine(lines, feed.DELIVERY_COLUMNS)):
+        plan = plan_text(df)
+        assert plan.count("VariantExpressionEvalUtils.parseJson") == 1, plan
