@@ -114,6 +114,6 @@ def arrival_order_report(top: DataFrame, formatter: Callable[[Column], Column])
                              .alias("line"))
     dictionary = top.agg(F.array_join(F.array_sort(F.collect_set("term")), " ").alias("line")).select(
         F.lit(1).alias("_part"), F.lit(None).cast("string").alias("_key"), "line")
-    lines = cat_lines.unionByName(dictionary)
+    lines = cat_lines.unionByName(dictionary.where(F.col("line") != ""))
     numbered = lines.withColumn("line_no", F.row_number().over(Window.orderBy("_part", "_key")))
     return numbered.select(F.col("line_no").cast("int").alias("line_no"), "line")
