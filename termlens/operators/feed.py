@@ -7,9 +7,10 @@ one JSON object whose ``reviewText`` is a JSON string. Invalid lines get a reaso
 missing, null or not a string).
 
 Lines are parsed once into Spark's VARIANT type (an object repeating a key counts as
-malformed), so every field's JSON type can be checked: a declared field that is missing, null or of another JSON type (a string
-where a number is expected, a fraction where an integer is expected) reads as NULL
-instead of being coerced, and the line still loads when its text is a string.
+malformed), so every field's JSON type can be checked: a declared field that is
+missing, null or of another JSON type (a string where a number is expected, a fraction
+where an integer is expected) reads as NULL instead of being coerced, and the line
+still loads when its text is a string.
 """
 
 from __future__ import annotations
