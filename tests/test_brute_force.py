@@ -96,3 +96,23 @@ def test_counts_scores_and_ranking(spark, seed):
         chi_squared(pair_statistics(df, STOPWORDS)), k).collect()}
     assert got_top == want_top
     assert not math.isnan(sum(got.values()))
+
+
+def test_many_corpora_at_once_with_partition_columns(spark):
+    """Forty random corpora scored in one job, each as its own corpus (``by`` column)."""
+    rows, expected = [], {}
+    for cid in range(40):
+        docs = corpus(1000 + cid, random.Random(cid).randint(5, 40))
+        rows += [(cid, c, t) for c, t in docs]
+        expected.update({(cid, c, t): v for (c, t), v in python_scores(docs).items()})
+    df = spark.createDataFrame(rows, "cid int, category string, text string").repartition(7)
+    stats = pair_statistics(df, STOPWORDS, by=["cid"])
+    got = {(r["cid"], r["category"], r["term"]): r["chi2"] for r in chi_squared(stats, by=["cid"]).collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[k] == expected[k] for k in got)
+    top = top_terms(chi_squared(stats, by=["cid"]), 2, by=["cid"])
+    ranked = defaultdict(list)
+    for (cid, c, t), s in expected.items():
+        ranked[(cid, c)].append((-s, t))
+    want = {(cid, c, i + 1): t for (cid, c), items in ranked.items() for i, (_, t) in enumerate(sorted(items)[:2])}
+    assert {(r["cid"], r["category"], r["rank"]): r["term"] for r in top.collect()} == want
