@@ -1,6 +1,6 @@
 """Command line: run the term-selection chain, a word count or a report check.
 
-    spark-submit --py-files termlens.zip -m termlens select-terms REVIEWS STOPWORDS [--k 75]
+    spark-submit --py-files termlens.zip termlens/__main__.py select-terms REVIEWS STOPWORDS [--k 75]
     python -m termlens word-count TEXT OUT
     python -m termlens check-report REPORT REVIEWS STOPWORDS [--k 75]
 
