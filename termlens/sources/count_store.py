@@ -59,17 +59,18 @@ class CountStore:
         row = self.spark.createDataFrame([(batch_id, version, kind, path, now, extra)], LEDGER_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.ledger_path)
 
-    def _entries(self) -> list:
+    def _entries(self, ledger: DataFrame | None = None) -> list:
         """Ledger entries from the newest snapshot on (bounded by ``compact_every``)."""
-        ledger = self.ledger()
+        ledger = self.ledger() if ledger is None else ledger
         last = ledger.where(F.col("kind") == SNAPSHOT).agg(F.max("version")).first()[0]
         live = ledger if last is None else ledger.where(
             ((F.col("kind") == SNAPSHOT) & (F.col("version") == last))
             | ((F.col("kind") == DELTA) & (F.col("version") > last)))
         return live.orderBy("version", F.col("kind").desc()).collect()
 
-    def has_batch(self, batch_id: str) -> bool:
-        return self.ledger().where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    def has_batch(self, batch_id: str, ledger: DataFrame | None = None) -> bool:
+        ledger = self.ledger() if ledger is None else ledger
+        return ledger.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def version(self) -> int | None:
         """The version of the newest merged batch (None before the first merge)."""
@@ -104,9 +105,10 @@ class CountStore:
         the batch is recorded; the text it returns (for example the folders of outputs
         derived from the new table) is kept in the ledger. Returns True when merged now.
         """
-        if self.has_batch(batch_id):
+        ledger = self.ledger()
+        if self.has_batch(batch_id, ledger):
             return False
-        entries = self._entries()
+        entries = self._entries(ledger)
         version = 0 if not entries else max(e["version"] for e in entries) + 1
         summed = delta.groupBy(*self.keys).agg(F.sum(self.value).cast("bigint").alias(self.value))
         delta_path = f"{self.path}/delta-{version:08d}-{uuid.uuid4().hex[:8]}"
@@ -115,12 +117,12 @@ class CountStore:
         extra = after(self._read_entries(live), version) if after else None
         self._record(batch_id, version, DELTA, delta_path, extra)
         if sum(e["kind"] == DELTA for e in live) >= self.compact_every:
-            self.compact()
+            self.compact(live)
         return True
 
-    def compact(self) -> None:
+    def compact(self, entries: list | None = None) -> None:
         """Write the current table whole as a snapshot, so reads need no deltas."""
-        entries = self._entries()
+        entries = self._entries() if entries is None else entries
         if not entries or (len(entries) == 1 and entries[0]["kind"] == SNAPSHOT):
             return
         version = max(e["version"] for e in entries)
