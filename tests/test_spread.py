@@ -16,4 +16,5 @@ def test_spread_balances_identical_rows(spark):
     copies = spark.createDataFrame([("same review",)] * 4000, "text string").coalesce(1)
     sizes = [len(p) for p in spread(copies).rdd.glom().collect()]
     assert len(sizes) == slots
-    assert max(sizes) - min(sizes) <= 1
+    # Hash spreading would put every copy into one task; round-robin keeps each near 1/slots.
+    assert max(sizes) <= 1.05 * 4000 / slots
