@@ -51,6 +51,21 @@ def stopword_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stopwords_table(spark, tables_dir)
 
 
+# DuckDB SQL stating what review_term_sets returns (used by the test suite).
+REVIEW_TERM_SETS_SQL = """
+WITH stop AS (
+    SELECT list(DISTINCT regexp_replace(line, '^\\s+|\\s+$', '', 'g')) AS terms
+    FROM stopword_lines
+    WHERE regexp_replace(line, '^\\s+|\\s+$', '', 'g') <> ''
+)
+SELECT reviewerID, asin, unixReviewTime, category,
+       list_sort(list_distinct(list_filter(
+           list_transform(regexp_split_to_array(coalesce(reviewText, ''), '[^a-zA-Z<>^|]+'), lambda x: lower(x)),
+           lambda x: length(x) >= 2 AND NOT list_contains(stop.terms, x)))) AS terms
+FROM reviews CROSS JOIN stop
+"""
+
+
 def review_term_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each review row with the distinct terms of its text in code-point order."""
     reviews = spread(reviews_table(spark, tables_dir).select(

@@ -33,3 +33,13 @@ def test_job_matches_sql(spark, data_root, scale, name):
     actual = as_rows(result.toPandas(), columns)
     expected = as_rows(duckdb_rows(reference_sql.load(name), tables_dir, TABLES), columns)
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_review_term_sets_match_sql(spark, data_root, scale):
+    tables_dir = os.path.join(data_root, scale)
+    result = reviews.review_term_sets(spark, tables_dir)
+    columns = result.columns
+    actual = as_rows(result.toPandas(), columns)
+    expected = as_rows(duckdb_rows(reviews.REVIEW_TERM_SETS_SQL, tables_dir, TABLES), columns)
+    assert_same_rows(actual, expected)
