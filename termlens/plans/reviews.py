@@ -103,6 +103,14 @@ def review_count_table(spark: SparkSession, tables_dir: str, work_dir: str | Non
                        partition_by=["kind"])
 
 
+# DuckDB SQL stating what review_corpus_totals returns (used by the test suite).
+REVIEW_CORPUS_TOTALS_SQL = """
+SELECT (SELECT count(*) FROM reviews)::BIGINT AS n_docs,
+       map_from_entries(list((category, docs) ORDER BY category)) AS category_docs
+FROM (SELECT category, count(*)::BIGINT AS docs FROM reviews WHERE category IS NOT NULL GROUP BY category)
+"""
+
+
 def review_corpus_totals(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """N and the map of Nc per non-NULL category; exported as one JSON object.
 

@@ -43,3 +43,19 @@ def test_review_term_sets_match_sql(spark, data_root, scale):
     actual = as_rows(result.toPandas(), columns)
     expected = as_rows(duckdb_rows(reviews.REVIEW_TERM_SETS_SQL, tables_dir, TABLES), columns)
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name, sql", [("review_corpus_totals", reviews.REVIEW_CORPUS_TOTALS_SQL),
+                                       ("count_line_side_data", stages.COUNT_LINE_SIDE_DATA_SQL)])
+def test_totals_maps_match_sql(spark, data_root, scale, name, sql):
+    import duckdb
+
+    tables_dir = os.path.join(data_root, scale)
+    row = job(name)(spark, tables_dir).first()
+    con = duckdb.connect()
+    for table in TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, table)}.parquet')")
+    n_docs, category_docs = con.execute(sql).fetchone()
+    assert row["n_docs"] == n_docs
+    assert dict(row["category_docs"]) == dict(category_docs)
