@@ -166,6 +166,15 @@ def _top(spark: SparkSession, tables_dir: str, category_col: str = "category",
     return top_terms(chi_squared(stats, positive_only))
 
 
+def ranked_lists_sql(ranking_sql: str) -> str:
+    """DuckDB SQL of the ranked lists over a ranking query (used by the test suite)."""
+    return f"""
+SELECT category, list({{'rank': rank, 'term': term, 'chi2': chi2}} ORDER BY rank) AS terms
+FROM ({ranking_sql}) ranking
+GROUP BY category
+"""
+
+
 def review_ranked_term_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One array of up to k (rank, term, chi2) entries per category, in rank order."""
     return ranked_term_lists(_top(spark, tables_dir))

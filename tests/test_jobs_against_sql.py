@@ -59,3 +59,18 @@ def test_totals_maps_match_sql(spark, data_root, scale, name, sql):
     n_docs, category_docs = con.execute(sql).fetchone()
     assert row["n_docs"] == n_docs
     assert dict(row["category_docs"]) == dict(category_docs)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ranked_lists_match_sql(spark, data_root, scale):
+    import duckdb
+
+    tables_dir = os.path.join(data_root, scale)
+    got = {r["category"]: [(e["rank"], e["term"], e["chi2"]) for e in r["terms"]]
+           for r in reviews.review_ranked_term_lists(spark, tables_dir).collect()}
+    con = duckdb.connect()
+    for table in TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, table)}.parquet')")
+    sql = reviews.ranked_lists_sql(reference_sql.load("review_term_selection"))
+    want = {c: [(e["rank"], e["term"], e["chi2"]) for e in terms] for c, terms in con.execute(sql).fetchall()}
+    assert got == want
