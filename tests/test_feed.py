@@ -107,3 +107,22 @@ def test_upsert_equals_counting_the_union(spark, tables_dir):
     rows = sorted(map(tuple, merged.collect()), key=str)
     assert rows == sorted(map(tuple, union.collect()), key=str)
     assert sorted(map(tuple, again.collect()), key=str) == rows
+
+
+def test_strict_read_of_valid_files(spark, tables_dir):
+    import tempfile
+
+    from termlens.sources.reviews import read_reviews
+
+    lines = pd.read_parquet(os.path.join(tables_dir, "review_lines.parquet"))
+    valid = [ln for ln in lines.sort_values("line_id")["line"] if python_classify(ln)[0] in (None, "blank")]
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "reviews.jsonl")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join(valid) + "\n")
+    expected = []
+    for ln in valid:
+        reason, obj = python_classify(ln)
+        if reason is None:
+            expected.append((typed(obj, "category", "string"), obj["reviewText"]))
+    got = [(r["category"], r["text"]) for r in read_reviews(spark, path).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
