@@ -1,20 +1,23 @@
-"""Token ids and token counts of whole texts, with repeated words encoded once.
+"""Token ids and token counts of whole texts.
 
-A text is cut where no token can reach across: before a space that stands between two
-other characters. The parts are then encoded separately, and a bounded memo keeps the
-result of each distinct part, since most words of a corpus repeat. The outcome equals
-encoding the whole text; a tokenizer that has pieces reaching across such a place is not
-cut at all.
+Repeated words are counted once: a text is cut where no token can reach across, before a
+space that stands between two other characters. The parts are then encoded separately, and
+a bounded memo keeps the result of each distinct part. The outcome equals encoding the
+whole text; a tokenizer that has pieces reaching across such a place is not cut at all.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
 from collections.abc import Iterable
 
 import numpy as np
+import tiktoken
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 MEMO_ENTRIES = 200_000
 
@@ -36,45 +39,54 @@ class _Memo(dict):
             self.clear()
 
 
-class ByteLevelTokenizer:
-    """A ``tokenizers`` file (``.json``) with byte-level pieces; special strings in a text count as such."""
+#: How byte-level tokenizers split a text before merging bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-    #: White space on both sides of a space: the runs that one token may cover.
-    _RUN = re.compile(r"\s \s")
-    _BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        byte_level = "ByteLevel(add_prefix_space=False" in str(self._tokenizer.pre_tokenizer)
-        self._cuts = byte_level and self._tokenizer.normalizer is None and not any(" " in s for s in special)
-        self._memo = _Memo(self._encode)
+def _byte_names() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary.
 
-    def _encode(self, parts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch(parts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    Visible characters of Latin-1 stand for themselves, and the other bytes, in order, are
+    named by the characters from 256 on.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
 
-    def _parts(self, text: str) -> list[str]:
-        if not self._cuts:
-            return [text]
-        first, *rest = self._BOUNDARY.split(text) if self._RUN.search(text) else text.split(" ")
-        return [first, *(" " + part for part in rest)]
+
+class ByteLevelTokenizer:
+    """A ``tokenizers`` file (``.json``) with byte-level pieces; special strings in a text count as such.
+
+    ``tiktoken`` reads such a vocabulary too, and merges several times faster. It takes over
+    where the ids follow the order of the merges, which makes both give the same ids.
+    """
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            config = json.load(file)
+        special = {token["content"]: token["id"] for token in config["added_tokens"]}
+        model, split = config["model"], config["pre_tokenizer"] or {}
+        byte_level = split.get("type") == "ByteLevel" and not split["add_prefix_space"] and split.get("use_regex", True)
+        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model.get("merges", [])]
+        ids = [model["vocab"].get("".join(merge), -1) for merge in merges]
+        if byte_level and config["normalizer"] is None and ids == sorted(ids) and -1 not in ids[:1]:
+            names = _byte_names()
+            ranks = {bytes(map(names.__getitem__, piece)): i for piece, i in model["vocab"].items() if piece not in special}
+            encoding = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+            self._ids = lambda text: encoding.encode(text, allowed_special="all")
+        else:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
+            tokenizer = Tokenizer.from_file(path)
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            self._ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
     def ids(self, text: str) -> bytes:
         """The token ids as little-endian unsigned 32-bit integers."""
-        parts = self._parts(text)
-        self._memo.learn(parts)
-        found = b"".join(map(self._memo.__getitem__, parts))
-        self._memo.trim()
-        return found
+        return np.array(self._ids(text), "<u4").tobytes()
 
     def count(self, text: str) -> int:
-        return len(self.ids(text)) // 4
+        return len(self._ids(text))
 
 
 class PieceTokenizer:
@@ -83,8 +95,6 @@ class PieceTokenizer:
     _BOUNDARY = re.compile("(?<=[^ ▁]) (?=[^ ▁])")
 
     def __init__(self, path: str):
-        from sentencepiece import SentencePieceProcessor
-
         self._model = SentencePieceProcessor(model_file=path)
         pieces = (self._model.id_to_piece(i) for i in range(self._model.vocab_size()))
         across = any(re.search("[^▁]▁", piece) for piece in pieces)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from termlens.llm.token_counts import document_token_counts
 from termlens.llm.tokenizing import load_tokenizer
@@ -16,6 +17,7 @@ pytestmark = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR is not set")
 
 # Made up to hold every kind of place where a text could be cut wrongly.
 SNIPPETS = ["a", " ", "  ", "\n", "\t", "▁", "it's", "<|endoftext|>", "</s>", "é", "́", "12", ",", " ", "\x1c", "　", "word"]
+WHOLE = Tokenizer.from_file(BYTES) if FOLDER else None
 texts = st.lists(st.sampled_from(SNIPPETS), max_size=14).map("".join)
 
 
@@ -23,8 +25,9 @@ texts = st.lists(st.sampled_from(SNIPPETS), max_size=14).map("".join)
 @given(texts)
 def test_parts_encode_like_the_whole_text(text):
     pieces, byte_level = load_tokenizer(PIECES), load_tokenizer(BYTES)
+    assert byte_level.count(text) == len(byte_level.ids(text)) // 4
     assert pieces.count(text) == len(pieces._model.encode(text))
-    whole = byte_level._tokenizer.encode(text, add_special_tokens=False).ids
+    whole = WHOLE.encode(text, add_special_tokens=False).ids
     assert np.frombuffer(byte_level.ids(text), "<u4").tolist() == whole
 
 
