@@ -177,13 +177,14 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return placed.select(*kept, "at.sequence_id", "at.offset")
 
 
-def packed_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens; ids are given by their checksum."""
-    return _packed_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+def packed_documents(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:
+    """The pieces of ``docs`` (``doc_id, text``) and their places, with a checksum (``ids_crc32``) for their ids."""
+    pieces = token_pieces(docs, tokenizer_file, capacity)
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack_pieces(pieces, capacity)
 
 
-def _packed_documents(docs: DataFrame) -> DataFrame:
-    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = token_pieces(docs, tokenizer_file, 2048)
-    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack_pieces(pieces, 2048)
+def packed_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return packed_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2048)
