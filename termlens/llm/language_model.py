@@ -154,9 +154,14 @@ def train_language_model(grams: DataFrame, least_share: float) -> PartialMatchin
     )))
     kept = grams.select(lengths.alias("of"), "n").groupBy("of.k", "of.gram").agg(F.sum("n").alias("n"))
     # At most 1 / least_share grams of each length can pass.
-    kept = kept.where(F.col("n") >= least_share * total).toPandas().sort_values(["k", "gram"])
-    levels = [kept[kept["k"] == k] for k in range(ORDER + 1)]
-    return PartialMatchingModel([(level["gram"].to_numpy(np.int64), level["n"].to_numpy(np.int64)) for level in levels if len(level)])
+    found = kept.where(F.col("n") >= least_share * total).toArrow()
+    length, gram, n = (found[name].to_numpy() for name in ("k", "gram", "n"))
+    levels = []
+    for k in range(ORDER + 1 if len(n) else 0):
+        at = np.flatnonzero(length == k)
+        at = at[np.argsort(gram[at])]
+        levels.append((gram[at], n[at]))
+    return PartialMatchingModel(levels)
 
 
 def scored_documents(docs: DataFrame, train: Column, least_share: float = 2e-7, block_rows: int = 2000) -> DataFrame:

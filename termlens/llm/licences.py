@@ -37,7 +37,7 @@ SENTENCES = [
     ("cc-by", r"(this work is )?licensed under (a )?(cc by|creative commons attribution)( international)?( 4\.0)?( international)?( licen[cs]e)?"),
     ("cc-by-sa", r"(this work is )?licensed under (a )?(cc by-sa|creative commons attribution-sharealike)( 4\.0)?( international)?( licen[cs]e)?"),
     ("cc-by-nc", r"(this work is )?licensed under (a )?(cc by-nc|creative commons attribution-noncommercial)( 4\.0)?( international)?( licen[cs]e)?"),
-    ("spdx", r"spdx-licen[cs]e-identifier .*"),
+    ("spdx", r"spdx-licen[cs]e-identifier \S+( (with|or|and) \S+)*"),
 ]
 #: Licence and the identifiers that must follow each other, longest rules first.
 RULES = [
