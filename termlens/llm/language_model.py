@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from termlens.llm.storage import stored
 
-ORDER = 6
+ORDER = 5
 #: What each byte seen in a context gives up of its count for bytes not seen there.
 DISCOUNT = 0.5
 END = 10  # a line feed, which no word holds
@@ -164,7 +164,7 @@ def train_language_model(grams: DataFrame, least_share: float) -> PartialMatchin
     return PartialMatchingModel(levels)
 
 
-def scored_documents(docs: DataFrame, train: Column, least_share: float = 2e-7, block_rows: int = 2000) -> DataFrame:
+def scored_documents(docs: DataFrame, train: Column, least_share: float = 2e-7, block_rows: int = 6000) -> DataFrame:
     """``doc_id``, ``train`` and the scores of each row of ``docs`` (``doc_id, text``), learned where ``train`` holds.
 
     ``n_tokens`` counts the words and the end, ``n_known`` those that the training texts
@@ -178,13 +178,13 @@ def scored_documents(docs: DataFrame, train: Column, least_share: float = 2e-7,
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train"), block.alias("block"))
     rows = stored(rows, "texts-in-blocks")
     counts = stored(rows.select("text", "train", "block").mapInPandas(_counted, "block long, key long, n long"), "text-counts")
-    grams = counts.where("block = -1").groupBy("key").agg(F.sum("n").alias("n"))
+    grams = stored(counts.where("block = -1").groupBy("key").agg(F.sum("n").alias("n")), "gram-counts")
     model = rows.sparkSession.sparkContext.broadcast(train_language_model(grams, least_share))
-    words = stored(counts.where("block != -1").groupBy("key").agg(F.sum("n").alias("count")).where("count > 0"), "word-counts")
+    words = stored(counts.where("block != -1 and n > 0").groupBy("key").agg(F.sum("n").alias("count")), "word-counts")
     ends = rows.where("train").count()
     distinct, n_words = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     total, vocabulary = n_words + ends, distinct + (ends > 0)
-    known = counts.where("block != -1").select("block", "key").distinct().join(words, "key")
+    known = counts.where("block != -1").select("block", "key").join(words, "key")
     unit = total + 0.1 * (vocabulary + 1)
 
     def score(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:

@@ -22,5 +22,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     computed twice. Each call writes a folder of its own.
     """
     path = f"{shared_folder(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
