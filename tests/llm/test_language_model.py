@@ -75,4 +75,4 @@ def test_scores_of_documents(spark):
 def test_model_beats_word_frequencies_on_held_out_texts(spark, data_root):
     rows = corpus_scores(spark, f"{data_root}/sf0.1").collect()
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 10 == 0) for r in rows)
-    assert sum(r.score for r in rows if r.held_out) > 0.95 * sum(r.base_score for r in rows if r.held_out)
+    assert sum(r.score for r in rows if r.held_out) > sum(r.base_score for r in rows if r.held_out)
