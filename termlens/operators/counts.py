@@ -64,15 +64,14 @@ def pair_table(docs: DataFrame, stopwords: Stopwords = None, text_col: str = "te
     """
     stop = prepare_stopwords(stopwords)
     marker = F.array(F.lit(None).cast("string"))
+    rows = docs.select(
+        F.col(category_col),
+        F.explode(F.concat(F.array_distinct(normalize_terms(text_col, min_length)), marker)).alias("term"))
     if isinstance(stop, DataFrame):
-        terms = document_terms(docs, stop, text_col, keep=[category_col], min_length=min_length)
-        markers = docs.select(F.col(category_col), F.lit(None).cast("string").alias("term"))
-        rows = terms.unionByName(markers)
+        # A NULL term equals no stopword, so the markers stay.
+        rows = rows.join(stop, "term", "left_anti")
     else:
-        exploded = docs.select(
-            F.col(category_col),
-            F.explode(F.concat(F.array_distinct(normalize_terms(text_col, min_length)), marker)).alias("term"))
-        rows = exploded.where(F.col("term").isNull() | _keep_term(F.col("term"), stop))
+        rows = rows.where(F.col("term").isNull() | _keep_term(F.col("term"), stop))
     return (rows.groupBy(F.col(category_col).alias("category"), "term")
             .agg(F.count(F.lit(1)).alias("docs")))
 

@@ -37,6 +37,7 @@ REVIEW_DDL = ", ".join(f"`{name}` {dtype}" for name, dtype in REVIEW_FIELDS)
 
 MALFORMED = "malformed"
 NO_TEXT = "no_text"
+LINE_END = "end of line"
 
 # VARIANT type names that a JSON number / JSON integer may parse into.
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
@@ -68,10 +69,10 @@ def typed_field(v: Column, field: str, dtype: str) -> Column:
 def classify_lines(lines: DataFrame, line_col: str = "line", text_field: str = "reviewText") -> DataFrame:
     """Add ``_json`` (VARIANT or NULL), ``blank`` and ``reason`` (NULL when valid)."""
     body = strip_whitespace(F.col(line_col))
-    # The parser stops after the first complete value, so the body is parsed inside
-    # brackets: text after the object (another object, a stray brace) then breaks the
-    # array or shows up as a second element.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    # The parser stops after the first complete value, so the body is parsed as the first
+    # item of an array whose second marks the end of the line. Text after the object breaks
+    # the array, closes it before the mark or pushes the mark further back.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{LINE_END}"]')))
     # Each line is parsed exactly once. A filter on a column of a plain projection is
     # pushed below it with the column's expression inlined, which would parse the line
     # again for every filter; a generator's output is computed once and filters on it
@@ -81,7 +82,7 @@ def classify_lines(lines: DataFrame, line_col: str = "line", text_field: str = "
         (body == F.lit("")).alias("blank"),
         (body.startswith("{") & body.endswith("}")).alias("_braced"))))
     once = lines.select("*", parsed_once)
-    single = F.variant_get(F.col("_wrapped"), "$[1]", "variant").isNull()
+    single = F.try_variant_get(F.col("_wrapped"), "$[1]", "string") == F.lit(LINE_END)
     obj = F.when(F.col("_braced") & single, F.variant_get(F.col("_wrapped"), "$[0]", "variant"))
     with_json = once.withColumn("_json", obj).drop("_wrapped", "_braced")
     reason = (F.when(F.col("blank"), F.lit(None).cast("string"))

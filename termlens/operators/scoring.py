@@ -109,8 +109,9 @@ def chi_squared(stats: DataFrame, positive_only: bool = False, extra: list[Colum
     """
     if positive_only:
         stats = stats.where(positive_association())
-    scored = stats.select(*by, "category", "term", chi_squared_expr().alias("chi2"), *extra)
-    return scored.where(F.col("chi2").isNotNull())
+    # The denominator is zero where every document has the term or is in the category.
+    stats = stats.where((F.col("term_docs") != F.col("n_docs")) & (F.col("category_docs") != F.col("n_docs")))
+    return stats.select(*by, "category", "term", chi_squared_expr().alias("chi2"), *extra)
 
 
 def term_shares(stats: DataFrame) -> DataFrame:

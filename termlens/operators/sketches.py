@@ -114,31 +114,17 @@ def distinct_count(values: DataFrame, col: str, lg_config_k: int = 16) -> DataFr
 
 
 def count_min_frequencies(doc_terms: DataFrame, n_docs: int, eps: float = 0.001,
-                          delta: float = 0.001, base_width: int = 1 << 22,
+                          delta: float = 0.001,
                           seed: int = 42) -> DataFrame:
     """``term, term_docs`` for every distinct term, estimated with a count-min sketch.
 
-    ``doc_terms`` has one row per (document, term); ``n_docs`` is the document count N. The sketch is built at ``base_width`` cells per row from one pass,
-    then folded (cells j and j + w/2 summed) down to the width e*M/(eps*N) that the
-    measured sketch mass M needs, never wider than it was built. Depth is
-    ceil(ln(1/delta)).
+    ``doc_terms`` has one row per (document, term); ``n_docs`` is the document count N. A first pass measures the sketch mass M (the number of rows), and the
+    sketch gets the width e*M/(eps*N) that its error bound needs. Depth is ceil(ln(1/delta)).
     """
     depth = max(1, math.ceil(math.log(1.0 / delta)))
+    width = 1 << math.ceil(math.log2(max(1.0, math.e * doc_terms.count() / (eps * max(n_docs, 1)))))
     rows = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row")
-    cells = doc_terms.select("term", rows)
-    cell = F.pmod(F.xxhash64(F.col("term"), F.col("row"), F.lit(seed)), F.lit(base_width))
-    sketch = cells.groupBy("row", cell.alias("cell")).agg(F.count(F.lit(1)).alias("cnt"))
-    sketch = sketch.checkpoint()
-    # Mass of one sketch row = number of (document, term) rows; one scalar to the driver.
-    mass = sketch.where(F.col("row") == 0).agg(F.sum("cnt")).first()[0] or 0
-    needed = math.e * mass / (eps * max(n_docs, 1))
-    width = min(base_width, 1 << max(0, math.ceil(math.log2(max(needed, 1.0)))))
-    folded = sketch.groupBy("row", F.pmod(F.col("cell"), F.lit(width)).alias("cell")).agg(
-        F.sum("cnt").alias("cnt"))
-    terms = doc_terms.select("term").distinct()
-    probes = terms.select("term", rows).select(
-        "term", "row", F.pmod(F.pmod(F.xxhash64(F.col("term"), F.col("row"), F.lit(seed)), F.lit(base_width)),
-                              F.lit(width)).alias("cell"))
-    # The folded sketch has at most depth * width rows, a bound set by the parameters.
-    estimates = probes.join(folded, ["row", "cell"])
-    return estimates.groupBy("term").agg(F.min("cnt").cast("bigint").alias("term_docs"))
+    cell = F.pmod(F.xxhash64("term", "row", F.lit(seed)), F.lit(width)).alias("cell")
+    sketch = doc_terms.select("term", rows).groupBy("row", cell).agg(F.count(F.lit(1)).alias("cnt"))
+    probes = doc_terms.select("term").distinct().select("term", rows).select("term", "row", cell)
+    return probes.join(sketch, ["row", "cell"]).groupBy("term").agg(F.min("cnt").cast("bigint").alias("term_docs"))

@@ -11,8 +11,8 @@ from termlens.functions.text import normalize_terms, raw_pieces
 
 # Stopword lists up to this many distinct entries are inlined into the plan as a
 # hash-set predicate (Catalyst's InSet), which filters tokens inside whole-stage
-# codegen. A longer list stays a DataFrame and is removed with an anti-join, where the
-# planner broadcasts it only if its measured size allows, and shuffles otherwise.
+# codegen. A longer list stays a DataFrame and is removed with an anti-join. Either way the
+# corpus is scanned once.
 MAX_INLINE_STOPWORDS = 50_000
 
 Stopwords = DataFrame | Iterable[str] | None

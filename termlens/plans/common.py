@@ -10,12 +10,14 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it arrives in fewer partitions.
+    """Spread a scan over all task slots, if the session sets ``termlens.spreadInput`` to true.
 
-    A small Parquet file in one row group is read by one task, which would then
-    tokenize the whole corpus alone. A large input already has at least as many splits
-    as slots, and is returned unchanged, so no shuffle is added at scale.
+    A small Parquet file in one row group is read by one task, which would then tokenize
+    the whole corpus alone. Larger inputs have enough splits, and reshuffling their text
+    would cost more than it gains, so this is off unless asked for.
     """
+    if df.sparkSession.conf.get("termlens.spreadInput", "false") != "true":
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)

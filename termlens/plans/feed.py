@@ -56,35 +56,34 @@ def review_feed_load(spark: SparkSession, tables_dir: str, work_dir: str | None
     return stage_table(clean_reviews(lines), f"{run}/reviews")
 
 
-def _store_path(spark: SparkSession, tables_dir: str, work_dir: str | None) -> str:
-    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_root(spark, work_dir)}/termlens/review_count_store/{key}"
-
-
-def _batch_id(lines: DataFrame) -> str:
-    """A deterministic id of a feed batch: its size and a hash of its line ids."""
-    row = lines.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("line_id")).alias("h")).first()
-    return f"feed:{row['n']}:{row['h']}"
+def _fingerprint(df: DataFrame) -> str:
+    """Changes with the rows of ``df``, not with their order."""
+    row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
 
 
 def count_table_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the counts of newly landed reviews into the stored review count table.
 
-    The stored table starts as the count table of the ``reviews`` corpus; the feed batch
-    is the clean reviews of the landing feed, counted the same way. Each batch is merged
-    once: a rerun finds it in the store's ledger and leaves the table unchanged.
+    The stored table starts as the count table of the ``reviews`` corpus; another corpus or
+    stopword list starts another table. Each run then merges the clean reviews of the feed
+    whose (file, line number) no earlier run has merged. The keys of a batch are recorded in
+    the same ledger entry as its counts, so a line counts once, however the feed grows.
     """
-    store = count_table_store(spark, _store_path(spark, tables_dir, work_dir))
-    stop = stopwords_table(spark, tables_dir)
+    docs, stop = corpus(spark, tables_dir), stopwords_table(spark, tables_dir)
+    key = hashlib.sha1(f"{_fingerprint(docs)} {_fingerprint(stop)}".encode()).hexdigest()[:16]
+    store = count_table_store(spark, f"{work_root(spark, work_dir)}/termlens/review_count_store/{key}")
     if not store.has_batch("corpus:reviews"):
-        store.merge(count_table(corpus(spark, tables_dir), stop), "corpus:reviews")
-    lines = feed_lines(spark, tables_dir)
-    batch_id = _batch_id(lines)
-    if not store.has_batch(batch_id):
-        run = new_run_dir(spark, "count_table_upsert", work_dir)
-        loaded = stage_table(clean_reviews(lines), f"{run}/reviews")
-        docs = loaded.select("category", F.col("reviewText").alias("text"))
-        store.merge(count_table(docs, stop), batch_id)
+        store.merge(count_table(docs, stop), "corpus:reviews")
+    run = new_run_dir(spark, "count_table_upsert", work_dir)
+    landed = clean_reviews(feed_lines(spark, tables_dir))
+    merged = [row["extra"] for row in store.extras().where("extra IS NOT NULL").collect()]
+    if merged:
+        landed = landed.join(spark.read.parquet(*merged), LINE_KEY, "left_anti")
+    landed = stage_table(landed.select(*LINE_KEY, "category", F.col("reviewText").alias("text")), f"{run}/reviews")
+    if not landed.isEmpty():
+        stage_table(landed.select(*LINE_KEY), f"{run}/merged-lines")
+        store.merge(count_table(landed, stop), f"feed:{run}", after=lambda table, version: f"{run}/merged-lines")
     return store.read()
 
 

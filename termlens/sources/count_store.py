@@ -50,7 +50,9 @@ class CountStore:
     def ledger(self) -> DataFrame:
         try:
             return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
     def _record(self, batch_id: str | None, version: int, kind: str, path: str,

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from termlens.operators.counts import count_table
+from termlens.operators.feed import classify_lines
 from termlens.plans import feed
 
 
@@ -126,3 +127,11 @@ def test_strict_read_of_valid_files(spark, tables_dir):
             expected.append((typed(obj, "category", "string"), obj["reviewText"]))
     got = [(r["category"], r["text"]) for r in read_reviews(spark, path).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_text_after_the_object_is_malformed(spark):
+    # Made up for the test.
+    bodies = ['{"reviewText":"x"} ] junk }', '{"reviewText":"x"}] , {"a":1}', '{"reviewText":"x"} {}', '{"reviewText":"x"}, "b":{}']
+    lines = spark.createDataFrame([(b,) for b in [*bodies, '{"reviewText":"x]}"}']], "line string")
+    reasons = {r["line"]: r["reason"] for r in classify_lines(lines).collect()}
+    assert [reasons.pop(b) for b in bodies] == ["malformed"] * 4 and list(reasons.values()) == [None]

@@ -2,9 +2,24 @@
 
 from __future__ import annotations
 
+import pytest
+
 from termlens.plans.common import spread
 
 
+@pytest.fixture(autouse=True)
+def asked_for(spark):
+    spark.conf.set("termlens.spreadInput", "true")
+    yield
+    spark.conf.unset("termlens.spreadInput")
+
+
+def test_spread_is_off_unless_asked_for(spark):
+    spark.conf.unset("termlens.spreadInput")
+    df = spark.range(10).coalesce(1)
+    assert spread(df) is df
+
+
 def test_spread_leaves_parallel_input_alone(spark):
     slots = spark.sparkContext.defaultParallelism
     df = spark.range(1000).repartition(slots * 2)
