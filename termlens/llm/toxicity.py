@@ -220,10 +220,18 @@ def _held_out(parts: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 0, F.lit(False))
 
 
-def learned_from(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A model from the labelled ``docs``, but for a fifth that is held out by ``doc_id``."""
-    labels = labels.select("doc_id", "toxic").where("toxic is not null").dropDuplicates(["doc_id"])
-    return learn_toxicity(docs.where(~_held_out(5)).select("doc_id", "text").join(labels, "doc_id"))
+def learned_from(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> ToxicityModel:
+    """A model from the labelled ``docs``, but for a fifth that is held out by ``doc_id``.
+
+    About ``sample`` labelled ids are drawn first, as many of either label where there are
+    enough, so only their texts are read into the fit.
+    """
+    labels = labels.where(~_held_out(5)).where("toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    sizes = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, sample / 2 / max(1, sizes.get(1, 0))).otherwise(sample / 2 / max(1, sizes.get(0, 0)))
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) < share)
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return learn_toxicity(stored(texts.select("text", "toxic"), "drawn-texts"), sample)
 
 
 def civil_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
