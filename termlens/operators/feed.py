@@ -116,6 +116,11 @@ def quarantine(lines: DataFrame, keep: list[str], line_col: str = "line") -> Dat
     return c.where(~F.col("blank") & F.col("reason").isNotNull()).select(*keep, line_col, "reason")
 
 
+def loadable(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``lines`` without those that ``quarantine`` lists; blank ones and repeated deliveries stay."""
+    return classify_lines(lines, line_col).where(F.col("reason").isNull()).select(*lines.columns)
+
+
 def load_reviews(lines: DataFrame, fields: list[str], line_key: list[str],
                  order: list[str], keep: list[str], line_col: str = "line") -> DataFrame:
     """Valid lines, one per ``line_key`` (the first by ``order``), with typed review fields.

@@ -19,8 +19,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from termlens.functions.stats import chi_squared_expr, contingency_exprs, positive_association
 from termlens.operators.counts import KIND_PAIR, KIND_TERM, category_totals
@@ -114,6 +116,22 @@ def chi_squared(stats: DataFrame, positive_only: bool = False, extra: list[Colum
     return stats.select(*by, "category", "term", chi_squared_expr().alias("chi2"), *extra)
 
 
+@F.pandas_udf(DoubleType())
+def _rounded_once(a: pd.Series, nt: pd.Series, nc: pd.Series, n: pd.Series) -> pd.Series:
+    counts = zip(*(column.tolist() for column in (a, nt, nc, n)), strict=True)
+    return pd.Series([n * (a * n - nt * nc) ** 2 / (nt * (n - nt) * nc * (n - nc)) for a, nt, nc, n in counts], dtype="float64")
+
+
+def exact_chi_squared(stats: DataFrame) -> DataFrame:
+    """``category, term, chi2`` like ``chi_squared``, each score the exact fraction rounded once.
+
+    ``chi_squared`` rounds at several steps, so its last digit can differ. Dividing integers
+    of any size takes Python; it runs on the counted pairs, not on the documents.
+    """
+    stats = stats.where((F.col("term_docs") != F.col("n_docs")) & (F.col("category_docs") != F.col("n_docs")))
+    return stats.select("category", "term", _rounded_once("pair_docs", "term_docs", "category_docs", "n_docs").alias("chi2"))
+
+
 def term_shares(stats: DataFrame) -> DataFrame:
     """Per pair: the share of the category's documents holding the term, the share of
     the other documents holding it, and their ratio (``lift``; NULL when no other

@@ -1,11 +1,7 @@
-"""Bounded-memory estimates: frequent words, vocabulary size, term document frequency.
+"""Bounded-memory counts: frequent words, vocabulary size, term document frequency.
 
-* ``frequent_words`` - Misra-Gries summaries. Each task keeps at most k counters over
-  its words (pandas counts per Arrow batch, reduced after each batch), then summaries
-  are merged in a tree of bounded fan-in; every merge adds counters and subtracts the
-  (k+1)-th largest count. The summed decrements never exceed M/(k+1) for M words, so
-  each estimate lies in [f - M/(k+1), f]. No task ever holds more than
-  ``fan_in * k`` counters, however large the corpus or the vocabulary.
+* ``frequent_words`` - a frequent-items sketch (Spark's ``approx_top_k``) names the
+  candidates in one pass, and a second pass counts those alone.
 * ``distinct_count`` - HyperLogLog sketches (Spark's ``hll_sketch_agg``), one per task,
   merged; no shuffle of the terms themselves.
 * ``count_min_frequencies`` - a count-min sketch built as a Spark aggregate over
@@ -18,88 +14,22 @@ from __future__ import annotations
 
 import math
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The per-task summaries run in Python workers. Pickling this module's functions by
-# value lets executors run them with only pandas and numpy installed, whether or not
-# the package itself was shipped to them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SUMMARY_SCHEMA = "grp long, word string, cnt long, mass long"
-
-
-def _reduce(counts: pd.Series, k: int) -> tuple[pd.Series, int]:
-    """Keep at most k counters: subtract the (k+1)-th largest count, drop non-positive."""
-    if len(counts) <= k:
-        return counts, 0
-    cut = int(np.partition(counts.to_numpy(), len(counts) - k - 1)[len(counts) - k - 1])
-    reduced = counts - cut
-    return reduced[reduced > 0], cut
-
-
-def _summarize_partition(k: int):
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        mass = 0
-        pid = None
-        for batch in batches:
-            if batch.empty:
-                continue
-            pid = int(batch["grp"].iloc[0])
-            mass += len(batch)
-            batch_counts = batch["word"].value_counts()
-            counts = counts.add(batch_counts, fill_value=0).astype("int64")
-            counts, _ = _reduce(counts, k)
-        if pid is None:
-            return
-        rows = pd.DataFrame({"grp": pid, "word": counts.index.astype(object), "cnt": counts.to_numpy(),
-                             "mass": 0})
-        yield pd.concat([rows, pd.DataFrame({"grp": [pid], "word": [None], "cnt": [0], "mass": [mass]})])
-    return summarize
-
-
-def _merge_group(k: int, keep_fraction: float | None = None):
-    """Merge the summaries of one group; the last merge also applies the support cut."""
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        grp = int(pdf["grp"].iloc[0])
-        mass = int(pdf["mass"].sum())
-        words = pdf[pdf["word"].notna()]
-        counts = words.groupby("word", sort=False, dropna=False)["cnt"].sum()
-        counts, _ = _reduce(counts, k)
-        if keep_fraction is not None:
-            counts = counts[counts >= keep_fraction * mass]
-        rows = pd.DataFrame({"grp": grp, "word": counts.index.astype(object), "cnt": counts.to_numpy(),
-                             "mass": 0})
-        return pd.concat([rows, pd.DataFrame({"grp": [grp], "word": [None], "cnt": [0], "mass": [mass]})])
-    return merge
-
 
-def frequent_words(words: DataFrame, support: float = 0.001, error: float = 0.0001,
-                   word_col: str = "word", fan_in: int = 32) -> DataFrame:
-    """``word, occurrences``: every word with frequency >= ``support``*M, estimated.
+def frequent_words(words: DataFrame, support: float = 0.001, word_col: str = "word") -> DataFrame:
+    """``word, occurrences`` of every word that makes up at least ``support`` of all rows.
 
-    Words below ``(support - error)``*M are never reported, and each estimate lies
-    between the true count minus ``error``*M and the true count.
+    The sketch tracks ten words for each that can pass. Its counts are then off by less than
+    a quarter of ``support``, so every frequent word is among the 1.4 / ``support`` highest.
+    These candidates are counted exactly, which takes a second pass over ``words``.
     """
-    k = max(1, math.ceil(1.0 / error) - 1)
-    tagged = words.select(F.spark_partition_id().cast("long").alias("grp"), F.col(word_col).alias("word"))
-    summaries = tagged.mapInPandas(_summarize_partition(k), _SUMMARY_SCHEMA)
-    groups = max(1, words.rdd.getNumPartitions())
-    while True:
-        groups = max(1, math.ceil(groups / fan_in))
-        merge = _merge_group(k, (support - error) if groups == 1 else None)
-        summaries = (summaries.withColumn("grp", F.floor(F.col("grp") / fan_in).cast("long"))
-                     .groupBy("grp").applyInPandas(merge, _SUMMARY_SCHEMA))
-        if groups == 1:
-            break
-    return summaries.where(F.col("mass") == 0).select(
-        "word", F.col("cnt").cast("bigint").alias("occurrences"))
+    candidates = F.call_function("approx_top_k", F.col(word_col), F.lit(math.ceil(1.4 / support)), F.lit(math.ceil(10 / support)))
+    total, found = words.agg(F.count(F.lit(1)), candidates).first()
+    counted = words.where(F.col(word_col).isin([candidate["item"] for candidate in found or []]))
+    counts = counted.groupBy(F.col(word_col).alias("word")).agg(F.count(F.lit(1)).alias("occurrences"))
+    return counts.where(F.col("occurrences") >= support * total)
 
 
 def distinct_count(values: DataFrame, col: str, lg_config_k: int = 16) -> DataFrame:

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.operators.counts import count_table
-from termlens.operators.feed import load_reviews, quarantine, strict_reviews
+from termlens.operators.feed import load_reviews, loadable, quarantine, strict_reviews
 from termlens.operators.ranking import DEFAULT_K
 from termlens.plans.common import spread, table
 from termlens.plans.reviews import corpus, stopwords_table
-from termlens.plans.term_selection import rank_and_report, score_counts, store_totals
+from termlens.plans.term_selection import select_from_counts
 from termlens.sources.count_store import count_table_store
 from termlens.sources.storage import new_run_dir, stage_table, work_root
 
@@ -37,9 +37,22 @@ def clean_reviews(lines: DataFrame) -> DataFrame:
     return load_reviews(lines, LOADED_FIELDS, LINE_KEY, FIRST_DELIVERY, DELIVERY_COLUMNS)
 
 
-def review_feed_strict_read(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``category, reviewText`` of every non-blank line; fails on any invalid line."""
-    return strict_reviews(feed_lines(spark, tables_dir), ["category", "reviewText"])
+def set_aside_bad_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Store the lines that cannot be loaded, with their reasons, at the new ``path``; returns all others."""
+    stage_table(quarantine(lines, DELIVERY_COLUMNS), path)
+    return loadable(lines)
+
+
+def review_feed_strict_read(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """``category, reviewText`` of every non-blank line, read strictly once bad lines are set aside."""
+    run = new_run_dir(spark, "review_feed_strict_read", work_dir)
+    lines = set_aside_bad_lines(feed_lines(spark, tables_dir), f"{run}/quarantine")
+    return strict_reviews(lines, ["category", "reviewText"])
+
+
+def landed_once(lines: DataFrame) -> DataFrame:
+    """The raw ``line`` of each review that ``clean_reviews`` keeps."""
+    return load_reviews(lines, [], LINE_KEY, FIRST_DELIVERY, [*DELIVERY_COLUMNS, "line"]).select("line")
 
 
 def review_feed_quarantine(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -92,6 +105,4 @@ def merged_corpus_term_selection(spark: SparkSession, tables_dir: str, k: int =
     """Top k terms per category from the merged count table alone (no corpus rescan)."""
     counts = count_table_upsert(spark, tables_dir, work_dir)
     run = new_run_dir(spark, "merged_corpus_term_selection", work_dir)
-    totals = store_totals(counts, f"{run}/totals")
-    scores = stage_table(score_counts(counts, totals, term_totals_from_pairs=True), f"{run}/scores")
-    return rank_and_report(scores, run, k)
+    return select_from_counts(counts, None, run, k)

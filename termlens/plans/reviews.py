@@ -21,12 +21,15 @@ from termlens.operators.ranking import (
     report_lines,
     top_terms,
 )
-from termlens.operators.scoring import chi_squared, contingency_table, pair_statistics, share_exprs
+from termlens.operators.scoring import chi_squared, contingency_table, exact_chi_squared, pair_statistics, share_exprs
+from termlens.operators.significance import significant_pairs, tested_pairs
 from termlens.operators.terms import document_terms, split_words, term_sets
 from termlens.plans.common import spread, table
-from termlens.plans.term_selection import select_terms, select_terms_staged, store_totals
+from termlens.plans.term_selection import TOTALS_SCHEMA, select_from_counts, select_terms, select_terms_staged, store_totals
 from termlens.sources.reports import write_report
-from termlens.sources.storage import new_run_dir, stage_table
+from termlens.sources.reviews import read_reviews
+from termlens.sources.storage import new_run_dir, read_stage, stage_table
+from termlens.sources.text import read_stopwords
 from termlens.sources.text import stopword_set as stopword_set_of
 
 
@@ -126,7 +129,8 @@ def review_corpus_totals(spark: SparkSession, tables_dir: str, work_dir: str | N
     counts = counts.unionByName(n.where(F.col("docs").isNotNull()))
     run = new_run_dir(spark, "review_corpus_totals", work_dir)
     store_totals(counts, f"{run}/totals")
-    return C.corpus_totals(counts)
+    stored = spark.read.schema(TOTALS_SCHEMA).json(f"{run}/totals")
+    return stored.select(F.col("n").alias("n_docs"), F.col("cat_counts").alias("category_docs"))
 
 
 def _pair_statistics(spark: SparkSession, tables_dir: str, category_col: str = "category",
@@ -159,6 +163,45 @@ def review_term_selection(spark: SparkSession, tables_dir: str, reviews_path: st
     return select_terms_staged(docs, stop, run, k)
 
 
+def review_files_term_selection(spark: SparkSession, folder: str, reviews: str = "reviews.jsonl",
+                                stopwords: str = "stopwords.txt", k: int = DEFAULT_K,
+                                work_dir: str | None = None) -> DataFrame:
+    """Top k terms per category from the JSON Lines files and the stopword file in ``folder``.
+
+    ``reviews`` and ``stopwords`` are files or folders of files. A malformed line or a
+    review without text fails the job. All stages and the report are stored.
+    """
+    docs = spread(read_reviews(spark, f"{folder}/{reviews}"))
+    run = new_run_dir(spark, "review_files_term_selection", work_dir)
+    return select_terms_staged(docs, read_stopwords(spark, f"{folder}/{stopwords}"), run, k)
+
+
+def stored_counts_term_selection(spark: SparkSession, tables_dir: str, counts_path: str | None = None,
+                                 k: int = DEFAULT_K, work_dir: str | None = None) -> DataFrame:
+    """Top k terms per category from a stored count table, without the stopwords now in force.
+
+    A stopword never changes another term's score, so after words were added to the list
+    the reviews need not be read again. ``counts_path`` is a count table stored earlier,
+    at best without stopwords; unless given, one is counted from the reviews first.
+    """
+    run = new_run_dir(spark, "stored_counts_term_selection", work_dir)
+    if counts_path is None:
+        counts_path = f"{run}/counts"
+        stage_table(C.count_table(corpus(spark, tables_dir)), counts_path, partition_by=["kind"])
+    counts = read_stage(spark, counts_path, C.COUNT_TABLE_SCHEMA)
+    return select_from_counts(counts, stopwords_table(spark, tables_dir), run, k)
+
+
+def significant_category_terms(spark: SparkSession, tables_dir: str, rate: float = 0.05,
+                               work_dir: str | None = None) -> DataFrame:
+    """Every pair whose association is significant at a false discovery rate of ``rate``.
+
+    Pairs expected in fewer than five reviews in some cell of their table are not tested.
+    """
+    run = new_run_dir(spark, "significant_category_terms", work_dir)
+    return significant_pairs(stage_table(tested_pairs(_pair_statistics(spark, tables_dir)), f"{run}/tested"), rate)
+
+
 def _top(spark: SparkSession, tables_dir: str, category_col: str = "category",
          text_col: str = "reviewText", positive_only: bool = False) -> DataFrame:
     docs = corpus(spark, tables_dir, category_col, text_col)
@@ -218,15 +261,18 @@ def review_text_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
-def reference_order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reference_order_report(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The report laid out the way Python report tooling writes it, byte for byte.
 
-    Scores print as Python's ``repr`` does; ties at the cut are decided by arrival
-    order, taken here as the order of the scoring stage's sorted output (term
-    ascending); each category line gets a single pass of adjacent swaps among scores
-    within 1e-9 (which orders a pair of ties but not a longer run).
+    Scores are exact fractions rounded once and print as Python's ``repr`` does; ties at
+    the cut go to the smaller term; each category line gets a single pass of adjacent swaps
+    among scores within 1e-9 (which orders a pair of ties but not a longer run).
     """
-    return arrival_order_report(_top(spark, tables_dir), python_float_repr)
+    run = new_run_dir(spark, "reference_order_report", work_dir)
+    top = top_terms(exact_chi_squared(_pair_statistics(spark, tables_dir)))
+    lines = stage_table(arrival_order_report(stage_table(top, f"{run}/top_terms"), python_float_repr), f"{run}/report_lines")
+    write_report(lines, f"{run}/report")
+    return lines
 
 
 def category_term_lift(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,11 +33,10 @@ def raw_word_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select("line_id", F.col("pos").cast("int").alias("pos"), "word")
 
 
-def approx_frequent_words(spark: SparkSession, tables_dir: str, support: float = 0.001,
-                          error: float = 0.0001) -> DataFrame:
+def approx_frequent_words(spark: SparkSession, tables_dir: str, support: float = 0.001) -> DataFrame:
     """Words making up at least ``support`` of all pieces, with bounded-memory counts."""
     words = split_words(text_lines(spark, tables_dir).select("line"), "line")
-    return frequent_words(words, support, error)
+    return frequent_words(words, support)
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:

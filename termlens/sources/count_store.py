@@ -26,6 +26,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termlens.operators.counts import COUNT_TABLE_SCHEMA
+
 LEDGER_SCHEMA = ("batch_id STRING, version BIGINT, kind STRING, path STRING, merged_at TIMESTAMP, "
                  "extra STRING")
 DELTA, SNAPSHOT = "delta", "snapshot"
@@ -133,7 +135,6 @@ class CountStore:
         self._record(None, version, SNAPSHOT, snapshot)
 
 
-COUNT_TABLE_SCHEMA = "kind STRING, category STRING, term STRING, docs BIGINT"
 WORD_COUNT_SCHEMA = "word STRING, occurrences BIGINT"
 
 

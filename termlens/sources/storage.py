@@ -9,7 +9,7 @@ loss of an executor on a cluster, so one is only chosen for a local session.
 
 Each run of a job gets a fresh folder ``<root>/termlens/<job>/run-<time>-<id>``.
 Nothing is ever deleted: a new run supersedes the previous one by being newer, and
-retention of old runs is left to the storage's own policy.
+``latest_stage`` finds its stages. Retention of old runs is left to the storage's own policy.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession, root: str | None = None) -> str:
@@ -67,6 +68,20 @@ def stage_table(df: DataFrame, path: str, partition_by: list[str] = ()) -> DataF
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def read_stage(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stage stored by an earlier run, with the columns of ``schema`` in their order."""
+    stage = spark.read.schema(schema).parquet(path)
+    return stage.select(*(field.split()[0] for field in schema.split(", ")))
+
+
+def latest_stage(spark: SparkSession, job: str, stage: str, root: str | None = None) -> str:
+    """Where the newest run of ``job`` that finished ``stage`` (such as ``report``) stored it."""
+    runs = f"{work_root(spark, root)}/termlens/{job}/run-*/{stage}"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(runs)
+    run = F.regexp_extract("path", rf"^(.*/run-[^/]+/{stage})/", 1)
+    return files.agg(F.max(run)).first()[0]
+
+
 def write_json_object(df: DataFrame, path: str) -> None:
     """Write a one-row DataFrame of one STRING column as a single JSON text file."""
     df.coalesce(1).write.mode("errorifexists").text(path)

@@ -1,24 +1,28 @@
-"""The Python-layout report holds the DuckDB ranking, its numbers printed as Python does."""
+"""The Python-layout report prints exact fractions, rounded once, as Python does."""
 
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 
 import pytest
 
-from compare import duckdb_rows
 from termlens.plans import reviews
-from termlens.plans import sql as reference_sql
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_python_layout_report(spark, data_root, scale):
     tables_dir = os.path.join(data_root, scale)
-    ranking = duckdb_rows(reference_sql.load("review_term_selection"), tables_dir,
-                          ["reviews", "stopword_lines"]).sort_values(["category", "rank"])
-    expected = {category: sorted(f"{term}:{float(chi2)!r}" for term, chi2 in zip(group["term"], group["chi2"]))
-                for category, group in ranking.groupby("category")}
+    scores = defaultdict(list)
+    for r in reviews.review_contingency_tables(spark, tables_dir).collect():
+        a, b, c, d = r["a"], r["b"], r["c"], r["d"]
+        if (b + d) * (c + d):
+            n = a + b + c + d
+            scores[r["category"]].append((-(n * (a * d - b * c) ** 2 / ((a + b) * (a + c) * (b + d) * (c + d))), r["term"]))
+    top = {category: sorted(found)[:75] for category, found in sorted(scores.items())}
     got = [r["line"] for r in reviews.reference_order_report(spark, tables_dir).orderBy("line_no").collect()]
-    items = {category: line.removeprefix(f"{category} ") for category, line in zip(sorted(expected), got)}
-    assert {category: sorted(line.split(" ")) for category, line in items.items()} == expected
-    assert got[len(expected):] == [" ".join(sorted(set(ranking["term"])))]
+    assert len(got) == len(top) + 1
+    for (category, found), line in zip(top.items(), got):
+        assert line.startswith(f"{category} ")
+        assert sorted(line.removeprefix(f"{category} ").split(" ")) == sorted(f"{term}:{abs(score)!r}" for score, term in found)
+    assert got[-1] == " ".join(sorted({term for found in top.values() for _, term in found}))

@@ -35,16 +35,16 @@ def test_frequent_words_bounds(spark, tables_dir):
         assert exact[w] - 0.0001 * m <= est <= exact[w]
 
 
-def test_frequent_words_tight_counters_many_partitions(spark):
+def test_frequent_words_over_many_partitions(spark):
     # Made-up words: a few heavy ones over a long tail, spread over many partitions.
     data = [("w%d" % (i % 7),) for i in range(3000)] + [("tail%d" % i,) for i in range(3000)]
     df = spark.createDataFrame(data, "word string").repartition(40)
     exact = Counter(w for (w,) in data)
     m = len(data)
-    got = {r["word"]: r["occurrences"] for r in frequent_words(df, support=0.05, error=0.01).collect()}
+    got = {r["word"]: r["occurrences"] for r in frequent_words(df, support=0.05).collect()}
     assert set(got) == {w for w, f in exact.items() if f >= 0.05 * m}
-    for w, est in got.items():
-        assert exact[w] - 0.01 * m <= est <= exact[w]
+    assert all(got[w] == exact[w] for w in got)
+    assert frequent_words(df.limit(0)).collect() == []
 
 
 def test_vocabulary_size(spark, tables_dir):
