@@ -25,7 +25,14 @@ from termlens.operators.scoring import chi_squared, contingency_table, exact_chi
 from termlens.operators.significance import significant_pairs, tested_pairs
 from termlens.operators.terms import document_terms, split_words, term_sets
 from termlens.plans.common import spread, table
-from termlens.plans.term_selection import TOTALS_SCHEMA, select_from_counts, select_terms, select_terms_staged, store_totals
+from termlens.plans.term_selection import (
+    TOTALS_SCHEMA,
+    select_from_counts,
+    select_terms,
+    select_terms_staged,
+    store_count_table,
+    store_totals,
+)
 from termlens.sources.reports import write_report
 from termlens.sources.reviews import read_reviews
 from termlens.sources.storage import new_run_dir, read_stage, stage_table
@@ -101,9 +108,8 @@ def review_category_term_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 def review_count_table(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The counting stage: all four count kinds from one scan, stored for the next stage."""
-    counts = C.count_table(corpus(spark, tables_dir), stopwords_table(spark, tables_dir))
-    return stage_table(counts, f"{new_run_dir(spark, 'review_count_table', work_dir)}/counts",
-                       partition_by=["kind"])
+    run = new_run_dir(spark, "review_count_table", work_dir)
+    return store_count_table(corpus(spark, tables_dir), stopwords_table(spark, tables_dir), f"{run}/counts")
 
 
 # DuckDB SQL stating what review_corpus_totals returns (used by the test suite).
@@ -187,7 +193,7 @@ def stored_counts_term_selection(spark: SparkSession, tables_dir: str, counts_pa
     run = new_run_dir(spark, "stored_counts_term_selection", work_dir)
     if counts_path is None:
         counts_path = f"{run}/counts"
-        stage_table(C.count_table(corpus(spark, tables_dir)), counts_path, partition_by=["kind"])
+        store_count_table(corpus(spark, tables_dir), None, counts_path)
     counts = read_stage(spark, counts_path, C.COUNT_TABLE_SCHEMA)
     return select_from_counts(counts, stopwords_table(spark, tables_dir), run, k)
 
