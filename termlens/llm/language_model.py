@@ -6,24 +6,29 @@ the longest context that has seen it. A context that has not escapes to its suff
 the bytes that it has seen are excluded, since they would have been coded before.
 
 Texts are modelled as words: A-Z lower-cased, words joined by one space, closed by an end.
-The counts come from the whole training corpus; the trie keeps those of at least a fixed
-share of all bytes, which bounds its size whatever the corpus holds.
+Every gram of the training corpus counts, so the model grows with it and no machine holds
+all of it. It lies in parts by the last bytes of the contexts. Blocks of documents send the
+grams that they hold to the parts and get back how likely each is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.llm.storage import stored
 
-ORDER = 5
+ORDER = 6
+#: The model's parts go by this many last bytes of a context. Grams up to that length are few in any corpus, and all parts know them.
+SHORT = 3
+PARTS = 256
 #: What each byte seen in a context gives up of its count for bytes not seen there.
 DISCOUNT = 0.5
 END = 10  # a line feed, which no word holds
@@ -64,7 +69,7 @@ class _Level:
 
 
 class PartialMatchingModel:
-    """The trie, from the counts of the grams of ``ORDER + 1`` bytes and shorter."""
+    """The trie or a part of it, from the counts of the grams of ``ORDER + 1`` bytes and shorter."""
 
     def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
         """``counts[k]``: ascending grams of ``k + 1`` bytes and how often each occurs."""
@@ -74,23 +79,21 @@ class PartialMatchingModel:
         for k, (grams, n) in enumerate(counts):
             contexts, first = np.unique(grams >> 8, return_index=True)
             seen = np.diff(np.append(first, len(grams))).astype(float)
-            kept = np.add.reduceat(n, first).astype(float)
+            total = np.add.reduceat(n, first).astype(float)
             if k:
-                at, _ = _find(counts[k - 1][0], contexts)
-                whole = np.maximum(counts[k - 1][1][at], kept)
                 at, _ = _find(counts[k - 1][0], grams & ((1 << 8 * k) - 1))
                 excluded = np.add.reduceat(counts[k - 1][1][at], first).astype(float)
                 at, _ = _find(shorter["contexts"], contexts & ((1 << 8 * (k - 1)) - 1))
-                into = shorter["whole"][at] - excluded
-                out = shorter["whole"][at] - shorter["kept"][at] + DISCOUNT * (shorter["seen"][at] - seen)
+                into = shorter["total"][at] - excluded
+                out = DISCOUNT * (shorter["seen"][at] - seen)
                 # Where the suffix has seen nothing else, it is passed over.
                 out, into = np.where(into > 0, out, 1), np.where(into > 0, into, 1)
             else:
-                whole, into, out = kept, np.ones(len(contexts)), np.ones(len(contexts))
+                into, out = np.ones(len(contexts)), np.ones(len(contexts))
             self.levels.append(_Level(
-                grams, log(n - DISCOUNT), contexts, log(whole), log((whole - kept + DISCOUNT * seen) / whole), log(into), log(out / into)
+                grams, log(n - DISCOUNT), contexts, log(total), log(DISCOUNT * seen / total), log(into), log(out / into)
             ))
-            shorter = {"contexts": contexts, "whole": whole, "kept": kept, "seen": seen}
+            shorter = {"contexts": contexts, "total": total, "seen": seen}
         self.unseen = -np.log(257.0 - (len(self.levels[0].grams) if counts else 0))
         if counts:
             top = self.levels[-1]
@@ -123,48 +126,107 @@ class PartialMatchingModel:
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """The log10 probability of each text, its end included."""
-        windows, lengths = byte_windows(texts)
-        coded = [self.log_probabilities(windows[i : i + (1 << 20)]) for i in range(0, len(windows), 1 << 20)]
-        return np.add.reduceat(np.concatenate(coded), np.cumsum(lengths) - lengths) / np.log(10) if texts else np.zeros(0)
+        return text_scores(texts, self.log_probabilities)
+
+
+def text_scores(texts: list[str], log_probabilities: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The log10 probability of each text, from the natural logarithms for its windows."""
+    windows, lengths = byte_windows(texts)
+    coded = [log_probabilities(windows[i : i + (1 << 20)]) for i in range(0, len(windows), 1 << 20)]
+    return np.add.reduceat(np.concatenate(coded), np.cumsum(lengths) - lengths) / np.log(10) if texts else np.zeros(0)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers as compressed differences, bytes of one place together; small for ascending ones."""
+    steps = np.diff(numbers.astype(np.int64), prepend=0)
+    return pa.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    places = np.frombuffer(pa.decompress(data, 8 * size, "zstd"), np.uint8).reshape(8, size)
+    return np.cumsum(np.ascontiguousarray(places.T).view(np.int64).ravel())
+
+
+def summed(pieces: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending different keys of all ``pieces`` (keys and counts) and the sum of each one's counts."""
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        keys, n = (np.concatenate(column) for column in zip(*waiting, strict=True))
+        order = np.argsort(keys, kind="stable")
+        keys, n = keys[order], n[order]
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        return keys[first], np.add.reduceat(n, first) if len(first) else n
+
+    waiting = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for piece in pieces:
+        waiting.append(piece)
+        # Merged now and then, so that keys that many pieces share take room once.
+        if sum(len(keys) for keys, _ in waiting[1:]) > len(waiting[0][0]) + (1 << 20):
+            waiting = [merged()]
+    return merged()
+
+
+def _shorter(grams: np.ndarray, n: np.ndarray, lengths: Iterable[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The counts of the grams' last bytes, for each of the ``lengths``."""
+    return [summed([(grams & ((1 << 8 * length) - 1), n)]) for length in lengths]
 
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per batch, the training texts' windows (``block`` -1), and per block its words' hashes with their training counts."""
+    """What the texts of each block hold, with counts from the training texts.
+
+    Rows with a ``part`` from 0 hold ``n`` packed windows that belong there and their
+    counts. Part -1 has the hash of a word as ``key``, part -2 a gram of ``SHORT`` bytes.
+    """
     for batch in batches:
-        windows, _ = byte_windows(batch["text"][batch["train"]].tolist())
-        keys, n = np.unique(windows, return_counts=True)
-        yield pd.DataFrame({"block": -1, "key": keys, "n": n})
         for block, rows in batch.groupby("block"):
+            learned = np.unique(byte_windows(rows["text"][rows["train"]].tolist())[0], return_counts=True)
+            others = np.unique(byte_windows(rows["text"][~rows["train"]].tolist())[0])
+            windows, n = summed([learned, (others, np.zeros(len(others), np.int64))])
+            # The product spreads contexts that differ little over all parts.
+            part = (((windows >> 8) & ((1 << 8 * SHORT) - 1)) * 0x9E3779B1 >> 20) % PARTS
+            order = np.argsort(part, kind="stable")
+            ends = np.cumsum(np.bincount(part, minlength=PARTS))
+            pieces = [(i, at) for i, at in enumerate(np.split(order, ends[:-1])) if len(at)]
+            yield pd.DataFrame({
+                "block": block, "part": [i for i, _ in pieces], "key": 0, "n": [len(at) for _, at in pieces],
+                "windows": [packed(windows[at]) for _, at in pieces], "counts": [packed(n[at]) for _, at in pieces],
+            })
+            [(grams, n)] = _shorter(*learned, [SHORT])
+            yield pd.DataFrame({"block": block, "part": -2, "key": grams, "n": n, "windows": None, "counts": None})
             counts: dict[bytes, int] = {}
             for text, train in zip(rows["text"], rows["train"], strict=True):
                 for word in text.encode().lower().split():
                     counts[word] = counts.get(word, 0) + train
-            yield pd.DataFrame({"block": block, "key": list(map(word_hash, counts)), "n": list(map(int, counts.values()))})
+            yield pd.DataFrame({
+                "block": block, "part": -1, "key": list(map(word_hash, counts)), "n": list(map(int, counts.values())), "windows": None, "counts": None,
+            })
 
 
 def word_hash(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word) - (1 << 63)
 
 
-def train_language_model(grams: DataFrame, least_share: float) -> PartialMatchingModel:
-    """The model from ``key, n``: windows of ``ORDER + 1`` bytes and how often each occurs."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    lengths = F.explode(F.array(*(
-        F.struct(F.lit(k).alias("k"), F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("gram")) for k in range(ORDER + 1)
-    )))
-    kept = grams.select(lengths.alias("of"), "n").groupBy("of.k", "of.gram").agg(F.sum("n").alias("n"))
-    # At most 1 / least_share grams of each length can pass.
-    found = kept.where(F.col("n") >= least_share * total).toArrow()
-    length, gram, n = (found[name].to_numpy() for name in ("k", "gram", "n"))
-    levels = []
-    for k in range(ORDER + 1 if len(n) else 0):
-        at = np.flatnonzero(length == k)
-        at = at[np.argsort(gram[at])]
-        levels.append((gram[at], n[at]))
-    return PartialMatchingModel(levels)
-
-
-def scored_documents(docs: DataFrame, train: Column, least_share: float = 2e-7, block_rows: int = 6000) -> DataFrame:
+def window_probabilities(counts: DataFrame) -> DataFrame:
+    """``block, n, windows, logs``: the natural logarithms (32-bit floats) for the packed windows of each block."""
+    grams = counts.where("part = -2").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    learned = grams["key"].to_numpy(), grams["n"].to_numpy()
+    short = counts.sparkSession.sparkContext.broadcast(_shorter(*learned, range(1, SHORT + 1)) if len(grams) else [])
+
+    def coded(pieces: pd.DataFrame) -> pd.DataFrame:
+        def learned() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for size, windows, counts in zip(pieces["n"], pieces["windows"], pieces["counts"], strict=True):
+                n = unpacked(counts, size)
+                yield unpacked(windows, size)[n > 0], n[n > 0]
+
+        grams, n = summed(learned())
+        model = PartialMatchingModel(short.value + (_shorter(grams, n, range(SHORT + 1, ORDER + 2)) if len(grams) else []))
+        logs = [model.log_probabilities(unpacked(windows, size)).astype(np.float32).tobytes() for size, windows in zip(pieces["n"], pieces["windows"], strict=True)]
+        return pieces[["block", "n", "windows"]].assign(logs=logs)
+
+    return counts.where("part >= 0").groupBy("part").applyInPandas(coded, "block long, n long, windows binary, logs binary")
+
+
+def scored_documents(docs: DataFrame, train: Column, block_rows: int = 6000) -> DataFrame:
     """``doc_id``, ``train`` and the scores of each row of ``docs`` (``doc_id, text``), learned where ``train`` holds.
 
     ``n_tokens`` counts the words and the end, ``n_known`` those that the training texts
@@ -172,23 +234,30 @@ def scored_documents(docs: DataFrame, train: Column, least_share: float = 2e-7,
     smoothed token frequencies, ``score`` that of the byte model. A null text counts as
     empty: it has only the end. Repeated rows count and are scored each on their own.
     """
-    # Blocks of neighbouring rows, so that each gets only the counts of the words it holds.
+    # Blocks of neighbouring rows, so that each gets only what concerns the words and grams it holds.
     place = F.monotonically_increasing_id()
     block = F.shiftright(place, 33) * (1 << 20) + F.floor(place.bitwiseAND((1 << 33) - 1) / block_rows)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train"), block.alias("block"))
     rows = stored(rows, "texts-in-blocks")
-    counts = stored(rows.select("text", "train", "block").mapInPandas(_counted, "block long, key long, n long"), "text-counts")
-    grams = stored(counts.where("block = -1").groupBy("key").agg(F.sum("n").alias("n")), "gram-counts")
-    model = rows.sparkSession.sparkContext.broadcast(train_language_model(grams, least_share))
-    words = stored(counts.where("block != -1 and n > 0").groupBy("key").agg(F.sum("n").alias("count")), "word-counts")
+    counted = rows.select("text", "train", "block").mapInPandas(_counted, "block long, part int, key long, n long, windows binary, counts binary")
+    counts = stored(counted, "text-counts")
+    words = stored(counts.where("part = -1 and n > 0").groupBy("key").agg(F.sum("n").alias("count")), "word-counts")
     ends = rows.where("train").count()
     distinct, n_words = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     total, vocabulary = n_words + ends, distinct + (ends > 0)
-    known = counts.where("block != -1").select("block", "key").join(words, "key")
+    known = counts.where("part = -1").select("block", "key").join(words, "key")
+    known = known.select("block", "key", F.col("count").alias("n"), *(F.lit(None).cast("binary").alias(name) for name in ("windows", "logs")))
+    known = known.unionByName(window_probabilities(counts).withColumn("key", F.lit(0).cast("long")))
     unit = total + 0.1 * (vocabulary + 1)
 
-    def score(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        counts = dict(zip(words["key"], words["count"], strict=True))
+    def score(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        words, pieces = known[known["windows"].isna()], known[known["windows"].notna()]
+        counts = dict(zip(words["key"], words["n"], strict=True))
+        windows = np.concatenate([unpacked(data, size) for data, size in zip(pieces["windows"], pieces["n"], strict=True)])
+        logs = np.frombuffer(b"".join(pieces["logs"]), np.float32).astype(float)
+        # A block that was counted in two goes has some windows twice.
+        windows, first = np.unique(windows, return_index=True)
+        places, logs = pd.Index(windows), logs[first]
         seen: dict[bytes, int] = {}
         found = []
         for text in texts["text"]:
@@ -200,7 +269,7 @@ def scored_documents(docs: DataFrame, train: Column, least_share: float = 2e-7,
             found.append((len(n), int((n > 0).sum()), float(np.log10((n + 0.1) / unit).sum())))
         result = texts[["doc_id", "train"]].astype({"doc_id": "Int64"})
         result[["n_tokens", "n_known", "base_score"]] = pd.DataFrame(found, index=texts.index)
-        return result.assign(train_tokens=total, score=model.value.scores(texts["text"].tolist()))
+        return result.assign(train_tokens=total, score=text_scores(texts["text"].tolist(), lambda found: logs[places.get_indexer(found)]))
 
     schema = "doc_id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return rows.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(score, schema)

@@ -72,6 +72,18 @@ def test_scores_of_documents(spark):
     assert scored_documents(docs, F.lit(False)).count() == len(rows)
 
 
+def test_rare_grams_of_a_large_corpus_count(spark):
+    """A name keeps its full contexts however much other text there is."""
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("abcd ef", k=3000)) for _ in range(2200)] + ["zyxwvut quorzim", "zyxwvut"]
+    new = ["zyxwvut quorzim", "a zyxwvut", "quorzim bcd", "ünseen"]
+    rows = [(i, text, i < len(texts)) for i, text in enumerate(texts + new)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
+    found = {r.doc_id: r.score for r in scored_documents(docs, F.col("train"), block_rows=500).where(f"doc_id >= {len(texts)}").collect()}
+    expected = model_of(texts).scores(new)
+    assert [found[len(texts) + i] for i in range(len(new))] == pytest.approx(list(expected), rel=1e-5)
+
+
 def test_model_beats_word_frequencies_on_held_out_texts(spark, data_root):
     rows = corpus_scores(spark, f"{data_root}/sf0.1").collect()
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 10 == 0) for r in rows)
