@@ -28,6 +28,55 @@ def test_rules():
     assert [(name, text[at:][:8]) for name, at in licences(text)] == [("MIT", "Released"), ("CC-BY-NC-4.0", "Licensed")]
 
 
+GNU = """This {0} is free software{1} you can redistribute it and/or modify
+it under the terms of the GNU {2}General Public License as published by
+the Free Software Foundation{1} either version {3} of the License, or
+(at your option) any later version.
+
+This {0} is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {2}General Public License for more details."""
+NOTICES = {
+    GNU.format("program", ";", "", "2"): ["GPL-2.0"], GNU.format("program", ":", "", "3"): ["GPL-3.0"],
+    GNU.format("library", ";", "Lesser ", "2.1"): ["LGPL-2.1"], GNU.format("program", ":", "Affero ", "3"): ["AGPL-3.0"],
+    """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""": ["MPL-2.0"],
+    """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES
+WITH REGARD TO THIS SOFTWARE.""": ["ISC"],
+    """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""": ["Apache-2.0"],
+    """To the extent possible under law, the author has waived all copyright
+and related or neighboring rights to this work.""": ["CC0-1.0"],
+    MIT: ["MIT"], BSD.format(""): ["BSD-2-Clause"], BSD.format(NAMES): ["BSD-3-Clause"],
+    "This project is licensed under the MIT License - see the LICENSE.md file for details.": ["MIT"],
+    "The code is licensed under either of the Apache License, Version 2.0\nor the MIT license at your option.": ["Apache-2.0", "MIT"],
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+}
+
+
+def test_published_notices_also_as_comments():
+    for text, expected in NOTICES.items():
+        lines = text.split("\n")
+        for signed in (text, "/*\n" + "\n".join(f" * {line}".rstrip() for line in lines) + "\n */\nint x;", "\n".join(f"# {line}".rstrip() for line in lines)):
+            assert [name for name, _ in licences(signed)] == expected, signed
+    assert licences("This is not licensed under the MIT License.") == []
+    text = "Code released under the MIT License\nTexts licensed\nunder CC BY 4.0"
+    assert [(name, text[at:][:5]) for name, at in licences(text)] == [("MIT", "Code "), ("CC-BY-4.0", "Texts")]
+
+
 def test_corpus(spark, data_root):
     lines = {
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Released under the MIT License.": "MIT",
