@@ -30,6 +30,22 @@ def test_template_subtrees_go(spark):
     assert extracted_pages(pages.limit(0)).count() == 0
 
 
+def test_articles_under_many_addresses_stay(spark):
+    terms = "<div>Read our terms</div>"
+    copied = f"<body><div><p>One long story</p></div><script>var session = {{}};</script>{terms}</body>"
+    rows = [(i, f"http://a.example/story?session={i}", copied.format(i)) for i in range(8)]
+    rows += [(10 + i, f"http://a.example/{i}", f"<body><p>Other {i}</p>{terms}</body>") for i in range(6)]
+    # Parts that several articles share belong to each of them.
+    shared = "<ul><li>Same list</li></ul><table><tr><td>Same table</td></tr></table>"
+    rows += [(20 + i, f"http://a.example/marked/{i}", f"<main><article><p>Text {i}</p>{shared}</article>{terms}</main>") for i in range(6)]
+    rows += [(30 + i, f"http://a.example/main/{i}", f"<main><p>Main {i}</p>{shared}</main>{terms}") for i in range(6)]
+    found = {r.page_id: r.text for r in extracted_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {
+        **{i: "One long story" for i in range(8)}, **{10 + i: f"Other {i}" for i in range(6)},
+        **{20 + i: f"Text {i} Same list Same table" for i in range(6)}, **{30 + i: f"Main {i} Same list Same table" for i in range(6)},
+    }
+
+
 def test_pages_of_the_corpus(spark, data_root):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").collect()}
     for row in corpus_page_texts(spark, f"{data_root}/sf0.01").collect():
