@@ -55,38 +55,57 @@ def _byte_names() -> dict[str, int]:
 
 
 class ByteLevelTokenizer:
-    """A ``tokenizers`` file (``.json``) with byte-level pieces; special strings in a text count as such.
+    """A ``tokenizers`` file (``.json``) with byte-level pieces.
 
     ``tiktoken`` reads such a vocabulary too, and merges several times faster. It takes over
-    where the ids follow the order of the merges, which makes both give the same ids.
+    where the ids follow the order of the merges, which makes both give the same ids. It
+    gives up on texts with very long runs of white space, which ``tokenizers`` then encodes.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             config = json.load(file)
-        special = {token["content"]: token["id"] for token in config["added_tokens"]}
+        self._path = path
+        self._vocabulary = config["model"]["vocab"]
+        self._special = {token["content"]: token["id"] for token in config["added_tokens"]}
         model, split = config["model"], config["pre_tokenizer"] or {}
         byte_level = split.get("type") == "ByteLevel" and not split["add_prefix_space"] and split.get("use_regex", True)
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model.get("merges", [])]
         ids = [model["vocab"].get("".join(merge), -1) for merge in merges]
+        self._fast = None
         if byte_level and config["normalizer"] is None and ids == sorted(ids) and -1 not in ids[:1]:
-            names = _byte_names()
-            ranks = {bytes(map(names.__getitem__, piece)): i for piece, i in model["vocab"].items() if piece not in special}
-            encoding = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-            self._ids = lambda text: encoding.encode(text, allowed_special="all")
-        else:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
-            tokenizer = Tokenizer.from_file(path)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            self._ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+            ranks = {piece: i for i, piece in self.pieces().items()}
+            self._fast = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self._special)
+
+    @functools.cached_property
+    def _plain(self) -> Tokenizer:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
+        tokenizer = Tokenizer.from_file(self._path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def pieces(self) -> dict[int, bytes]:
+        """The bytes that each id stands for, special ones left out."""
+        names = _byte_names()
+        return {i: bytes(map(names.__getitem__, piece)) for piece, i in self._vocabulary.items() if piece not in self._special}
+
+    def encode(self, text: str, special: bool = True) -> list[int]:
+        """The token ids; strings of special tokens in the text stand for these unless ``special`` is false."""
+        if self._fast is not None:
+            try:
+                return self._fast.encode(text, allowed_special="all") if special else self._fast.encode_ordinary(text)
+            except ValueError:
+                pass
+        self._plain.encode_special_tokens = not special
+        return self._plain.encode(text, add_special_tokens=False).ids
 
     def ids(self, text: str) -> bytes:
         """The token ids as little-endian unsigned 32-bit integers."""
-        return np.array(self._ids(text), "<u4").tobytes()
+        return np.array(self.encode(text), "<u4").tobytes()
 
     def count(self, text: str) -> int:
-        return len(self._ids(text))
+        return len(self.encode(text))
 
 
 class PieceTokenizer:
@@ -107,6 +126,22 @@ class PieceTokenizer:
     def _encode(self, parts: list[str]) -> list[int]:
         return [len(ids) for ids in self._model.encode(parts, num_threads=1)]
 
+    def pieces(self) -> dict[int, bytes]:
+        """The bytes that each id stands for; special ones count as their names."""
+        found = {}
+        for i in range(self._model.vocab_size()):
+            piece = self._model.id_to_piece(i)
+            found[i] = bytes([int(piece[3:5], 16)]) if self._model.is_byte(i) else piece.replace("▁", " ").encode()
+        return found
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return self._model.encode(texts, num_threads=1)
+
+    @property
+    def cuts(self) -> bool:
+        """Whether texts may be cut before single spaces and the parts encoded alone."""
+        return self._cuts
+
     def _parts(self, text: str) -> list[str]:
         if not self._cuts:
             return [text]
