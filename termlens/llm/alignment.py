@@ -38,13 +38,14 @@ def common_ends(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     """The places of each number that both ascending lists hold."""
     if len(a) > len(b):
         return [(i, k) for k, i in common_ends(b, a)]
-    found, low = [], 0
+    found, low, size = [], 0, len(b)
     for i, end in enumerate(a):
-        step = 1
-        while low + step < len(b) and b[low + step] < end:
-            step *= 2
-        low = bisect_left(b, end, low + step // 2, min(low + step + 1, len(b)))
-        if low == len(b):
+        if low < size and b[low] < end:
+            step = 1
+            while low + step < size and b[low + step] < end:
+                step *= 2
+            low = bisect_left(b, end, low + step // 2, min(low + step + 1, size))
+        if low == size:
             break
         if b[low] == end:
             found.append((i, low))
@@ -80,12 +81,18 @@ class Aligner:
 
     def _aligned(self, text: str, b_ids: list[int]) -> Aligned | None:
         a_ids, spaced = self._a.encode(" " + text, special=False), b" " + text.encode()
-        a_bytes, b_bytes = [self._a_bytes[i] for i in a_ids], [self._b_bytes[i] for i in b_ids]
+        a_bytes, b_bytes = list(map(self._a_bytes.__getitem__, a_ids)), list(map(self._b_bytes.__getitem__, b_ids))
         if b"".join(a_bytes) != spaced or b"".join(b_bytes) != spaced:
             return None
         links: dict[int, int] = {}
         groups, a_from, b_from = [], 0, 0
         for i, k in common_ends(list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))):
+            if i == a_from and k == b_from:
+                a_id, b_id, a_from, b_from = a_ids[i], b_ids[k], i + 1, k + 1
+                groups.append(f"{a_id}|{b_id}")
+                pair = a_id << 32 | b_id
+                links[pair] = links.get(pair, 0) + 1
+                continue
             a_group, b_group = a_ids[a_from : i + 1], b_ids[b_from : k + 1]
             a_from, b_from = i + 1, k + 1
             groups.append(f"{','.join(map(str, a_group))}|{','.join(map(str, b_group))}")
