@@ -13,40 +13,67 @@ grams that they hold to the parts and get back how likely each is.
 
 from __future__ import annotations
 
+import functools
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from termlens.llm.storage import stored
 
 ORDER = 6
 #: The model's parts go by this many last bytes of a context. Grams up to that length are few in any corpus, and all parts know them.
 SHORT = 3
+#: How many parts there are for up to 8 GB of text. Different grams grow about with the square root of a corpus, and so do the parts.
 PARTS = 256
 #: What each byte seen in a context gives up of its count for bytes not seen there.
 DISCOUNT = 0.5
 END = 10  # a line feed, which no word holds
 
 
-def byte_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of each text, it and the ``ORDER`` bytes before it as one number; and the bytes per text."""
-    joined = [b" ".join(text.encode().lower().split()) + bytes([END]) for text in texts]
-    lengths = np.array([len(text) for text in joined], np.int64)
-    pad = bytes([END]) * ORDER
-    data = np.frombuffer(b"".join(pad + text for text in joined), np.uint8)
+#: Windows are made from about this many bytes at a time, each of which takes 8 bytes and more there.
+PIECE_BYTES = 1 << 20
+
+
+def _windows(runs: list[bytes]) -> np.ndarray:
+    """For each byte but the first ``ORDER`` of each run, it and the ``ORDER`` bytes before it as one number."""
+    data = np.frombuffer(b"".join(runs), np.uint8)
     windows = np.zeros(len(data), np.int64)
     for back in range(ORDER + 1):
         windows[back:] |= data[: len(data) - back].astype(np.int64) << (8 * back)
     own = np.ones(len(data), bool)
-    starts = np.cumsum(lengths + ORDER) - lengths - ORDER
-    own[(starts[:, None] + np.arange(ORDER)).ravel()] = False
-    return windows[own], lengths
+    lengths = np.array([len(run) for run in runs], np.int64)
+    own[(np.cumsum(lengths) - lengths)[:, None] + np.arange(ORDER)] = False
+    return windows[own]
+
+
+def byte_windows(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pieces of the windows of all bytes, with the numbers of the texts in each piece and how many it has of them.
+
+    Short texts share a piece, and a long one takes several.
+    """
+    numbers, runs, size = [], [], 0
+    for i, text in enumerate(texts):
+        data = bytes([END]) * ORDER + b" ".join(text.encode().lower().split()) + bytes([END])
+        for at in range(0, len(data) - ORDER, PIECE_BYTES):
+            numbers.append(i)
+            runs.append(data[at : at + PIECE_BYTES + ORDER])
+            size += len(runs[-1])
+            if size >= PIECE_BYTES:
+                yield _windows(runs), np.array(numbers), np.array([len(run) - ORDER for run in runs])
+                numbers, runs, size = [], [], 0
+    if runs:
+        yield _windows(runs), np.array(numbers), np.array([len(run) - ORDER for run in runs])
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,9 +158,10 @@ class PartialMatchingModel:
 
 def text_scores(texts: list[str], log_probabilities: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The log10 probability of each text, from the natural logarithms for its windows."""
-    windows, lengths = byte_windows(texts)
-    coded = [log_probabilities(windows[i : i + (1 << 20)]) for i in range(0, len(windows), 1 << 20)]
-    return np.add.reduceat(np.concatenate(coded), np.cumsum(lengths) - lengths) / np.log(10) if texts else np.zeros(0)
+    scores = np.zeros(len(texts))
+    for windows, numbers, lengths in byte_windows(texts):
+        np.add.at(scores, numbers, np.add.reduceat(log_probabilities(windows), np.cumsum(lengths) - lengths))
+    return scores / np.log(10)
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -171,7 +199,21 @@ def _shorter(grams: np.ndarray, n: np.ndarray, lengths: Iterable[int]) -> list[t
     return [summed([(grams & ((1 << 8 * length) - 1), n)]) for length in lengths]
 
 
-def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _in_blocks(block_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Number neighbouring rows so that those with one number hold about ``block_bytes`` bytes of text."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, before = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            # Empty texts take room too.
+            ends = before + np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64) + 100)
+            before = ends[-1] if len(ends) else before
+            yield batch.append_column("block", pa.array(first + ends // block_bytes))
+
+    return number
+
+
+def _counted(parts: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """What the texts of each block hold, with counts from the training texts.
 
     Rows with a ``part`` from 0 hold ``n`` packed windows that belong there and their
@@ -179,13 +221,13 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """
     for batch in batches:
         for block, rows in batch.groupby("block"):
-            learned = np.unique(byte_windows(rows["text"][rows["train"]].tolist())[0], return_counts=True)
-            others = np.unique(byte_windows(rows["text"][~rows["train"]].tolist())[0])
-            windows, n = summed([learned, (others, np.zeros(len(others), np.int64))])
+            learned = summed(np.unique(windows, return_counts=True) for windows, _, _ in byte_windows(rows["text"][rows["train"]]))
+            others = (np.unique(windows) for windows, _, _ in byte_windows(rows["text"][~rows["train"]]))
+            windows, n = summed(chain([learned], ((found, np.zeros(len(found), np.int64)) for found in others)))
             # The product spreads contexts that differ little over all parts.
-            part = (((windows >> 8) & ((1 << 8 * SHORT) - 1)) * 0x9E3779B1 >> 20) % PARTS
+            part = (((windows >> 8) & ((1 << 8 * SHORT) - 1)) * 0x9E3779B1 >> 20) % parts
             order = np.argsort(part, kind="stable")
-            ends = np.cumsum(np.bincount(part, minlength=PARTS))
+            ends = np.cumsum(np.bincount(part, minlength=parts))
             pieces = [(i, at) for i, at in enumerate(np.split(order, ends[:-1])) if len(at)]
             yield pd.DataFrame({
                 "block": block, "part": [i for i, _ in pieces], "key": 0, "n": [len(at) for _, at in pieces],
@@ -226,7 +268,7 @@ def window_probabilities(counts: DataFrame) -> DataFrame:
     return counts.where("part >= 0").groupBy("part").applyInPandas(coded, "block long, n long, windows binary, logs binary")
 
 
-def scored_documents(docs: DataFrame, train: Column, block_rows: int = 6000) -> DataFrame:
+def scored_documents(docs: DataFrame, train: Column, block_bytes: int = 1 << 24) -> DataFrame:
     """``doc_id``, ``train`` and the scores of each row of ``docs`` (``doc_id, text``), learned where ``train`` holds.
 
     ``n_tokens`` counts the words and the end, ``n_known`` those that the training texts
@@ -235,11 +277,13 @@ def scored_documents(docs: DataFrame, train: Column, block_rows: int = 6000) ->
     empty: it has only the end. Repeated rows count and are scored each on their own.
     """
     # Blocks of neighbouring rows, so that each gets only what concerns the words and grams it holds.
-    place = F.monotonically_increasing_id()
-    block = F.shiftright(place, 33) * (1 << 20) + F.floor(place.bitwiseAND((1 << 33) - 1) / block_rows)
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train"), block.alias("block"))
-    rows = stored(rows, "texts-in-blocks")
-    counted = rows.select("text", "train", "block").mapInPandas(_counted, "block long, part int, key long, n long, windows binary, counts binary")
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
+    rows = rows.mapInArrow(_in_blocks(block_bytes), StructType([*rows.schema, StructField("block", LongType())]))
+    rows = stored(rows.withColumn("bytes", F.octet_length("text")), "texts-in-blocks")
+    size = rows.agg(F.sum("bytes")).first()[0] or 0
+    parts = math.ceil(PARTS * max(1, size / (1 << 33)) ** 0.5)
+    counted = rows.select("text", "train", "block").mapInPandas(
+        functools.partial(_counted, parts), "block long, part int, key long, n long, windows binary, counts binary")
     counts = stored(counted, "text-counts")
     words = stored(counts.where("part = -1 and n > 0").groupBy("key").agg(F.sum("n").alias("count")), "word-counts")
     ends = rows.where("train").count()
@@ -254,10 +298,15 @@ def scored_documents(docs: DataFrame, train: Column, block_rows: int = 6000) ->
         words, pieces = known[known["windows"].isna()], known[known["windows"].notna()]
         counts = dict(zip(words["key"], words["n"], strict=True))
         windows = np.concatenate([unpacked(data, size) for data, size in zip(pieces["windows"], pieces["n"], strict=True)])
-        logs = np.frombuffer(b"".join(pieces["logs"]), np.float32).astype(float)
-        # A block that was counted in two goes has some windows twice.
-        windows, first = np.unique(windows, return_index=True)
-        places, logs = pd.Index(windows), logs[first]
+        order = np.argsort(windows)
+        windows, logs = windows[order], np.frombuffer(b"".join(pieces["logs"]), np.float32)[order]
+
+        def look_up(wanted: np.ndarray) -> np.ndarray:
+            order = np.argsort(wanted)  # neighbours are found sooner
+            result = np.empty(len(wanted))
+            result[order] = logs[np.searchsorted(windows, wanted[order])]
+            return result
+
         seen: dict[bytes, int] = {}
         found = []
         for text in texts["text"]:
@@ -269,10 +318,10 @@ def scored_documents(docs: DataFrame, train: Column, block_rows: int = 6000) ->
             found.append((len(n), int((n > 0).sum()), float(np.log10((n + 0.1) / unit).sum())))
         result = texts[["doc_id", "train"]].astype({"doc_id": "Int64"})
         result[["n_tokens", "n_known", "base_score"]] = pd.DataFrame(found, index=texts.index)
-        return result.assign(train_tokens=total, score=text_scores(texts["text"].tolist(), lambda found: logs[places.get_indexer(found)]))
+        return result.assign(train_tokens=total, score=text_scores(texts["text"].tolist(), look_up))
 
     schema = "doc_id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return rows.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(score, schema)
+    return rows.drop("bytes").groupBy("block").cogroup(known.groupBy("block")).applyInPandas(score, schema)
 
 
 def corpus_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from termlens.llm import language_model
 from termlens.llm.language_model import DISCOUNT, ORDER, PartialMatchingModel, byte_windows, corpus_scores, scored_documents
 
 
 def model_of(texts):
     counts = []
     for k in range(ORDER + 1):
-        grams = byte_windows(texts)[0] & ((1 << 8 * (k + 1)) - 1)
+        grams = np.concatenate([windows for windows, _, _ in byte_windows(texts)]) & ((1 << 8 * (k + 1)) - 1)
         counts.append(np.unique(grams, return_counts=True))
     return PartialMatchingModel(counts)
 
@@ -46,11 +47,14 @@ def coded(texts, text):
     return total
 
 
-def test_model_codes_with_escapes_and_exclusion():
+def test_model_codes_with_escapes_and_exclusion(monkeypatch):
     draw = random.Random(3)
     texts = ["".join(draw.choices("abc d", k=40)) for _ in range(30)]
     new = ["".join(draw.choices("abcde fé", k=25)) for _ in range(40)] + ["", "  ", "a"]
-    assert model_of(texts).scores(new) == pytest.approx([coded(texts, t) for t in new], rel=1e-5)
+    expected = pytest.approx([coded(texts, t) for t in new], rel=1e-5)
+    assert model_of(texts).scores(new) == expected
+    monkeypatch.setattr(language_model, "PIECE_BYTES", 7)  # texts longer than a piece
+    assert model_of(texts).scores(new) == expected
 
 
 def test_scores_of_documents(spark):
@@ -60,7 +64,7 @@ def test_scores_of_documents(spark):
     for i, text, _ in rows:
         if i is not None and i % 5:
             train.update([*(text or "").lower().split(), None])
-    found = scored_documents(docs, F.col("doc_id") % 5 != 0, block_rows=8).collect()
+    found = scored_documents(docs, F.col("doc_id") % 5 != 0, block_bytes=1000).collect()
     n, unit = sum(train.values()), sum(train.values()) + 0.1 * (len(train) + 1)
     expected = []
     for i, text, _ in rows:
@@ -79,7 +83,7 @@ def test_rare_grams_of_a_large_corpus_count(spark):
     new = ["zyxwvut quorzim", "a zyxwvut", "quorzim bcd", "ünseen"]
     rows = [(i, text, i < len(texts)) for i, text in enumerate(texts + new)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
-    found = {r.doc_id: r.score for r in scored_documents(docs, F.col("train"), block_rows=500).where(f"doc_id >= {len(texts)}").collect()}
+    found = {r.doc_id: r.score for r in scored_documents(docs, F.col("train"), block_bytes=1_500_000).where(f"doc_id >= {len(texts)}").collect()}
     expected = model_of(texts).scores(new)
     assert [found[len(texts) + i] for i in range(len(new))] == pytest.approx(list(expected), rel=1e-5)
 
