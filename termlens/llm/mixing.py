@@ -112,21 +112,17 @@ def mix_sources(docs: DataFrame, keep: Sequence[str], weights: Sequence[float] =
     )
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix as documents, with the columns of ``docs``.
+def mixed_documents(docs: DataFrame, seed: int = 42, **options) -> DataFrame:
+    """The mix as documents, with the columns of ``docs``: each comes as often as it is taken.
 
-    A document comes once for each time that it is taken whole, and once more, shortened
-    to its first words, where it is taken in part.
+    No text is changed. Where the mix takes a part of a document, a seeded draw decides
+    whether it comes once more, with that part as its chance, so that the sources still come
+    near their targets. Null and empty texts have no words to give and are left out.
     """
-    mix = mix_sources(docs, docs.columns, **options).where("taken > 0")
-    whole = F.floor(F.col("taken") / F.col("size"))
-    part = F.col("taken") % F.col("size")
-    copies = F.concat(F.array_repeat(F.col("size"), whole.cast("int")), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<bigint>")))
-    mix = mix.select("row", "size", F.explode(copies).alias("words"))
-    start = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(f"({WORD})")), 1, F.col("words").cast("int")), " ")
-    mix = mix.withColumn("text", F.when(F.col("words") == F.col("size"), F.col("row.text")).otherwise(start))
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return mix.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
+    mix = mix_sources(docs, docs.columns, seed=seed, **options).where("taken > 0")
+    chance = F.pmod(F.xxhash64(F.lit(seed), "row.doc_id", "taken"), F.lit(1 << 20)) / (1 << 20)
+    copies = F.floor(F.col("taken") / F.col("size") + chance).cast("int")
+    return mix.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
 
 
 def corpus_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Quality rules whose thresholds follow the corpus instead of being fixed.
 
 Each document is measured once. Mergeable quantile sketches then describe, for every
-language and source, how the measures are spread, and a document is kept unless one of
-its measures lies far above what is usual where it comes from.
+language and source, how the measures are spread. The limits follow from these sketches, and
+a document is kept unless one of its measures lies far above what is usual where it comes from.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,28 @@ from pyspark.sql import functions as F
 from termlens.llm.storage import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
-#: Shares that are high in bad text, and how far above the usual spread each may lie at least.
-SHARES = {
-    "symbol_share": (lambda m: m["n_symbols"] / m["word_chars"], 0.05),
-    "repeated_line_share": (lambda m: m["n_dup_lines"] / m["n_lines"], 0.50),
-    "repeated_word_share": (lambda m: m["n_repeat_words"] / m["n_words"], 0.40),
+
+
+class Rule(NamedTuple):
+    """A measure that is high in bad text, and how its limit follows from a group's quantiles.
+
+    The limit lies ``SPREAD`` times as far above the median as the farthest of the quantiles
+    ``reach`` lies from it, and at least ``margin`` above, for groups without any spread. It is
+    ``most`` at the most. Bad texts move the limit only where they reach one of the quantiles.
+    """
+
+    measure: Callable[[dict[str, Column]], Column]
+    reach: tuple[float, ...]
+    margin: float
+    most: float
+
+
+SPREAD = 8.0
+RULES = {
+    "word_length": Rule(lambda m: m["word_chars"] / m["n_words"], (0.25, 0.75), 0.5, 1000.0),
+    "symbol_share": Rule(lambda m: m["n_symbols"] / m["word_chars"], (0.25,), 0.05, 0.5),
+    "repeated_line_share": Rule(lambda m: m["n_dup_lines"] / m["n_lines"], (0.9,), 0.5, 0.9),
+    "repeated_word_share": Rule(lambda m: m["n_repeat_words"] / m["n_words"], (0.9,), 0.15, 0.5),
 }
 
 
@@ -69,19 +87,15 @@ def text_measures(text: Column) -> Column:
     )))
 
 
-def thresholds(measured: DataFrame, spread: float = 8.0) -> DataFrame:
-    """``lang, source`` and the highest usual value of each share there.
+def thresholds(measured: DataFrame) -> DataFrame:
+    """``lang, source`` and the highest usual value of each measure there, from one sketch of it."""
+    sketches = measured.groupBy("lang", "source").agg(*(F.kll_sketch_agg_double(name).alias(name) for name in RULES))
 
-    The limit lies ``spread`` times as far above the median as the tenth percentile lies
-    below it, and at least the share's own margin above the median. Both stay put as long
-    as less than half of a group's documents are bad.
-    """
-    sketches = measured.groupBy("lang", "source").agg(*(F.kll_sketch_agg_double(name).alias(name) for name in SHARES))
-    low, middle = (lambda name, q=q: F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.1, 0.5))
-    return sketches.select("lang", "source", *(
-        (middle(name) + F.greatest(F.lit(margin), spread * (middle(name) - low(name)))).alias(f"most_{name}")
-        for name, (_, margin) in SHARES.items()
-    ))
+    def limit(name: str, rule: Rule) -> Column:
+        middle, *reach = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, *rule.reach))
+        return F.least(F.lit(rule.most), middle + F.greatest(F.lit(rule.margin), *(SPREAD * F.abs(q - middle) for q in reach)))
+
+    return sketches.select("lang", "source", *(limit(*item).alias(f"most_{item[0]}") for item in RULES.items()))
 
 
 def judged_documents(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -98,11 +112,10 @@ def judged_documents(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     )
     m = {name: F.col(name) for name in measured.columns}
-    shares = {name: F.when(F.col("n_words") > 0, share(m)).otherwise(0.0) for name, (share, _) in SHARES.items()}
-    measured = measured.withColumns(shares)
+    measured = measured.withColumns({name: F.when(F.col("n_words") > 0, rule.measure(m)).otherwise(0.0) for name, rule in RULES.items()})
     limits = thresholds(measured).withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
     usual = F.lit(True)
-    for name in SHARES:
+    for name in RULES:
         usual = usual & (F.col(name) <= F.col(f"most_{name}"))
     joined = measured.join(
         limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left"
@@ -111,7 +124,7 @@ def judged_documents(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the quality rules keep, with the same columns."""
+    """The rows of ``docs`` that the quality rules keep, with the same columns; null and empty texts go."""
     return judged_documents(docs, docs.columns).where("kept").select("row.*")
 
 
@@ -119,5 +132,5 @@ def corpus_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     judged = judged_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), ["doc_id"])
     return judged.select(
-        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *SHARES
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *RULES
     )

@@ -3,13 +3,15 @@
 import math
 import os
 import random
+import zlib
 from bisect import bisect_left, insort
 from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from termlens.llm.packing import configurations, pack_pieces, token_pieces
+from termlens.llm.packing import configurations, pack_pieces, packed_documents, token_pieces
 from termlens.llm.tokenizing import load_tokenizer
 
 
@@ -63,3 +65,20 @@ def test_pieces_give_back_the_ids(spark):
         assert [r.piece for r in pieces] == list(range(len(pieces)))
         assert [r.start for r in pieces] == np.cumsum([0, *(r.length for r in pieces)]).tolist()[:-1]
         assert all(r.length == 8 for r in pieces[1:]) and 0 < pieces[0].length <= 8
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_documents_with_long_white_space(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = {1: "a" + " " * 2_000_000 + "b", 2: "short", 3: None}
+    docs = spark.createDataFrame([(k, t, 1) for k, t in texts.items()], "doc_id long, text string, length int")
+    found = packed_documents(docs, file, 2048)
+    assert found.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    rows = found.collect()
+    assert_packed(rows, 2048)
+    tokenizer = Tokenizer.from_file(file)
+    for k, text in texts.items():
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        pieces = sorted((r for r in rows if r.doc_id == k), key=lambda r: r.piece)
+        assert sum(r.length for r in pieces) == len(ids)
+        assert all(r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes()) for r in pieces)

@@ -23,3 +23,18 @@ def test_stages(spark, data_root):
     for row in packed:
         used[row.sequence_id] = used.get(row.sequence_id, 0) + row.length
     assert max(used.values()) <= 2048 and sum(used.values()) > 0.99 * 2048 * (len(used) - 1)
+
+
+def test_odd_documents(spark, data_root):
+    """Null texts, repeated rows, an empty table and a further column pass through every stage."""
+    from corpus_pipeline import STAGES, run
+
+    folder = f"{data_root}/odd"
+    assert run(spark, folder).columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = docs.unionByName(docs.limit(20)).selectExpr("*", "1 AS score", "'x' AS row", "2 AS taken")
+    given = {tuple(row) for row in docs.collect()}
+    for _, stage in STAGES[:-1]:
+        assert stage(spark, docs.limit(0), folder).count() == 0
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns and {tuple(row) for row in kept.collect()} <= given
