@@ -213,11 +213,22 @@ def _in_blocks(block_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return number
 
 
+def _dealt(block: int, keys: np.ndarray, n: np.ndarray, part: np.ndarray, parts: int, first: int = 0) -> pd.DataFrame:
+    """Rows that hold the packed ``keys`` and counts ``n`` for each part."""
+    order = np.argsort(part, kind="stable")
+    pieces = np.split(order, np.cumsum(np.bincount(part, minlength=parts))[:-1])
+    return pd.DataFrame({
+        "block": block, "part": range(first, first + parts), "key": 0, "n": list(map(len, pieces)),
+        "keys": [packed(keys[at]) for at in pieces], "counts": [packed(n[at]) for at in pieces],
+    })
+
+
 def _counted(parts: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """What the texts of each block hold, with counts from the training texts.
 
-    Rows with a ``part`` from 0 hold ``n`` packed windows that belong there and their
-    counts. Part -1 has the hash of a word as ``key``, part -2 a gram of ``SHORT`` bytes.
+    Rows with a ``part`` below ``parts`` hold ``n`` packed windows that belong there and their
+    counts. As many parts follow for the hashes of words. Part -1 has a gram of ``SHORT``
+    bytes as ``key``.
     """
     for batch in batches:
         for block, rows in batch.groupby("block"):
@@ -226,46 +237,58 @@ def _counted(parts: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
             windows, n = summed(chain([learned], ((found, np.zeros(len(found), np.int64)) for found in others)))
             # The product spreads contexts that differ little over all parts.
             part = (((windows >> 8) & ((1 << 8 * SHORT) - 1)) * 0x9E3779B1 >> 20) % parts
-            order = np.argsort(part, kind="stable")
-            ends = np.cumsum(np.bincount(part, minlength=parts))
-            pieces = [(i, at) for i, at in enumerate(np.split(order, ends[:-1])) if len(at)]
-            yield pd.DataFrame({
-                "block": block, "part": [i for i, _ in pieces], "key": 0, "n": [len(at) for _, at in pieces],
-                "windows": [packed(windows[at]) for _, at in pieces], "counts": [packed(n[at]) for _, at in pieces],
-            })
+            dealt = _dealt(block, windows, n, part, parts)
+            yield dealt[dealt["n"] > 0]
             [(grams, n)] = _shorter(*learned, [SHORT])
-            yield pd.DataFrame({"block": block, "part": -2, "key": grams, "n": n, "windows": None, "counts": None})
+            yield pd.DataFrame({"block": block, "part": -1, "key": grams, "n": n, "keys": None, "counts": None})
             counts: dict[bytes, int] = {}
             for text, train in zip(rows["text"], rows["train"], strict=True):
                 for word in text.encode().lower().split():
                     counts[word] = counts.get(word, 0) + train
-            yield pd.DataFrame({
-                "block": block, "part": -1, "key": list(map(word_hash, counts)), "n": list(map(int, counts.values())), "windows": None, "counts": None,
-            })
+            hashes, n = summed([(np.fromiter(map(word_hash, counts), np.int64, len(counts)), np.fromiter(counts.values(), np.int64, len(counts)))])
+            yield _dealt(block, hashes, n, hashes % parts, parts, parts)
 
 
 def word_hash(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word) - (1 << 63)
+    return xxhash.xxh64_intdigest(word) >> 1
+
 
+def known_pieces(counts: DataFrame, parts: int) -> DataFrame:
+    """``block, part, n, keys, values``: what the training texts say about the packed keys of each block.
 
-def window_probabilities(counts: DataFrame) -> DataFrame:
-    """``block, n, windows, logs``: the natural logarithms (32-bit floats) for the packed windows of each block."""
-    grams = counts.where("part = -2").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    For windows the values are natural logarithms of probabilities (32-bit floats), for words
+    packed counts. With words come the different words (``n_different``) and all occurrences
+    (``n_words``) in their part of the training texts; every block gets those of every part.
+    """
+    grams = counts.where("part = -1").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     learned = grams["key"].to_numpy(), grams["n"].to_numpy()
     short = counts.sparkSession.sparkContext.broadcast(_shorter(*learned, range(1, SHORT + 1)) if len(grams) else [])
 
-    def coded(pieces: pd.DataFrame) -> pd.DataFrame:
+    def looked_up(pieces: pd.DataFrame) -> pd.DataFrame:
         def learned() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for size, windows, counts in zip(pieces["n"], pieces["windows"], pieces["counts"], strict=True):
+            for size, keys, counts in zip(pieces["n"], pieces["keys"], pieces["counts"], strict=True):
                 n = unpacked(counts, size)
-                yield unpacked(windows, size)[n > 0], n[n > 0]
+                yield unpacked(keys, size)[n > 0], n[n > 0]
+
+        keys, n = summed(learned())
+        if pieces["part"].iloc[0] < parts:
+            model = PartialMatchingModel(short.value + (_shorter(keys, n, range(SHORT + 1, ORDER + 2)) if len(keys) else []))
+            value = lambda windows: model.log_probabilities(windows).astype(np.float32).tobytes()
+            totals = {"n_different": None, "n_words": None}
+        else:
+            # Behind all hashes stands one that no word has.
+            keys, n = np.append(keys, np.iinfo(np.int64).max), np.append(n, 0)
+
+            def value(words: np.ndarray) -> bytes:
+                at, found = _find(keys, words)
+                return packed(np.where(found, n[at], 0))
 
-        grams, n = summed(learned())
-        model = PartialMatchingModel(short.value + (_shorter(grams, n, range(SHORT + 1, ORDER + 2)) if len(grams) else []))
-        logs = [model.log_probabilities(unpacked(windows, size)).astype(np.float32).tobytes() for size, windows in zip(pieces["n"], pieces["windows"], strict=True)]
-        return pieces[["block", "n", "windows"]].assign(logs=logs)
+            totals = {"n_different": len(keys) - 1, "n_words": int(n.sum())}
+        values = [value(unpacked(keys, size)) for size, keys in zip(pieces["n"], pieces["keys"], strict=True)]
+        return pieces[["block", "part", "n", "keys"]].assign(values=values, **totals)
 
-    return counts.where("part >= 0").groupBy("part").applyInPandas(coded, "block long, n long, windows binary, logs binary")
+    return counts.where("part >= 0").groupBy("part").applyInPandas(
+        looked_up, "block long, part int, n long, keys binary, values binary, n_different long, n_words long")
 
 
 def scored_documents(docs: DataFrame, train: Column, block_bytes: int = 1 << 24) -> DataFrame:
@@ -283,23 +306,23 @@ def scored_documents(docs: DataFrame, train: Column, block_bytes: int = 1 << 24)
     size = rows.agg(F.sum("bytes")).first()[0] or 0
     parts = math.ceil(PARTS * max(1, size / (1 << 33)) ** 0.5)
     counted = rows.select("text", "train", "block").mapInPandas(
-        functools.partial(_counted, parts), "block long, part int, key long, n long, windows binary, counts binary")
+        functools.partial(_counted, parts), "block long, part int, key long, n long, keys binary, counts binary")
     counts = stored(counted, "text-counts")
-    words = stored(counts.where("part = -1 and n > 0").groupBy("key").agg(F.sum("n").alias("count")), "word-counts")
     ends = rows.where("train").count()
-    distinct, n_words = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    total, vocabulary = n_words + ends, distinct + (ends > 0)
-    known = counts.where("part = -1").select("block", "key").join(words, "key")
-    known = known.select("block", "key", F.col("count").alias("n"), *(F.lit(None).cast("binary").alias(name) for name in ("windows", "logs")))
-    known = known.unionByName(window_probabilities(counts).withColumn("key", F.lit(0).cast("long")))
-    unit = total + 0.1 * (vocabulary + 1)
 
     def score(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        words, pieces = known[known["windows"].isna()], known[known["windows"].notna()]
-        counts = dict(zip(words["key"], words["n"], strict=True))
-        windows = np.concatenate([unpacked(data, size) for data, size in zip(pieces["windows"], pieces["n"], strict=True)])
+        words, pieces = known[known["n_words"].notna()], known[known["n_words"].isna()]
+        both = lambda name: (unpacked(data, size) for data, size in zip(words[name], words["n"], strict=True))
+        counts: dict[int, int] = {}
+        for hashes, n in zip(both("keys"), both("values"), strict=True):
+            counts.update(zip(hashes.tolist(), n.tolist(), strict=True))
+        # A block that was counted in two goes has each part's totals twice.
+        totals = words.drop_duplicates("part")[["n_different", "n_words"]].sum().astype(int)
+        total = int(totals["n_words"]) + ends
+        unit = total + 0.1 * (int(totals["n_different"]) + (ends > 0) + 1)
+        windows = np.concatenate([unpacked(data, size) for data, size in zip(pieces["keys"], pieces["n"], strict=True)])
         order = np.argsort(windows)
-        windows, logs = windows[order], np.frombuffer(b"".join(pieces["logs"]), np.float32)[order]
+        windows, logs = windows[order], np.frombuffer(b"".join(pieces["values"]), np.float32)[order]
 
         def look_up(wanted: np.ndarray) -> np.ndarray:
             order = np.argsort(wanted)  # neighbours are found sooner
@@ -321,7 +344,7 @@ def scored_documents(docs: DataFrame, train: Column, block_bytes: int = 1 << 24)
         return result.assign(train_tokens=total, score=text_scores(texts["text"].tolist(), look_up))
 
     schema = "doc_id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return rows.drop("bytes").groupBy("block").cogroup(known.groupBy("block")).applyInPandas(score, schema)
+    return rows.drop("bytes").groupBy("block").cogroup(known_pieces(counts, parts).groupBy("block")).applyInPandas(score, schema)
 
 
 def corpus_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
