@@ -27,7 +27,6 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from termlens.llm.storage import stored
 
@@ -200,17 +199,44 @@ def _shorter(grams: np.ndarray, n: np.ndarray, lengths: Iterable[int]) -> list[t
 
 
 def _in_blocks(block_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Number neighbouring rows so that those with one number hold about ``block_bytes`` bytes of text."""
+    """Pack neighbouring rows (``doc_id, text, train``) into blocks of about ``block_bytes`` bytes of text."""
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, before = TaskContext.get().partitionId() << 32, 0
+    def packed_block(block: int, rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_table(pa.Table.from_batches(rows).combine_chunks())
+        n_train = sum(pc.sum(batch.column("train"), min_count=0).as_py() for batch in rows)
+        return pa.RecordBatch.from_pydict({"block": [block], "docs": [sink.getvalue().to_pybytes()], "n_train": [n_train]})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, waiting, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
+            if not batch.num_rows:
+                continue
             # Empty texts take room too.
-            ends = before + np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64) + 100)
-            before = ends[-1] if len(ends) else before
-            yield batch.append_column("block", pa.array(first + ends // block_bytes))
+            ends = size + np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64) + 100)
+            start = 0
+            for full in np.flatnonzero(np.diff(ends // block_bytes, prepend=size // block_bytes)) + 1:
+                yield packed_block(block, [*waiting, batch.slice(start, full - start)])
+                block, waiting, start = block + 1, [], int(full)
+            if start < batch.num_rows:
+                waiting.append(batch.slice(start))
+            size = int(ends[-1])
+        if waiting:
+            yield packed_block(block, waiting)
+
+    return pack
+
 
-    return number
+def _rows(docs: bytes) -> pd.DataFrame:
+    """The rows of a packed block."""
+    return pa.ipc.open_stream(docs).read_pandas()
+
+
+def _window_parts(windows: np.ndarray, parts: int) -> np.ndarray:
+    """Which part each window belongs to, by the last ``SHORT`` bytes of its context."""
+    # The product spreads contexts that differ little over all parts.
+    return (((windows >> 8) & ((1 << 8 * SHORT) - 1)) * 0x9E3779B1 >> 20) % parts
 
 
 def _dealt(block: int, keys: np.ndarray, n: np.ndarray, part: np.ndarray, parts: int, first: int = 0) -> pd.DataFrame:
@@ -231,14 +257,12 @@ def _counted(parts: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
     bytes as ``key``.
     """
     for batch in batches:
-        for block, rows in batch.groupby("block"):
+        for block, docs in zip(batch["block"], batch["docs"], strict=True):
+            rows = _rows(docs)
             learned = summed(np.unique(windows, return_counts=True) for windows, _, _ in byte_windows(rows["text"][rows["train"]]))
             others = (np.unique(windows) for windows, _, _ in byte_windows(rows["text"][~rows["train"]]))
             windows, n = summed(chain([learned], ((found, np.zeros(len(found), np.int64)) for found in others)))
-            # The product spreads contexts that differ little over all parts.
-            part = (((windows >> 8) & ((1 << 8 * SHORT) - 1)) * 0x9E3779B1 >> 20) % parts
-            dealt = _dealt(block, windows, n, part, parts)
-            yield dealt[dealt["n"] > 0]
+            yield _dealt(block, windows, n, _window_parts(windows, parts), parts)
             [(grams, n)] = _shorter(*learned, [SHORT])
             yield pd.DataFrame({"block": block, "part": -1, "key": grams, "n": n, "keys": None, "counts": None})
             counts: dict[bytes, int] = {}
@@ -254,7 +278,7 @@ def word_hash(word: bytes) -> int:
 
 
 def known_pieces(counts: DataFrame, parts: int) -> DataFrame:
-    """``block, part, n, keys, values``: what the training texts say about the packed keys of each block.
+    """``block, part, n, values``: what the training texts say about the keys of each block, in their order.
 
     For windows the values are natural logarithms of probabilities (32-bit floats), for words
     packed counts. With words come the different words (``n_different``) and all occurrences
@@ -285,10 +309,10 @@ def known_pieces(counts: DataFrame, parts: int) -> DataFrame:
 
             totals = {"n_different": len(keys) - 1, "n_words": int(n.sum())}
         values = [value(unpacked(keys, size)) for size, keys in zip(pieces["n"], pieces["keys"], strict=True)]
-        return pieces[["block", "part", "n", "keys"]].assign(values=values, **totals)
+        return pieces[["block", "part", "n"]].assign(values=values, **totals)
 
     return counts.where("part >= 0").groupBy("part").applyInPandas(
-        looked_up, "block long, part int, n long, keys binary, values binary, n_different long, n_words long")
+        looked_up, "block long, part int, n long, values binary, n_different long, n_words long")
 
 
 def scored_documents(docs: DataFrame, train: Column, block_bytes: int = 1 << 24) -> DataFrame:
@@ -300,29 +324,28 @@ def scored_documents(docs: DataFrame, train: Column, block_bytes: int = 1 << 24)
     empty: it has only the end. Repeated rows count and are scored each on their own.
     """
     # Blocks of neighbouring rows, so that each gets only what concerns the words and grams it holds.
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
-    rows = rows.mapInArrow(_in_blocks(block_bytes), StructType([*rows.schema, StructField("block", LongType())]))
-    rows = stored(rows.withColumn("bytes", F.octet_length("text")), "texts-in-blocks")
-    size = rows.agg(F.sum("bytes")).first()[0] or 0
-    parts = math.ceil(PARTS * max(1, size / (1 << 33)) ** 0.5)
-    counted = rows.select("text", "train", "block").mapInPandas(
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
+    rows = stored(rows.mapInArrow(_in_blocks(block_bytes), "block long, docs binary, n_train long"), "texts-in-blocks")
+    n_blocks, ends = rows.agg(F.count("*"), F.coalesce(F.sum("n_train"), F.lit(0))).first()
+    parts = math.ceil(PARTS * max(1, n_blocks * block_bytes / (1 << 33)) ** 0.5)
+    counted = rows.select("block", "docs").mapInPandas(
         functools.partial(_counted, parts), "block long, part int, key long, n long, keys binary, counts binary")
     counts = stored(counted, "text-counts")
-    ends = rows.where("train").count()
-
-    def score(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        words, pieces = known[known["n_words"].notna()], known[known["n_words"].isna()]
-        both = lambda name: (unpacked(data, size) for data, size in zip(words[name], words["n"], strict=True))
-        counts: dict[int, int] = {}
-        for hashes, n in zip(both("keys"), both("values"), strict=True):
-            counts.update(zip(hashes.tolist(), n.tolist(), strict=True))
-        # A block that was counted in two goes has each part's totals twice.
-        totals = words.drop_duplicates("part")[["n_different", "n_words"]].sum().astype(int)
-        total = int(totals["n_words"]) + ends
-        unit = total + 0.1 * (int(totals["n_different"]) + (ends > 0) + 1)
-        windows = np.concatenate([unpacked(data, size) for data, size in zip(pieces["keys"], pieces["n"], strict=True)])
-        order = np.argsort(windows)
-        windows, logs = windows[order], np.frombuffer(b"".join(pieces["values"]), np.float32)[order]
+
+    def score(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        texts, known = _rows(block["docs"].iloc[0]), known.sort_values("part")
+        words, pieces = known[known["part"] >= parts], known[known["part"] < parts]
+        total = int(words["n_words"].sum()) + ends
+        unit = total + 0.1 * (int(words["n_different"].sum()) + (ends > 0) + 1)
+        # The values came in the order in which the block's keys were dealt to the parts.
+        different = {word for text in texts["text"] for word in text.encode().lower().split()}
+        hashes = np.unique(np.fromiter(map(word_hash, different), np.int64, len(different)))
+        hashes = hashes[np.argsort(hashes % parts, kind="stable")]
+        n = np.concatenate([unpacked(data, size) for data, size in zip(words["values"], words["n"], strict=True)])
+        counts = dict(zip(hashes.tolist(), n.tolist(), strict=True))
+        windows, _ = summed((found := np.unique(windows), found) for windows, _, _ in byte_windows(texts["text"]))
+        logs = np.empty(len(windows), np.float32)
+        logs[np.argsort(_window_parts(windows, parts), kind="stable")] = np.frombuffer(b"".join(pieces["values"]), np.float32)
 
         def look_up(wanted: np.ndarray) -> np.ndarray:
             order = np.argsort(wanted)  # neighbours are found sooner
@@ -336,7 +359,7 @@ def scored_documents(docs: DataFrame, train: Column, block_bytes: int = 1 << 24)
             tokens = text.encode().lower().split()
             for word in tokens:
                 if word not in seen:
-                    seen[word] = counts.get(word_hash(word), 0)
+                    seen[word] = counts[word_hash(word)]
             n = np.array([*map(seen.__getitem__, tokens), ends], float)
             found.append((len(n), int((n > 0).sum()), float(np.log10((n + 0.1) / unit).sum())))
         result = texts[["doc_id", "train"]].astype({"doc_id": "Int64"})
@@ -344,7 +367,7 @@ def scored_documents(docs: DataFrame, train: Column, block_bytes: int = 1 << 24)
         return result.assign(train_tokens=total, score=text_scores(texts["text"].tolist(), look_up))
 
     schema = "doc_id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return rows.drop("bytes").groupBy("block").cogroup(known_pieces(counts, parts).groupBy("block")).applyInPandas(score, schema)
+    return rows.select("block", "docs").groupBy("block").cogroup(known_pieces(counts, parts).groupBy("block")).applyInPandas(score, schema)
 
 
 def corpus_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
