@@ -14,7 +14,7 @@ of the corpus costs no more than its distinct terms per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens.functions.text import normalize_terms
@@ -80,18 +80,19 @@ def pair_table(docs: DataFrame, stopwords: Stopwords = None, text_col: str = "te
 def count_table_from_pairs(pairs: DataFrame) -> DataFrame:
     """The tagged count table ``kind, category, term, docs`` from ``pair_table`` rows.
 
-    Grouping sets over the (already aggregated) pair table give all four kinds in one
-    pass: (category, term) yields ``_A_`` rows and, for marker rows, ``_cat_`` rows;
-    (term) yields ``_w_`` rows and, for marker rows, the single ``_n_`` row.
+    The pairs are dealt by term once. There each term has one entry for each of its
+    categories, which are passed on as ``_A_`` rows (``_cat_`` rows for the markers), and
+    their sum is the term's ``_w_`` row (the single ``_n_`` row for the markers).
     """
-    g = pairs.groupingSets([["category", "term"], ["term"]], "category", "term").agg(
-        F.sum("docs").cast("bigint").alias("docs"), F.grouping("category").alias("_rolled"))
-    kind = (F.when(F.col("_rolled") == 0, F.when(F.col("term").isNull(), F.lit(KIND_CATEGORY))
-                   .otherwise(F.lit(KIND_PAIR)))
-            .otherwise(F.when(F.col("term").isNull(), F.lit(KIND_TOTAL)).otherwise(F.lit(KIND_TERM))))
-    return g.select(kind.alias("kind"),
-                    F.when(F.col("_rolled") == 0, F.col("category")).alias("category"),
-                    "term", "docs")
+    no_term = F.col("term").isNull()
+
+    def row(if_marker: str, otherwise: str, category: Column, docs: Column) -> Column:
+        return F.struct(F.when(no_term, if_marker).otherwise(otherwise).alias("kind"), category.alias("category"), docs.cast("bigint").alias("docs"))
+
+    by_term = pairs.groupBy("term").agg(F.collect_list(F.struct("category", "docs")).alias("entries"), F.sum("docs").alias("total"))
+    entries = F.transform("entries", lambda entry: row(KIND_CATEGORY, KIND_PAIR, entry["category"], entry["docs"]))
+    total = row(KIND_TOTAL, KIND_TERM, F.lit(None).cast("string"), F.col("total"))
+    return by_term.select("term", F.inline(F.concat(entries, F.array(total)))).select("kind", "category", "term", "docs")
 
 
 def count_table(docs: DataFrame, stopwords: Stopwords = None, text_col: str = "text",

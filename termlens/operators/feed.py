@@ -6,8 +6,8 @@ one JSON object whose ``reviewText`` is a JSON string. Invalid lines get a reaso
 ``malformed`` (not one JSON object) or ``no_text`` (an object whose ``reviewText`` is
 missing, null or not a string).
 
-Lines are parsed once into Spark's VARIANT type (an object repeating a key counts as
-malformed), so every field's JSON type can be checked: a declared field that is
+Lines are parsed into Spark's VARIANT type, so every field's JSON type can be checked (of a
+key that an object repeats, the last value counts): a declared field that is
 missing, null or of another JSON type (a string where a number is expected, a fraction
 where an integer is expected) reads as NULL instead of being coerced, and the line
 still loads when its text is a string.
@@ -72,7 +72,8 @@ def classify_lines(lines: DataFrame, line_col: str = "line", text_field: str = "
     # The parser stops after the first complete value, so the body is parsed as the first
     # item of an array whose second marks the end of the line. Text after the object breaks
     # the array, closes it before the mark or pushes the mark further back.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{LINE_END}"]')))
+    text = F.concat(F.lit("["), body, F.lit(f',"{LINE_END}"]'))
+    wrapped = F.try_parse_json(text)
     # Each line is parsed exactly once. A filter on a column of a plain projection is
     # pushed below it with the column's expression inlined, which would parse the line
     # again for every filter; a generator's output is computed once and filters on it
@@ -84,13 +85,27 @@ def classify_lines(lines: DataFrame, line_col: str = "line", text_field: str = "
     once = lines.select("*", parsed_once)
     single = F.try_variant_get(F.col("_wrapped"), "$[1]", "string") == F.lit(LINE_END)
     obj = F.when(F.col("_braced") & single, F.variant_get(F.col("_wrapped"), "$[0]", "variant"))
-    with_json = once.withColumn("_json", obj).drop("_wrapped", "_braced")
+    fields = dict.fromkeys([*(name for name, _ in REVIEW_FIELDS), text_field])
+    repeating = F.when(F.col("_braced") & F.col("_wrapped").isNull(), _last_values(body, text, list(fields)))
+    with_json = once.withColumn("_json", F.coalesce(obj, repeating)).drop("_wrapped", "_braced")
     reason = (F.when(F.col("blank"), F.lit(None).cast("string"))
               .when(F.col("_json").isNull(), F.lit(MALFORMED))
               .when(_json_type(F.col("_json"), text_field) != F.lit("STRING"), F.lit(NO_TEXT)))
     return with_json.withColumn("reason", reason)
 
 
+def _last_values(body: Column, wrapped: Column, fields: list[str]) -> Column:
+    """The object in ``body`` as VARIANT with the last value of each of ``fields``; NULL unless it is one object.
+
+    The VARIANT parser rejects an object that repeats a key. Reading by a schema doesn't.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(wrapped, "array<string>", strict)
+    single = (F.size(items) == 2) & (F.get(items, F.lit(1)) == F.lit(LINE_END))
+    schema = ", ".join(f"`{field}` variant" for field in fields)
+    return F.when(single, F.to_variant_object(F.from_json(body, schema, strict)))
+
+
 def review_columns(fields: list[str]) -> list[Column]:
     """Typed columns for ``fields``; a field outside the review schema reads as a string."""
     types = dict(REVIEW_FIELDS)

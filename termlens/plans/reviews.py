@@ -21,7 +21,17 @@ from termlens.operators.ranking import (
     report_lines,
     top_terms,
 )
-from termlens.operators.scoring import chi_squared, contingency_table, exact_chi_squared, pair_statistics, share_exprs
+from termlens.operators.phrases import frequent_phrases, text_groups
+from termlens.operators.scoring import (
+    category_totals_of,
+    chi_squared,
+    contingency_table,
+    exact_chi_squared,
+    join_category_totals,
+    join_term_totals,
+    pair_statistics,
+    share_exprs,
+)
 from termlens.operators.significance import significant_pairs, tested_pairs
 from termlens.operators.terms import document_terms, split_words, term_sets
 from termlens.plans.common import spread, table
@@ -293,6 +303,24 @@ def category_term_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_terms(scores, extra_cols=["category_share", "rest_share", "lift"])
 
 
+def category_phrases(spark: SparkSession, tables_dir: str, min_docs: int = 5, k: int = DEFAULT_K,
+                     work_dir: str | None = None) -> DataFrame:
+    """The k phrases of each category, of two words or more, that set it apart most.
+
+    Phrases are scored like terms, each once per review. Only those in at least ``min_docs``
+    reviews count, and none that a longer one found in as many contains.
+    """
+    run = new_run_dir(spark, "category_phrases", work_dir)
+    stage = lambda df, name: stage_table(df, f"{run}/{name}")
+    docs = corpus(spark, tables_dir)
+    groups, categories = text_groups(docs, stopwords_table(spark, tables_dir), "text", stage)
+    held = frequent_phrases(groups, min_docs, stage).withColumnRenamed("phrase", "term")
+    pairs = held.join(categories, "id").groupBy("category", "term").agg(F.sum("docs").alias("pair_docs"))
+    stats = join_category_totals(join_term_totals(pairs).where("category is not null"), category_totals_of(docs))
+    top = top_terms(chi_squared(stats, extra=[F.col("pair_docs")]), k, extra_cols=["pair_docs"])
+    return top.select("category", "rank", F.col("term").alias("phrase"), "pair_docs", "chi2")
+
+
 def review_year(col: str = "unixReviewTime") -> F.Column:
     """Calendar year (UTC) of an epoch-seconds column, independent of the session time zone."""
     return F.year(F.date_from_unix_date(F.floor(F.col(col) / 86400).cast("int")))

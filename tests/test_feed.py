@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from termlens.operators.counts import count_table
-from termlens.operators.feed import classify_lines
+from termlens.operators.feed import classify_lines, strict_reviews
 from termlens.plans import feed
 
 
@@ -86,14 +86,24 @@ def test_load_and_quarantine(spark, tables_dir):
 
 
 def test_strict_read_fails_on_invalid_lines(spark, tables_dir):
-    lines = pd.read_parquet(os.path.join(tables_dir, "review_lines.parquet"))
-    invalid = [ln for ln in lines["line"] if python_classify(ln)[0] not in (None, "blank")]
-    job = feed.review_feed_strict_read(spark, tables_dir)
-    if invalid:
-        with pytest.raises(Exception):
-            job.collect()
-    else:
-        assert job.count() == sum(python_classify(ln)[0] is None for ln in lines["line"])
+    lines = spark.read.parquet(os.path.join(tables_dir, "review_lines.parquet"))
+    reasons = [python_classify(row["line"])[0] for row in lines.collect()]
+    assert set(reasons) - {None, "blank"}
+    with pytest.raises(Exception, match="invalid review line"):
+        strict_reviews(lines).collect()
+    # With the bad lines set aside, every other one is read.
+    assert feed.review_feed_strict_read(spark, tables_dir).count() == reasons.count(None)
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    # Made up for the test.
+    bodies = ['{"reviewText":"a","reviewText":"b","category":"x","category":7}', '{"reviewText":"a","reviewText":null}',
+              '{"overall":1,"overall":2.5,"reviewText":"c"}', '{"a":1,"a":2}{"reviewText":"d"}', "{'a':1,'a':2,'reviewText':'e'}"]
+    lines = spark.createDataFrame([(body,) for body in bodies], "line string")
+    reasons = {row["line"]: row["reason"] for row in classify_lines(lines).collect()}
+    assert [reasons[body] for body in bodies] == [None, "no_text", None, "malformed", "malformed"]
+    found = strict_reviews(lines.where("line like '%\"b\"%' or line like '%2.5%'"), ["category", "overall", "reviewText"])
+    assert sorted(map(tuple, found.collect()), key=str) == [(None, 2.5, "c"), (None, None, "b")]
 
 
 def test_upsert_equals_counting_the_union(spark, tables_dir):
