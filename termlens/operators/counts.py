@@ -14,6 +14,8 @@ of the corpus costs no more than its distinct terms per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,22 +60,23 @@ def category_term_counts(doc_terms: DataFrame) -> DataFrame:
 
 
 def pair_table(docs: DataFrame, stopwords: Stopwords = None, text_col: str = "text",
-               category_col: str = "category", min_length: int = 2) -> DataFrame:
-    """``category, term, docs`` with one NULL-term marker row per category (its Nc).
+               category_col: str = "category", min_length: int = 2, by: Sequence[str] = ()) -> DataFrame:
+    """``*by, category, term, docs`` with one NULL-term marker row per category (its Nc).
 
-    One scan of the corpus, one shuffle. The NULL category is a group of its own.
+    One scan of the corpus, one shuffle. The NULL category is a group of its own. ``by``
+    columns of the documents split the counts further.
     """
     stop = prepare_stopwords(stopwords)
     marker = F.array(F.lit(None).cast("string"))
     rows = docs.select(
-        F.col(category_col),
+        *by, F.col(category_col),
         F.explode(F.concat(F.array_distinct(normalize_terms(text_col, min_length)), marker)).alias("term"))
     if isinstance(stop, DataFrame):
         # A NULL term equals no stopword, so the markers stay.
         rows = rows.join(stop, "term", "left_anti")
     else:
         rows = rows.where(F.col("term").isNull() | _keep_term(F.col("term"), stop))
-    return (rows.groupBy(F.col(category_col).alias("category"), "term")
+    return (rows.groupBy(*by, F.col(category_col).alias("category"), "term")
             .agg(F.count(F.lit(1)).alias("docs")))
 
 

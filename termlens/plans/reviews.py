@@ -8,7 +8,7 @@ optional ``work_dir`` and otherwise use the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termlens.functions.formatting import python_float_repr
@@ -30,9 +30,11 @@ from termlens.operators.scoring import (
     join_category_totals,
     join_term_totals,
     pair_statistics,
+    pair_statistics_from_counts,
     share_exprs,
 )
 from termlens.operators.significance import significant_pairs, tested_pairs
+from termlens.operators.stability import in_blocks, redrawn_ranks
 from termlens.operators.terms import document_terms, split_words, term_sets
 from termlens.plans.common import spread, table
 from termlens.plans.term_selection import (
@@ -219,10 +221,10 @@ def significant_category_terms(spark: SparkSession, tables_dir: str, rate: float
 
 
 def _top(spark: SparkSession, tables_dir: str, category_col: str = "category",
-         text_col: str = "reviewText", positive_only: bool = False) -> DataFrame:
+         text_col: str = "reviewText", positive_only: bool = False, k: int = DEFAULT_K) -> DataFrame:
     docs = corpus(spark, tables_dir, category_col, text_col)
     stats = pair_statistics(docs, stopwords_table(spark, tables_dir))
-    return top_terms(chi_squared(stats, positive_only))
+    return top_terms(chi_squared(stats, positive_only), k)
 
 
 def ranked_lists_sql(ranking_sql: str) -> str:
@@ -321,6 +323,48 @@ def category_phrases(spark: SparkSession, tables_dir: str, min_docs: int = 5, k:
     return top.select("category", "rank", F.col("term").alias("phrase"), "pair_docs", "chi2")
 
 
+def term_rank_stability(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, redraws: int = 400,
+                        work_dir: str | None = None) -> DataFrame:
+    """How firm each rank of the term selection is, had other reviews been collected.
+
+    ``kept_share`` is the share of redraws of the corpus in which the term is selected again;
+    it then ranks from ``rank_low`` to ``rank_high`` in the middle four fifths, k + 1 meaning
+    not selected. The reviews are read once for all redraws.
+    """
+    run = new_run_dir(spark, "term_rank_stability", work_dir)
+    counts = C.pair_table(in_blocks(corpus(spark, tables_dir)), stopwords_table(spark, tables_dir), by=["block"])
+    counts = stage_table(counts.select("category", "term", "block", F.col("docs").cast("bigint").alias("docs")), f"{run}/block_counts")
+    table = C.count_table_from_pairs(counts.groupBy("category", "term").agg(F.sum("docs").alias("docs")))
+    top = top_terms(chi_squared(pair_statistics_from_counts(table)), k)
+    ranks = redrawn_ranks(counts, k, redraws)
+    never = {"kept_share": 0.0, "rank_low": k + 1, "rank_high": k + 1}
+    return top.join(ranks, ["category", "term"], "left").fillna(never).select("category", "rank", "term", *never)
+
+
+def selected_term_examples(spark: SparkSession, tables_dir: str, examples: int = 3, k: int = DEFAULT_K) -> DataFrame:
+    """The most helpful reviews that show each selected term in use.
+
+    For every selected term up to ``examples`` different reviews of its category that contain
+    it: those with the most helpful votes first, then the newest.
+    """
+    top = _top(spark, tables_dir, k=k).select("category", F.col("rank").alias("term_rank"), "term")
+    votes = F.coalesce(F.get("helpful", F.lit(0)), F.lit(0)).cast("bigint").alias("votes")
+    shown = ["votes", "unixReviewTime", "reviewerID", "asin", "reviewText"]
+    reviews = spread(reviews_table(spark, tables_dir).select("category", votes, *shown[1:]))
+    # Terms are matched over short rows; the texts join the few chosen reviews afterwards.
+    keyed = reviews.where("category is not null").withColumn("text_key", F.sha2("reviewText", 256))
+    order = [F.desc("votes"), F.desc("unixReviewTime"), "reviewerID", "asin"]
+    terms = document_terms(keyed, None, "reviewText", keep=["category", *shown[:4], "text_key"])
+    held = terms.join(top, ["category", "term"]).distinct()
+    # Reviews that differ in their text alone share a rank, so all of them stay for the last choice.
+    near = Window.partitionBy("category", "term_rank").orderBy(*order)
+    held = held.withColumn("nth", F.rank().over(near)).where(F.col("nth") <= examples).drop("nth")
+    texts = keyed.select("text_key", "reviewText").join(held.select("text_key").distinct(), "text_key", "left_semi").distinct()
+    last = Window.partitionBy("category", "term_rank").orderBy(*order, "reviewText")
+    chosen = held.join(texts, "text_key").withColumn("example", F.row_number().over(last)).where(F.col("example") <= examples)
+    return chosen.select("category", "term_rank", "term", "example", *shown)
+
+
 def review_year(col: str = "unixReviewTime") -> F.Column:
     """Calendar year (UTC) of an epoch-seconds column, independent of the session time zone."""
     return F.year(F.date_from_unix_date(F.floor(F.col(col) / 86400).cast("int")))
