@@ -8,19 +8,16 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.operators.counts import count_table
+from termlens.operators.counts import COUNT_TABLE_SCHEMA, count_table
 from termlens.operators.feed import load_reviews, loadable, quarantine, strict_reviews
 from termlens.operators.ranking import DEFAULT_K
 from termlens.plans.common import spread, table
 from termlens.plans.reviews import corpus, stopwords_table
-from termlens.plans.term_selection import select_from_counts
-from termlens.sources.count_store import count_table_store
-from termlens.sources.storage import new_run_dir, stage_table, work_root
+from termlens.plans.term_selection import select_from_counts, store_count_table
+from termlens.sources.storage import new_run_dir, read_stage, stage_table
 
 DELIVERY_COLUMNS = ["line_id", "file_name", "line_no", "landed_at"]
 LOADED_FIELDS = ["reviewerID", "asin", "overall", "unixReviewTime", "category", "reviewText"]
@@ -69,40 +66,28 @@ def review_feed_load(spark: SparkSession, tables_dir: str, work_dir: str | None
     return stage_table(clean_reviews(lines), f"{run}/reviews")
 
 
-def _fingerprint(df: DataFrame) -> str:
-    """Changes with the rows of ``df``, not with their order."""
-    row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
-    return f"{row[0]}:{row[1]}"
-
-
-def count_table_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the counts of newly landed reviews into the stored review count table.
+def count_table_upsert(spark: SparkSession, tables_dir: str, counts_path: str | None = None,
+                       work_dir: str | None = None) -> DataFrame:
+    """The stored count table of the review corpus with the counts of newly landed reviews added.
 
-    The stored table starts as the count table of the ``reviews`` corpus; another corpus or
-    stopword list starts another table. Each run then merges the clean reviews of the feed
-    whose (file, line number) no earlier run has merged. The keys of a batch are recorded in
-    the same ledger entry as its counts, so a line counts once, however the feed grows.
+    ``counts_path`` is the corpus's count table as stored by an earlier run; the corpus isn't
+    read then. Unless given, it is counted first. Every run starts from these counts and adds
+    all clean reviews of the feed, so running it again counts nothing twice.
     """
-    docs, stop = corpus(spark, tables_dir), stopwords_table(spark, tables_dir)
-    key = hashlib.sha1(f"{_fingerprint(docs)} {_fingerprint(stop)}".encode()).hexdigest()[:16]
-    store = count_table_store(spark, f"{work_root(spark, work_dir)}/termlens/review_count_store/{key}")
-    if not store.has_batch("corpus:reviews"):
-        store.merge(count_table(docs, stop), "corpus:reviews")
+    stop = stopwords_table(spark, tables_dir)
     run = new_run_dir(spark, "count_table_upsert", work_dir)
-    landed = clean_reviews(feed_lines(spark, tables_dir))
-    merged = [row["extra"] for row in store.extras().where("extra IS NOT NULL").collect()]
-    if merged:
-        landed = landed.join(spark.read.parquet(*merged), LINE_KEY, "left_anti")
-    landed = stage_table(landed.select(*LINE_KEY, "category", F.col("reviewText").alias("text")), f"{run}/reviews")
-    if not landed.isEmpty():
-        stage_table(landed.select(*LINE_KEY), f"{run}/merged-lines")
-        store.merge(count_table(landed, stop), f"feed:{run}", after=lambda table, version: f"{run}/merged-lines")
-    return store.read()
-
-
-def merged_corpus_term_selection(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K,
+    if counts_path is None:
+        counts_path = f"{run}/corpus-counts"
+        store_count_table(corpus(spark, tables_dir), stop, counts_path)
+    landed = clean_reviews(feed_lines(spark, tables_dir)).select("category", F.col("reviewText").alias("text"))
+    both = read_stage(spark, counts_path, COUNT_TABLE_SCHEMA).unionByName(count_table(landed, stop))
+    merged = both.groupBy("kind", "category", "term").agg(F.sum("docs").alias("docs"))
+    return stage_table(merged, f"{run}/counts", partition_by=["kind"])
+
+
+def merged_corpus_term_selection(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, counts_path: str | None = None,
                                  work_dir: str | None = None) -> DataFrame:
-    """Top k terms per category from the merged count table alone (no corpus rescan)."""
-    counts = count_table_upsert(spark, tables_dir, work_dir)
+    """Top k terms per category from the merged count table alone."""
+    counts = count_table_upsert(spark, tables_dir, counts_path, work_dir)
     run = new_run_dir(spark, "merged_corpus_term_selection", work_dir)
     return select_from_counts(counts, None, run, k)

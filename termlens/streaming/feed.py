@@ -1,45 +1,34 @@
 """Streaming versions of the counting jobs, for files that keep landing.
 
-Each job reads a folder of landed files as a Structured Streaming file source and
-handles every micro-batch with ``foreachBatch``:
-
-* the count table lives in a ``CountStore`` (per-batch deltas, periodic snapshots and
-  a ledger of merged batches), so a micro-batch writes only its own counts. It is merged
-  under the id ``<query>:<batch>``, so a batch that Spark replays after a failure or a
-  restart is recognised and skipped;
-* progress (file offsets) and the dedup state of redelivered lines are kept in the
-  query's checkpoint folder, which must be on shared storage.
-
-Redelivered feed lines are recognised by ``(file_name, line_no)`` with streaming
-``dropDuplicates``; the state keeps every key seen, with no watermark, because files may
-land hundreds of days late and must still be counted once. Use a disk-backed state store
-(RocksDB) for large feeds.
+The running counts are Spark's own streaming state, kept with the progress in the query's
+checkpoint folder on shared storage. Each batch appends the counts that it changed, as new
+totals, to a Parquet folder. Counts never fall, so the highest total of a key is its current
+one, and a batch that is written again after a failure changes nothing.
+
+Redelivered feed lines are recognised by ``(file_name, line_no)``; the state keeps every key
+seen, with no watermark, because files may land hundreds of days late and must still be
+counted once. Use a disk-backed state store (RocksDB) for large feeds.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termlens.operators.counts import count_table, word_count
-from termlens.operators.feed import classify_lines, review_columns
+from termlens.operators.counts import count_table_from_pairs, pair_table, word_count
+from termlens.operators.feed import classify_lines, quarantine, review_columns
 from termlens.operators.ranking import DEFAULT_K, top_terms
-from termlens.operators.terms import Stopwords, prepare_stopwords
 from termlens.operators.scoring import chi_squared, pair_statistics_from_counts
-from termlens.sources.count_store import count_table_store, word_count_store
+from termlens.operators.terms import Stopwords, prepare_stopwords
 
 REVIEW_LINES_SCHEMA = "line_id BIGINT, file_name STRING, line_no INT, landed_at TIMESTAMP, line STRING"
 TEXT_LINES_SCHEMA = "line_id BIGINT, file_name STRING, line_no INT, line STRING"
 DELIVERY = ["line_id", "file_name", "line_no", "landed_at"]
-
-
-def _query_tag(checkpoint: str) -> str:
-    return hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+PAIRS_SCHEMA = "category STRING, term STRING, docs BIGINT"
+WORDS_SCHEMA = "word STRING, occurrences BIGINT"
 
 
 def _file_stream(spark: SparkSession, path: str, schema: str, max_files: int | None) -> DataFrame:
@@ -49,106 +38,65 @@ def _file_stream(spark: SparkSession, path: str, schema: str, max_files: int | N
     return reader.parquet(path)
 
 
-def feed_stream_rows(stream: DataFrame) -> DataFrame:
-    """Valid lines once per (file_name, line_no) and every bad line, as one stream.
+def _start(counts: DataFrame, process: Callable[[DataFrame, int], None], checkpoint_path: str, available_now: bool) -> StreamingQuery:
+    writer = counts.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint_path)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def _current(spark: SparkSession, path: str, schema: str, count: str) -> DataFrame:
+    totals = spark.read.schema(schema).parquet(path)
+    return totals.groupBy(*(name for name in totals.columns if name != count)).agg(F.max(count).alias(count))
+
+
+def current_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The count table ``kind, category, term, docs`` of all reviews counted so far."""
+    return count_table_from_pairs(_current(spark, counts_path, PAIRS_SCHEMA, "docs"))
 
-    Columns: the delivery columns, ``line``, ``reason`` (NULL for loadable lines),
-    ``category`` and ``reviewText``.
-    """
-    c = classify_lines(stream).where(~F.col("blank"))
-    valid = (c.where(F.col("reason").isNull())
-             .dropDuplicates(["file_name", "line_no"])
-             .select(*DELIVERY, "line", "reason", *review_columns(["category", "reviewText"])))
-    bad = c.where(F.col("reason").isNotNull()).select(
-        *DELIVERY, "line", "reason", F.lit(None).cast("string").alias("category"),
-        F.lit(None).cast("string").alias("reviewText"))
-    return valid.unionByName(bad)
-
-
-def _ranking_writer(path: str, k: int):
-    def write(table: DataFrame, version: int) -> str:
-        ranking = top_terms(chi_squared(pair_statistics_from_counts(table)), k)
-        target = f"{path}/version-{version:08d}-{uuid.uuid4().hex[:8]}"
-        ranking.write.mode("errorifexists").parquet(target)
-        return target
-    return write
-
-
-def start_feed_count_stream(spark: SparkSession, landing_path: str, stopwords: Stopwords,
-                            store_path: str, checkpoint_path: str, quarantine_path: str,
-                            ranking_path: str | None = None, k: int = DEFAULT_K,
-                            max_files_per_trigger: int | None = None,
-                            available_now: bool = True) -> StreamingQuery:
-    """Keep the review count table (and optionally the top-k ranking) current.
 
-    Bad lines of each micro-batch are written under ``quarantine_path``; with
-    ``ranking_path`` the ranking over the updated count table is written after every
-    batch, and the ledger records where.
+def current_words(spark: SparkSession, counts_path: str) -> DataFrame:
+    """``word, occurrences`` in all lines counted so far."""
+    return _current(spark, counts_path, WORDS_SCHEMA, "occurrences")
+
+
+def current_ranking(spark: SparkSession, ranking_path: str) -> DataFrame:
+    """The ranking written after the last batch."""
+    rankings = spark.read.parquet(ranking_path)
+    newest = rankings.agg(F.max("batch")).first()[0]
+    return rankings.where(F.col("batch") == newest).drop("batch").distinct()
+
+
+def start_feed_count_stream(spark: SparkSession, landing_path: str, stopwords: Stopwords, counts_path: str,
+                            checkpoint_path: str, ranking_path: str | None = None, k: int = DEFAULT_K,
+                            max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep the counts behind the review count table current (see ``current_counts``).
+
+    With ``ranking_path`` the top k terms per category are written there after every batch
+    (see ``current_ranking``). Blank and bad lines are passed over.
     """
-    stop = prepare_stopwords(stopwords)
-    store = count_table_store(spark, store_path)
-    tag = _query_tag(checkpoint_path)
-    after_ranking = _ranking_writer(ranking_path, k) if ranking_path else None
-
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        batch_id = f"{tag}:{epoch_id}"
-        if store.has_batch(batch_id):
-            return
-        batch = batch.persist()
-        try:
-            bad_path = f"{quarantine_path}/batch-{epoch_id:010d}-{uuid.uuid4().hex[:8]}"
-            batch.where(F.col("reason").isNotNull()).select(*DELIVERY, "line", "reason") \
-                .write.mode("errorifexists").parquet(bad_path)
-            docs = batch.where(F.col("reason").isNull()).select(
-                "category", F.col("reviewText").alias("text"))
-
-            def after(table: DataFrame, version: int) -> str:
-                extra = {"quarantine": bad_path}
-                if after_ranking:
-                    extra["ranking"] = after_ranking(table, version)
-                return json.dumps(extra)
-
-            store.merge(count_table(docs, stop), batch_id, after)
-        finally:
-            batch.unpersist()
-
-    rows = feed_stream_rows(_file_stream(spark, landing_path, REVIEW_LINES_SCHEMA, max_files_per_trigger))
-    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def current_ranking(spark: SparkSession, store_path: str) -> DataFrame:
-    """The ranking written after the last merged batch."""
-    extra = count_table_store(spark, store_path).current_extra()
-    if not extra or "ranking" not in json.loads(extra):
-        raise ValueError("no ranking has been written to this store yet")
-    return spark.read.parquet(json.loads(extra)["ranking"])
-
-
-def quarantined_lines(spark: SparkSession, store_path: str) -> DataFrame:
-    """Every quarantined line of the merged batches."""
-    extras = [json.loads(r["extra"]) for r in count_table_store(spark, store_path).extras().collect()
-              if r["extra"]]
-    paths = [e["quarantine"] for e in extras if "quarantine" in e]
-    if not paths:
-        return spark.createDataFrame([], REVIEW_LINES_SCHEMA + ", reason STRING")
-    return spark.read.parquet(*paths)
-
-
-def start_word_count_stream(spark: SparkSession, landing_path: str, store_path: str,
-                            checkpoint_path: str, max_files_per_trigger: int | None = None,
+    lines = classify_lines(_file_stream(spark, landing_path, REVIEW_LINES_SCHEMA, max_files_per_trigger))
+    valid = lines.where(~F.col("blank") & F.col("reason").isNull()).dropDuplicates(["file_name", "line_no"])
+    counts = pair_table(valid.select(*review_columns(["category", "reviewText"])), prepare_stopwords(stopwords), "reviewText")
+
+    def process(changed: DataFrame, batch: int) -> None:
+        changed.write.mode("append").parquet(counts_path)
+        if ranking_path:
+            ranking = top_terms(chi_squared(pair_statistics_from_counts(current_counts(spark, counts_path))), k)
+            ranking.write.mode("append").parquet(f"{ranking_path}/batch={batch}")
+
+    return _start(counts, process, checkpoint_path, available_now)
+
+
+def start_quarantine_stream(spark: SparkSession, landing_path: str, quarantine_path: str, checkpoint_path: str,
                             available_now: bool = True) -> StreamingQuery:
-    """Keep raw word counts of landing text-line files current in a ``CountStore``."""
-    store = word_count_store(spark, store_path)
-    tag = _query_tag(checkpoint_path)
+    """Write every landed line that cannot be loaded, with its reason, to Parquet files, each once."""
+    bad = quarantine(_file_stream(spark, landing_path, REVIEW_LINES_SCHEMA, None), DELIVERY)
+    writer = bad.writeStream.format("parquet").option("path", quarantine_path).option("checkpointLocation", checkpoint_path)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        batch_id = f"{tag}:{epoch_id}"
-        if not store.has_batch(batch_id):
-            store.merge(word_count(batch.select("line")), batch_id)
 
+def start_word_count_stream(spark: SparkSession, landing_path: str, counts_path: str, checkpoint_path: str,
+                            max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep raw word counts of landing text-line files current (see ``current_words``)."""
     lines = _file_stream(spark, landing_path, TEXT_LINES_SCHEMA, max_files_per_trigger)
-    writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(word_count(lines.select("line")), lambda changed, _: changed.write.mode("append").parquet(counts_path),
+                  checkpoint_path, available_now)

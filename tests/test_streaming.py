@@ -13,13 +13,14 @@ import tempfile
 
 from termlens.operators.counts import count_table, word_count
 from termlens.plans.term_selection import select_terms
-from termlens.sources.count_store import count_table_store, word_count_store
 from termlens.streaming.feed import (
     REVIEW_LINES_SCHEMA,
     TEXT_LINES_SCHEMA,
+    current_counts,
     current_ranking,
-    quarantined_lines,
+    current_words,
     start_feed_count_stream,
+    start_quarantine_stream,
     start_word_count_stream,
 )
 
@@ -53,7 +54,8 @@ def test_feed_stream_counts_each_line_once(spark):
     late = [(30, "f0", 1, t0 + dt.timedelta(days=300), review(None, "Old hose review"))]
 
     def start():
-        return start_feed_count_stream(spark, landing, STOP, store, ckpt, quarantine,
+        run(start_quarantine_stream(spark, landing, quarantine, f"{ckpt}-quarantine"))
+        return start_feed_count_stream(spark, landing, STOP, store, ckpt,
                                        ranking_path=os.path.join(root, "ranking"), max_files_per_trigger=1)
     deliver(spark, landing, first, REVIEW_LINES_SCHEMA)
     run(start())
@@ -67,12 +69,16 @@ def test_feed_stream_counts_each_line_once(spark):
     kept = [("Toys", "Great set, the kids love it"), ("Garden", "Long hose and a nozzle"),
             ("Garden", "Short hose"), (None, "Old hose review")]
     docs = spark.createDataFrame(kept, "category string, text string")
-    got = sorted(map(tuple, count_table_store(spark, store).read().collect()), key=str)
+    got = sorted(map(tuple, current_counts(spark, store).collect()), key=str)
     assert got == sorted(map(tuple, count_table(docs, STOP).collect()), key=str)
-    ranking = sorted(map(tuple, current_ranking(spark, store).collect()))
+    ranking = sorted(map(tuple, current_ranking(spark, os.path.join(root, "ranking")).collect()))
     assert ranking == sorted(map(tuple, select_terms(docs, STOP).collect()))
-    bad = sorted((r["line_id"], r["reason"]) for r in quarantined_lines(spark, store).collect())
+    bad = sorted((r["line_id"], r["reason"]) for r in spark.read.parquet(quarantine).collect())
     assert bad == [(2, "malformed"), (11, "malformed"), (21, "no_text")]
+    # A batch that is written again after a failure changes no count.
+    spark.read.parquet(store).write.mode("append").parquet(f"{root}/again")
+    spark.read.parquet(store).limit(5).write.mode("append").parquet(f"{root}/again")
+    assert sorted(map(tuple, current_counts(spark, f"{root}/again").collect()), key=str) == got
 
 
 def test_word_count_stream_survives_restarts(spark):
@@ -83,6 +89,6 @@ def test_word_count_stream_survives_restarts(spark):
     for chunk in (lines[:2], lines[2:4], lines[4:]):
         deliver(spark, landing, chunk, TEXT_LINES_SCHEMA)
         run(start_word_count_stream(spark, landing, store, ckpt, max_files_per_trigger=1))
-    got = sorted(map(tuple, word_count_store(spark, store).read().collect()))
+    got = sorted(map(tuple, current_words(spark, store).collect()))
     expected = word_count(spark.createDataFrame(lines, TEXT_LINES_SCHEMA).select("line"))
     assert got == sorted(map(tuple, expected.collect()))
