@@ -1,4 +1,4 @@
-"""Labelling landed reviews with a category learned from the review corpus.
+"""Labelling reviews with a category learned from the review corpus, and checking their labels.
 
 The selected terms of all categories are the features: a review is described by which of
 them its text holds. A multinomial model learned from the corpus is stored and read back,
@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.functions.text import normalize_terms
+from termlens.operators.misfiled import misfiled
+from termlens.operators.terms import term_sets
+from termlens.plans.common import spread
 from termlens.plans.feed import clean_reviews, feed_lines
-from termlens.plans.reviews import corpus, review_merged_dictionary
-from termlens.sources.storage import new_run_dir
+from termlens.plans.reviews import corpus, review_merged_dictionary, reviews_table, stopwords_table
+from termlens.sources.storage import new_run_dir, stage_table
+
+SALTS = 16
 
 
 def learn_labels(docs: DataFrame, dictionary: list[str], model_path: str) -> None:
@@ -51,3 +56,16 @@ def landed_review_labels(spark: SparkSession, tables_dir: str, work_dir: str | N
     learn_labels(corpus(spark, tables_dir), dictionary, model)
     landed = clean_reviews(feed_lines(spark, tables_dir)).select("line_id", "category", "reviewText")
     return label_reviews(landed, model).select("line_id", "category", "predicted")
+
+
+def misfiled_reviews(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Reviews filed under a category that their text doesn't fit, each with a better one."""
+    run = new_run_dir(spark, "misfiled_reviews", work_dir)
+    shown = ["reviewerID", "asin", "unixReviewTime", "category"]
+    keyed = reviews_table(spark, tables_dir).select(*shown, "reviewText", F.sha2("reviewText", 256).alias("text_key"))
+    sets = term_sets(spread(keyed), stopwords_table(spark, tables_dir), "reviewText", keep=["text_key", "category"])
+    found = stage_table(misfiled(stage_table(sets, f"{run}/term_sets")), f"{run}/misfiled")
+    # One text may be that of a large share of all reviews, so its rows are dealt to several tasks.
+    found = found.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = keyed.select(*shown, "text_key", F.pmod(F.hash(*shown[:3]), F.lit(SALTS)).alias("salt"))
+    return salted.join(found, ["text_key", "category", "salt"]).select(*shown, "suggested")

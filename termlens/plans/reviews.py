@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from termlens.functions.formatting import python_float_repr
 from termlens.operators import counts as C
+from termlens.operators.complementary import complementary_terms
 from termlens.operators.ranking import (
     DEFAULT_K,
     arrival_order_report,
@@ -341,6 +342,18 @@ def term_rank_stability(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K
     return top.join(ranks, ["category", "term"], "left").fillna(never).select("category", "rank", "term", *never)
 
 
+def complementary_term_selection(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, work_dir: str | None = None) -> DataFrame:
+    """The k terms that together tell the categories apart best, as a compact feature list.
+
+    No term repeats what another says: of terms found in the same reviews, only one is chosen.
+    """
+    run = new_run_dir(spark, "complementary_term_selection", work_dir)
+    sets = term_sets(corpus(spark, tables_dir), stopwords_table(spark, tables_dir))
+    chosen = complementary_terms(sets, lambda df, name: stage_table(df, f"{run}/{name}"), k)
+    rows = [(position, term, information) for position, (term, information) in enumerate(chosen, 1)]
+    return spark.createDataFrame(rows, "position int, term string, information double")
+
+
 def selected_term_examples(spark: SparkSession, tables_dir: str, examples: int = 3, k: int = DEFAULT_K) -> DataFrame:
     """The most helpful reviews that show each selected term in use.
 
