@@ -13,7 +13,7 @@ import uuid
 from termlens.operators.terms import prepare_stopwords
 from termlens.plans.term_selection import select_terms
 from termlens.sources.storage import work_root
-from termlens.streaming.edits import current_pairs, start_edited_review_stream, start_landed_once_stream
+from termlens.streaming.edits import VERSIONS_SCHEMA, current_pairs, replaced_versions, start_edited_review_stream, start_landed_once_stream
 from termlens.streaming.feed import REVIEW_LINES_SCHEMA, current_ranking
 
 START = dt.datetime(2014, 3, 1)
@@ -66,3 +66,25 @@ def test_newest_versions_count(spark):
     before = sorted(current_pairs(spark, f"{root}/changes").collect(), key=str)
     spark.read.parquet(f"{root}/changes/batch=1").coalesce(1).write.mode("append").parquet(f"{root}/changes/batch=1")
     assert sorted(current_pairs(spark, f"{root}/changes").collect(), key=str) == before
+
+
+def test_versions_are_compared_as_tables(spark):
+    version = lambda time, line, *terms: (time, 0, line, "Audio", list(terms))
+    rows = [("edited", version(1, 1, "bass"), 0), ("late", version(5, 2, "hose"), 0), ("kept", version(1, 3, "soil"), 0),
+            ("edited", version(2, 4, "great"), 1), ("late", version(4, 5, "bad"), 1), ("first", version(1, 6, "bad"), 1),
+            ("edited", version(3, 7, "later"), 2)]
+    # Batch 1 was written again after a failure.
+    versions = spark.createDataFrame(rows + rows[3:6], VERSIONS_SCHEMA)
+    changes = sorted((row["terms"], row["docs"]) for row in replaced_versions(versions, 1).collect())
+    assert changes == [(["bad"], 1), (["bass"], -1), (["great"], 1)]
+
+
+def test_feed_keeps_no_state_of_single_reviews(spark):
+    """A state entry for each line or review costs a Python call each, which large feeds can't afford."""
+    root = f"{work_root(spark)}/edits-{uuid.uuid4().hex}"
+    spark.createDataFrame(made_up_lines()[:30], REVIEW_LINES_SCHEMA).write.parquet(f"{root}/landing")
+    once = start_landed_once_stream(spark, f"{root}/landing", f"{root}/once", f"{root}/once-progress")
+    once.awaitTermination()
+    edited = start_edited_review_stream(spark, f"{root}/once", STOP, f"{root}/changes", f"{root}/ranking", f"{root}/progress")
+    edited.awaitTermination()
+    assert [len(stream.lastProgress["stateOperators"]) for stream in (once, edited)] == [0, 0]
