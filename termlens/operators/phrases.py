@@ -3,7 +3,9 @@
 A phrase is a run of words whose first and last words are content words: two characters or
 more, and no stopword. Longer phrases are built from shorter ones, a content word and what
 stands before it at a time. A run can only be frequent where both runs it is built from
-are, so each round looks at fewer places than the one before.
+are, so each round looks at fewer places than the one before. The first round has most places.
+There, documents are counted by the hashes of their phrases, which are small, and only phrases
+whose hash is frequent are looked at. Hashes that collide only let some more of them through.
 
 Documents with the same words are counted together. A phrase that only one such group holds
 lies inside the group's whole text, so just the whole text stands for it, and copies of long
@@ -48,10 +50,22 @@ def text_groups(docs: DataFrame, stopwords: Stopwords, text_col: str, stage: Sta
     pieces = docs.select("category", content_pieces(text_col, stop).alias("pieces")).where(F.size("pieces") >= 2)
     first = F.substring_index(F.col("pieces")[0], " ", -1)
     span = F.array_join(F.concat(F.array(first), F.slice("pieces", 2, F.size("pieces"))), "\n")
-    counted = stage(pieces.groupBy("category", span.alias("span")).agg(F.count(F.lit(1)).alias("docs")), "text_counts")
-    groups = counted.groupBy("span").agg(F.sum("docs").alias("weight")).withColumn("id", F.monotonically_increasing_id())
-    groups = stage(groups, "text_groups")
-    return groups, stage(counted.join(groups, "span").select("id", "category", "docs"), "text_categories")
+    counted = pieces.groupBy("category", span.alias("span")).agg(F.count(F.lit(1)).alias("docs"))
+    groups = counted.groupBy("span").agg(F.sum("docs").alias("weight"), F.collect_list(F.struct("category", "docs")).alias("categories"))
+    groups = stage(groups.withColumn("id", F.monotonically_increasing_id()), "text_groups")
+    return groups.select("id", "weight", "span"), groups.select("id", F.inline("categories"))
+
+
+def frequent_pairs(groups: DataFrame, min_docs: int, stage: Stage) -> DataFrame:
+    """``id, weight, pos, phrase`` of the phrases with two content words, without most of the rare ones."""
+    pieces = F.split("span", "\n")
+    # The last piece has none after it.
+    pairs = F.zip_with(pieces, F.slice(pieces, 2, F.size(pieces)), lambda piece, after: F.concat(F.substring_index(piece, " ", -1), F.lit(" "), after))
+    hashes = F.array_distinct(F.transform(pairs, lambda phrase: F.xxhash64(phrase)))
+    counts = groups.select("weight", F.explode(hashes).alias("hash")).groupBy("hash").agg(F.sum("weight").alias("docs"), F.count(F.lit(1)).alias("groups"))
+    frequent = stage(counts.where((F.col("docs") >= min_docs) & (F.col("groups") > 1)).select("hash"), "pair_hashes")
+    places = groups.select("id", "weight", F.posexplode(pairs).alias("pos", "phrase")).where("phrase IS NOT NULL")
+    return places.join(frequent, F.xxhash64("phrase") == F.col("hash"), "left_semi")
 
 
 def frequent_phrases(groups: DataFrame, min_docs: int, stage: Stage) -> DataFrame:
@@ -60,10 +74,10 @@ def frequent_phrases(groups: DataFrame, min_docs: int, stage: Stage) -> DataFram
     A phrase is left out when a longer one around it is found in as many. ``stage`` stores a
     table under a name and returns the stored one.
     """
-    pieces = groups.select("id", "weight", F.posexplode(F.split("span", "\n")).alias("pos", "piece"))
-    places = pieces.select("id", "weight", "pos", F.substring_index("piece", " ", -1).alias("phrase"), F.concat(F.lit(" "), "piece").alias("ending"),
-                           *(F.lit(None).cast("string").alias(name) for name in ("without_last", "without_first")))
-    length, before, closed_phrases, all_phrases = 1, None, [], []
+    places = frequent_pairs(groups, min_docs, stage).select(
+        "*", F.expr("substring(phrase, instr(phrase, ' '))").alias("ending"),
+        *(F.lit(None).cast("string").alias(name) for name in ("without_last", "without_first")))
+    length, before, closed_phrases, all_phrases = 2, None, [], []
     while True:
         places = stage(places, f"places_{length}")
         held = places.groupBy("phrase", "id").agg(*(F.first(name).alias(name) for name in ("weight", "without_last", "without_first")))
@@ -83,7 +97,7 @@ def frequent_phrases(groups: DataFrame, min_docs: int, stage: Stage) -> DataFram
         following = Window.partitionBy("id").orderBy("pos")
         after = lambda name: F.lead(name).over(following)
         joined = kept.select("id", "weight", "pos", "phrase", after("pos").alias("next"), after("phrase").alias("next_phrase"), after("ending").alias("ending"))
-        before = (places, counts) if length > 1 else None
+        before = (places, counts)
         places = joined.where("next = pos + 1").select(
             "id", "weight", "pos", F.concat("phrase", "ending").alias("phrase"), "ending",
             F.col("phrase").alias("without_last"), F.col("next_phrase").alias("without_first"))

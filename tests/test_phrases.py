@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from termlens.operators.phrases import frequent_phrases
 from termlens.plans.reviews import category_phrases
 
 
@@ -61,3 +62,18 @@ def test_odd_reviews(spark, odd_dir):
     stop.write.parquet(f"{folder}/stopword_lines.parquet")
     found = {tuple(row)[:4]: row["chi2"] for row in category_phrases(spark, folder).collect()}
     assert found == brute_force(short[:400], {row["line"].strip() for row in stop.collect()})
+
+
+def test_rare_phrases_are_left_out_before_phrases_are_stored(spark):
+    """Most places of a corpus hold phrases of two words that hardly any other text has."""
+    draw, stored = random.Random(4), {}
+    word = lambda: "".join(draw.choices("abcdefgh", k=2))
+    rows = [(i, 1, "\n".join(["waste", "of money", *(word() for _ in range(30))])) for i in range(60)]
+
+    def stage(df, name):
+        stored[name] = df.localCheckpoint()
+        return stored[name]
+
+    found = frequent_phrases(spark.createDataFrame(rows, "id long, weight long, span string"), 5, stage)
+    assert found.where("phrase = 'waste of money'").count() == 60
+    assert stored["places_2"].count() < 200
