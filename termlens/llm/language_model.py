@@ -17,7 +17,6 @@ import functools
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -46,13 +45,12 @@ PIECE_BYTES = 1 << 20
 
 def _windows(runs: list[bytes]) -> np.ndarray:
     """For each byte but the first ``ORDER`` of each run, it and the ``ORDER`` bytes before it as one number."""
-    data = np.frombuffer(b"".join(runs), np.uint8)
-    windows = np.zeros(len(data), np.int64)
-    for back in range(ORDER + 1):
-        windows[back:] |= data[: len(data) - back].astype(np.int64) << (8 * back)
-    own = np.ones(len(data), bool)
-    lengths = np.array([len(run) for run in runs], np.int64)
-    own[(np.cumsum(lengths) - lengths)[:, None] + np.arange(ORDER)] = False
+    data = b"".join([bytes(7 - ORDER), *runs])
+    # Eight bytes are read as a number at every place, and those that are too old are masked.
+    windows = np.ndarray(len(data) - 7, ">i8", data, strides=(1,)).astype(np.int64) & ((1 << 8 * (ORDER + 1)) - 1)
+    own = np.ones(len(windows), bool)
+    starts = np.cumsum([len(run) for run in runs[:-1]], dtype=np.int64)
+    own[(starts - ORDER)[:, None] + np.arange(ORDER)] = False
     return windows[own]
 
 
@@ -61,9 +59,14 @@ def byte_windows(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray,
 
     Short texts share a piece, and a long one takes several.
     """
+    return joined_windows(b" ".join(text.encode().lower().split()) for text in texts)
+
+
+def joined_windows(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``byte_windows`` of texts whose words are lower-cased and joined by one space already."""
     numbers, runs, size = [], [], 0
     for i, text in enumerate(texts):
-        data = bytes([END]) * ORDER + b" ".join(text.encode().lower().split()) + bytes([END])
+        data = bytes([END]) * ORDER + text + bytes([END])
         for at in range(0, len(data) - ORDER, PIECE_BYTES):
             numbers.append(i)
             runs.append(data[at : at + PIECE_BYTES + ORDER])
@@ -152,26 +155,43 @@ class PartialMatchingModel:
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """The log10 probability of each text, its end included."""
-        return text_scores(texts, self.log_probabilities)
+        return text_scores(len(texts), byte_windows(texts), self.log_probabilities)
 
 
-def text_scores(texts: list[str], log_probabilities: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The log10 probability of each text, from the natural logarithms for its windows."""
-    scores = np.zeros(len(texts))
-    for windows, numbers, lengths in byte_windows(texts):
+def text_scores(
+    n_texts: int, pieces: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], log_probabilities: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """The log10 probability of each text, from the natural logarithms for the windows in ``pieces``."""
+    scores = np.zeros(n_texts)
+    for windows, numbers, lengths in pieces:
         np.add.at(scores, numbers, np.add.reduceat(log_probabilities(windows), np.cumsum(lengths) - lengths))
     return scores / np.log(10)
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers as compressed differences, bytes of one place together; small for ascending ones."""
-    steps = np.diff(numbers.astype(np.int64), prepend=0)
-    return pa.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+    """Whole numbers, compressed with the bytes of one place together."""
+    return pa.compress(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
 def unpacked(data: bytes, size: int) -> np.ndarray:
     places = np.frombuffer(pa.decompress(data, 8 * size, "zstd"), np.uint8).reshape(8, size)
-    return np.cumsum(np.ascontiguousarray(places.T).view(np.int64).ravel())
+    return np.ascontiguousarray(places.T).view(np.int64).ravel()
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending whole numbers by their differences, which are small."""
+    return packed(np.diff(keys, prepend=0))
+
+
+def unpacked_keys(data: bytes, size: int) -> np.ndarray:
+    return np.cumsum(unpacked(data, size))
+
+
+def _first(keys: np.ndarray) -> np.ndarray:
+    """Which of the ascending ``keys`` differ from the one before."""
+    first = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=first[1:])
+    return first
 
 
 def summed(pieces: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -179,34 +199,92 @@ def summed(pieces: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
 
     def merged() -> tuple[np.ndarray, np.ndarray]:
         keys, n = (np.concatenate(column) for column in zip(*waiting, strict=True))
+        waiting.clear()  # these arrays are large, so none is kept longer than needed
         order = np.argsort(keys, kind="stable")
-        keys, n = keys[order], n[order]
-        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        keys = keys[order]
+        n = n[order]
+        del order
+        first = np.flatnonzero(_first(keys))
         return keys[first], np.add.reduceat(n, first) if len(first) else n
 
     waiting = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for piece in pieces:
         waiting.append(piece)
         # Merged now and then, so that keys that many pieces share take room once.
-        if sum(len(keys) for keys, _ in waiting[1:]) > len(waiting[0][0]) + (1 << 20):
+        if 2 * sum(len(keys) for keys, _ in waiting[1:]) > len(waiting[0][0]) + (1 << 20):
+            waiting = [merged()]
+    return merged()
+
+
+def different(pieces: Iterable[np.ndarray]) -> np.ndarray:
+    """The ascending different keys of all ``pieces``."""
+
+    def merged() -> np.ndarray:
+        keys = np.concatenate(waiting)
+        waiting.clear()
+        keys.sort()  # much faster than hashing them, as np.unique does
+        return keys[_first(keys)]
+
+    waiting = [np.zeros(0, np.int64)]
+    for piece in pieces:
+        waiting.append(piece)
+        if 2 * sum(map(len, waiting[1:])) > len(waiting[0]) + (1 << 22):
             waiting = [merged()]
     return merged()
 
 
+def values_by_key(keys: np.ndarray, values: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the ``values`` (32-bit floats) of any of the ascending different ``keys``.
+
+    Most keys have a slot of their own in a table, by a hash. The others are searched for.
+    """
+    bits = min(max(len(keys).bit_length() + 2, 10), 23)
+    slot = lambda wanted: (wanted.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).view(np.int64)
+    slots, numbers = slot(keys), np.arange(len(keys), dtype=np.int32)
+    owner = np.zeros(1 << bits, np.int32)
+    owner[slots] = numbers
+    table = np.zeros(1 << bits, np.float32)
+    table[slots] = values
+    table[slots[owner[slots] != numbers]] = np.nan  # several keys share these
+
+    def look_up(wanted: np.ndarray) -> np.ndarray:
+        found = table[slot(wanted)].astype(np.float64)
+        rest = np.flatnonzero(np.isnan(found))
+        rest = rest[np.argsort(wanted[rest])]  # neighbours are found sooner
+        found[rest] = values[np.searchsorted(keys, wanted[rest])]
+        return found
+
+    return look_up
+
+
 def _shorter(grams: np.ndarray, n: np.ndarray, lengths: Iterable[int]) -> list[tuple[np.ndarray, np.ndarray]]:
     """The counts of the grams' last bytes, for each of the ``lengths``."""
     return [summed([(grams & ((1 << 8 * length) - 1), n)]) for length in lengths]
 
 
 def _in_blocks(block_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pack neighbouring rows (``doc_id, text, train``) into blocks of about ``block_bytes`` bytes of text."""
+    """Pack neighbouring rows (``doc_id, text, train``) into blocks of about ``block_bytes`` bytes of text.
+
+    The texts' words are lower-cased and joined by one space there. With each block come the
+    number of its training texts and the counts of their grams of ``SHORT`` bytes.
+    """
 
     def packed_block(block: int, rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        docs = pa.Table.from_batches(rows)
+        words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(docs["text"])))
+        docs = docs.set_column(docs.schema.get_field_index("text"), "text", pc.binary_join(words, " ")).combine_chunks()
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, rows[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-            writer.write_table(pa.Table.from_batches(rows).combine_chunks())
-        n_train = sum(pc.sum(batch.column("train"), min_count=0).as_py() for batch in rows)
-        return pa.RecordBatch.from_pydict({"block": [block], "docs": [sink.getvalue().to_pybytes()], "n_train": [n_train]})
+        with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_table(docs)
+        learned = docs.filter(docs["train"])
+        last = (1 << 8 * SHORT) - 1
+        grams, n = summed(
+            np.unique((windows & last).astype(np.int32), return_counts=True) for windows, _, _ in joined_windows(_texts(learned)))
+        counts = pa.StructArray.from_arrays([pa.array(grams, pa.int64()), pa.array(n, pa.int64())], ["key", "n"])
+        return pa.RecordBatch.from_pydict({
+            "block": [block], "docs": [sink.getvalue().to_pybytes()], "n_train": [len(learned)],
+            "grams": pa.ListArray.from_arrays([0, len(counts)], counts),
+        })
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, waiting, size = TaskContext.get().partitionId() << 32, [], 0
@@ -228,9 +306,22 @@ def _in_blocks(block_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return pack
 
 
-def _rows(docs: bytes) -> pd.DataFrame:
+def _rows(docs: bytes) -> pa.Table:
     """The rows of a packed block."""
-    return pa.ipc.open_stream(docs).read_pandas()
+    return pa.ipc.open_stream(docs).read_all()
+
+
+def _texts(rows: pa.Table) -> list[bytes]:
+    return rows["text"].cast(pa.binary()).to_pylist()
+
+
+def _words(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different words of all texts, the number of each word's there, and how many words each text has."""
+    texts = rows["text"].cast(pa.binary())
+    words = pc.split_pattern(pc.if_else(pc.equal(pc.binary_length(texts), 0), None, texts), b" ").combine_chunks()
+    coded = words.flatten().dictionary_encode()
+    lengths = pc.fill_null(pc.list_value_length(words), 0).to_numpy(zero_copy_only=False)
+    return coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy(), lengths
 
 
 def _window_parts(windows: np.ndarray, parts: int) -> np.ndarray:
@@ -239,13 +330,17 @@ def _window_parts(windows: np.ndarray, parts: int) -> np.ndarray:
     return (((windows >> 8) & ((1 << 8 * SHORT) - 1)) * 0x9E3779B1 >> 20) % parts
 
 
+def _by_part(part: np.ndarray, parts: int) -> np.ndarray:
+    """The order in which keys are dealt to their parts."""
+    return np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")  # small numbers sort fastest
+
+
 def _dealt(block: int, keys: np.ndarray, n: np.ndarray, part: np.ndarray, parts: int, first: int = 0) -> pd.DataFrame:
     """Rows that hold the packed ``keys`` and counts ``n`` for each part."""
-    order = np.argsort(part, kind="stable")
-    pieces = np.split(order, np.cumsum(np.bincount(part, minlength=parts))[:-1])
+    pieces = np.split(_by_part(part, parts), np.cumsum(np.bincount(part, minlength=parts))[:-1])
     return pd.DataFrame({
-        "block": block, "part": range(first, first + parts), "key": 0, "n": list(map(len, pieces)),
-        "keys": [packed(keys[at]) for at in pieces], "counts": [packed(n[at]) for at in pieces],
+        "block": block, "part": range(first, first + parts), "n": list(map(len, pieces)),
+        "keys": [packed_keys(keys[at]) for at in pieces], "counts": [packed(n[at]) for at in pieces],
     })
 
 
@@ -253,51 +348,56 @@ def _counted(parts: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
     """What the texts of each block hold, with counts from the training texts.
 
     Rows with a ``part`` below ``parts`` hold ``n`` packed windows that belong there and their
-    counts. As many parts follow for the hashes of words. Part -1 has a gram of ``SHORT``
-    bytes as ``key``.
+    counts. As many parts follow for the hashes of words.
     """
     for batch in batches:
         for block, docs in zip(batch["block"], batch["docs"], strict=True):
             rows = _rows(docs)
-            learned = summed(np.unique(windows, return_counts=True) for windows, _, _ in byte_windows(rows["text"][rows["train"]]))
-            others = (np.unique(windows) for windows, _, _ in byte_windows(rows["text"][~rows["train"]]))
-            windows, n = summed(chain([learned], ((found, np.zeros(len(found), np.int64)) for found in others)))
+            windows, n = summed(
+                (found, times * train)
+                for train in (True, False)
+                for found, times in (
+                    np.unique(windows, return_counts=True)
+                    for windows, _, _ in joined_windows(_texts(rows.filter(pc.equal(rows["train"], train))))
+                )
+            )
             yield _dealt(block, windows, n, _window_parts(windows, parts), parts)
-            [(grams, n)] = _shorter(*learned, [SHORT])
-            yield pd.DataFrame({"block": block, "part": -1, "key": grams, "n": n, "keys": None, "counts": None})
-            counts: dict[bytes, int] = {}
-            for text, train in zip(rows["text"], rows["train"], strict=True):
-                for word in text.encode().lower().split():
-                    counts[word] = counts.get(word, 0) + train
-            hashes, n = summed([(np.fromiter(map(word_hash, counts), np.int64, len(counts)), np.fromiter(counts.values(), np.int64, len(counts)))])
+            del windows, n
+            words, codes, lengths = _words(rows)
+            learned = np.repeat(rows["train"].to_numpy(), lengths)
+            hashes, n = summed([(word_hashes(words), np.bincount(codes[learned], minlength=len(words)))])
             yield _dealt(block, hashes, n, hashes % parts, parts, parts)
+            # The worker lives on, so what a block took is given back.
+            del rows, words, codes, lengths, learned
+            pa.default_memory_pool().release_unused()
 
 
-def word_hash(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word) >> 1
+def word_hashes(words: np.ndarray) -> np.ndarray:
+    return (np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) >> np.uint64(1)).view(np.int64)
 
 
-def known_pieces(counts: DataFrame, parts: int) -> DataFrame:
+def known_pieces(counts: DataFrame, grams: DataFrame, parts: int) -> DataFrame:
     """``block, part, n, values``: what the training texts say about the keys of each block, in their order.
 
-    For windows the values are natural logarithms of probabilities (32-bit floats), for words
-    packed counts. With words come the different words (``n_different``) and all occurrences
+    ``grams`` has the training texts' counts of the grams of ``SHORT`` bytes (``key, n``).
+    For windows the values are compressed natural logarithms of probabilities (32-bit floats), for
+    words packed counts. With words come the different words (``n_different``) and all occurrences
     (``n_words``) in their part of the training texts; every block gets those of every part.
     """
-    grams = counts.where("part = -1").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    learned = grams["key"].to_numpy(), grams["n"].to_numpy()
-    short = counts.sparkSession.sparkContext.broadcast(_shorter(*learned, range(1, SHORT + 1)) if len(grams) else [])
+    known = grams.groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    learned = known["key"].to_numpy(), known["n"].to_numpy()
+    short = counts.sparkSession.sparkContext.broadcast(_shorter(*learned, range(1, SHORT + 1)) if len(known) else [])
 
     def looked_up(pieces: pd.DataFrame) -> pd.DataFrame:
         def learned() -> Iterator[tuple[np.ndarray, np.ndarray]]:
             for size, keys, counts in zip(pieces["n"], pieces["keys"], pieces["counts"], strict=True):
                 n = unpacked(counts, size)
-                yield unpacked(keys, size)[n > 0], n[n > 0]
+                yield unpacked_keys(keys, size)[n > 0], n[n > 0]
 
         keys, n = summed(learned())
         if pieces["part"].iloc[0] < parts:
             model = PartialMatchingModel(short.value + (_shorter(keys, n, range(SHORT + 1, ORDER + 2)) if len(keys) else []))
-            value = lambda windows: model.log_probabilities(windows).astype(np.float32).tobytes()
+            value = lambda windows: pa.compress(model.log_probabilities(windows).astype(np.float32).tobytes(), "zstd", asbytes=True)
             totals = {"n_different": None, "n_words": None}
         else:
             # Behind all hashes stands one that no word has.
@@ -308,10 +408,10 @@ def known_pieces(counts: DataFrame, parts: int) -> DataFrame:
                 return packed(np.where(found, n[at], 0))
 
             totals = {"n_different": len(keys) - 1, "n_words": int(n.sum())}
-        values = [value(unpacked(keys, size)) for size, keys in zip(pieces["n"], pieces["keys"], strict=True)]
+        values = [value(unpacked_keys(keys, size)) for size, keys in zip(pieces["n"], pieces["keys"], strict=True)]
         return pieces[["block", "part", "n"]].assign(values=values, **totals)
 
-    return counts.where("part >= 0").groupBy("part").applyInPandas(
+    return counts.groupBy("part").applyInPandas(
         looked_up, "block long, part int, n long, values binary, n_different long, n_words long")
 
 
@@ -325,49 +425,44 @@ def scored_documents(docs: DataFrame, train: Column, block_bytes: int = 1 << 24)
     """
     # Blocks of neighbouring rows, so that each gets only what concerns the words and grams it holds.
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
-    rows = stored(rows.mapInArrow(_in_blocks(block_bytes), "block long, docs binary, n_train long"), "texts-in-blocks")
+    rows = stored(rows.mapInArrow(
+        _in_blocks(block_bytes), "block long, docs binary, n_train long, grams array<struct<key: long, n: long>>"), "texts-in-blocks")
     n_blocks, ends = rows.agg(F.count("*"), F.coalesce(F.sum("n_train"), F.lit(0))).first()
     parts = math.ceil(PARTS * max(1, n_blocks * block_bytes / (1 << 33)) ** 0.5)
-    counted = rows.select("block", "docs").mapInPandas(
-        functools.partial(_counted, parts), "block long, part int, key long, n long, keys binary, counts binary")
-    counts = stored(counted, "text-counts")
+    counts = rows.select("block", "docs").mapInPandas(
+        functools.partial(_counted, parts), "block long, part int, n long, keys binary, counts binary")
+    known = known_pieces(counts, rows.select(F.inline("grams")), parts)
 
     def score(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        texts, known = _rows(block["docs"].iloc[0]), known.sort_values("part")
-        words, pieces = known[known["part"] >= parts], known[known["part"] < parts]
-        total = int(words["n_words"].sum()) + ends
-        unit = total + 0.1 * (int(words["n_different"].sum()) + (ends > 0) + 1)
+        rows, known = _rows(block["docs"].iloc[0]), known.sort_values("part")
+        of_words, of_windows = known[known["part"] >= parts], known[known["part"] < parts]
+        total = int(of_words["n_words"].sum()) + ends
+        unit = total + 0.1 * (int(of_words["n_different"].sum()) + (ends > 0) + 1)
         # The values came in the order in which the block's keys were dealt to the parts.
-        different = {word for text in texts["text"] for word in text.encode().lower().split()}
-        hashes = np.unique(np.fromiter(map(word_hash, different), np.int64, len(different)))
-        hashes = hashes[np.argsort(hashes % parts, kind="stable")]
-        n = np.concatenate([unpacked(data, size) for data, size in zip(words["values"], words["n"], strict=True)])
-        counts = dict(zip(hashes.tolist(), n.tolist(), strict=True))
-        windows, _ = summed((found := np.unique(windows), found) for windows, _, _ in byte_windows(texts["text"]))
+        words, codes, lengths = _words(rows)
+        hashes, at = np.unique(word_hashes(words), return_inverse=True)
+        n = np.empty(len(hashes), np.int64)
+        n[_by_part(hashes % parts, parts)] = np.concatenate(
+            [unpacked(data, size) for data, size in zip(of_words["values"], of_words["n"], strict=True)])
+        n = n[at]
+        text = np.repeat(np.arange(len(rows)), lengths)
+        in_text = lambda of_word: np.bincount(text, of_word[codes], len(rows))
+        texts = _texts(rows)
+        windows = different(windows for windows, _, _ in joined_windows(texts))
         logs = np.empty(len(windows), np.float32)
-        logs[np.argsort(_window_parts(windows, parts), kind="stable")] = np.frombuffer(b"".join(pieces["values"]), np.float32)
-
-        def look_up(wanted: np.ndarray) -> np.ndarray:
-            order = np.argsort(wanted)  # neighbours are found sooner
-            result = np.empty(len(wanted))
-            result[order] = logs[np.searchsorted(windows, wanted[order])]
-            return result
-
-        seen: dict[bytes, int] = {}
-        found = []
-        for text in texts["text"]:
-            tokens = text.encode().lower().split()
-            for word in tokens:
-                if word not in seen:
-                    seen[word] = counts[word_hash(word)]
-            n = np.array([*map(seen.__getitem__, tokens), ends], float)
-            found.append((len(n), int((n > 0).sum()), float(np.log10((n + 0.1) / unit).sum())))
-        result = texts[["doc_id", "train"]].astype({"doc_id": "Int64"})
-        result[["n_tokens", "n_known", "base_score"]] = pd.DataFrame(found, index=texts.index)
-        return result.assign(train_tokens=total, score=text_scores(texts["text"].tolist(), look_up))
+        logs[_by_part(_window_parts(windows, parts), parts)] = np.concatenate([
+            np.frombuffer(pa.decompress(data, 4 * size, "zstd"), np.float32)
+            for data, size in zip(of_windows["values"], of_windows["n"], strict=True)
+        ])
+        return pd.DataFrame({
+            "doc_id": rows["doc_id"].to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get), "train": rows["train"].to_numpy(),
+            "n_tokens": lengths + 1, "n_known": in_text(n > 0).astype(np.int64) + (ends > 0), "train_tokens": total,
+            "base_score": in_text(np.log10((n + 0.1) / unit)) + math.log10((ends + 0.1) / unit),
+            "score": text_scores(len(texts), joined_windows(texts), values_by_key(windows, logs)),
+        })
 
     schema = "doc_id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return rows.select("block", "docs").groupBy("block").cogroup(known_pieces(counts, parts).groupBy("block")).applyInPandas(score, schema)
+    return rows.select("block", "docs").groupBy("block").cogroup(known.groupBy("block")).applyInPandas(score, schema)
 
 
 def corpus_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,13 +4,15 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from termlens.llm import language_model
-from termlens.llm.language_model import DISCOUNT, ORDER, PartialMatchingModel, byte_windows, corpus_scores, scored_documents
+from termlens.llm.language_model import DISCOUNT, ORDER, PartialMatchingModel, byte_windows, corpus_scores, scored_documents, values_by_key
+from termlens.llm.storage import shared_folder
 
 
 def model_of(texts):
@@ -88,6 +90,24 @@ def test_rare_grams_of_a_large_corpus_count(spark):
     assert [found[len(texts) + i] for i in range(len(new))] == pytest.approx(list(expected), rel=1e-5)
 
 
+def test_grams_are_not_stored_beside_the_texts(spark):
+    draw = random.Random(7)
+    texts = ["".join(draw.choices("abcdefghijklmno ", k=3000)) for _ in range(200)]
+    files = lambda: {file: file.stat().st_size for file in Path(shared_folder(spark).removeprefix("file:")).rglob("*.parquet")}
+    before = files()
+    assert scored_documents(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), F.lit(True)).count() == len(texts)
+    written = sum(size for file, size in files().items() if file not in before)
+    assert 0 < written < sum(map(len, texts))
+
+
+def test_each_key_gets_its_own_value():
+    """Also where keys share a slot of the table."""
+    keys = np.unique(np.random.default_rng(1).integers(0, 1 << 56, 50_000))
+    values = np.arange(len(keys), dtype=np.float32)
+    at = np.random.default_rng(2).integers(0, len(keys), 200_000)
+    assert (values_by_key(keys, values)(keys[at]) == values[at]).all()
+
+
 def test_model_beats_word_frequencies_on_held_out_texts(spark, data_root):
     rows = corpus_scores(spark, f"{data_root}/sf0.1").collect()
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 10 == 0) for r in rows)
